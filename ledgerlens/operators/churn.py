@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.cleaning import CLEAN_LINES_CTES
+from ledgerlens.operators.rollups import CUSTOMER_CTES
+
 from ledgerlens.functions.columns import elapsed_days, pct
 from ledgerlens.functions.ranking import histogram, with_previous
 from ledgerlens.operators.rollups import order_grain
@@ -79,3 +82,53 @@ def status_summary(segments: DataFrame) -> DataFrame:
 
 def recency_histogram(cust: DataFrame, bins: int = 80) -> DataFrame:
     return histogram(cust, "recency", bins)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_GAP_CTES = """
+o AS (SELECT customer_id, invoice, min(invoice_date) AS od FROM tx WHERE invoice IS NOT NULL GROUP BY 1, 2),
+g AS (SELECT customer_id, invoice, od AS order_date,
+             lag(od) OVER (PARTITION BY customer_id ORDER BY od, invoice) AS prev_date FROM o),
+gd AS (SELECT *, floor((epoch_us(order_date) - epoch_us(prev_date)) / 86400000000)::INT AS gap_days FROM g),
+thr AS (SELECT count(gap_days) AS gaps, avg(gap_days::DOUBLE) AS mean_gap_days,
+               floor(2 * avg(gap_days::DOUBLE))::BIGINT AS threshold FROM gd)
+"""
+
+PURCHASE_GAPS_SQL = f"""
+WITH {CLEAN_LINES_CTES}, {_GAP_CTES}
+SELECT customer_id, invoice, order_date, prev_date, gap_days FROM gd
+"""
+
+CHURN_THRESHOLD_SQL = f"""
+WITH {CLEAN_LINES_CTES}, {_GAP_CTES}
+SELECT gaps, mean_gap_days, threshold FROM thr
+"""
+
+STATUS_SUMMARY_SQL = f"""
+WITH {CLEAN_LINES_CTES}, {CUSTOMER_CTES}, {_GAP_CTES},
+st AS (SELECT total_revenue,
+              CASE WHEN recency <= 30 THEN 1
+                   WHEN recency <= least(greatest(coalesce(threshold, 90), 30), 365) THEN 2
+                   WHEN recency <= 365 THEN 3 ELSE 4 END AS band FROM custx, thr),
+bands AS (SELECT * FROM (VALUES (1, 'Active (≤30d)'), (2, 'At Risk'), (3, 'Inactive'), (4, 'Churned (>1yr)'))
+          v(band, status))
+SELECT bands.band::INT AS band, status, count(st.band) AS customers,
+       CAST(coalesce(sum(st.total_revenue), 0) AS DECIMAL(28,4)) AS total_revenue,
+       round_even(coalesce(sum(st.total_revenue), 0)::DECIMAL(38,10) * 100
+                  / (SELECT sum(total_revenue) FROM custx), 1)::DOUBLE AS revenue_pct
+FROM bands LEFT JOIN st USING (band) GROUP BY bands.band, status ORDER BY bands.band
+"""
+
+RECENCY_HISTOGRAM_SQL = f"""
+WITH {CLEAN_LINES_CTES}, {CUSTOMER_CTES},
+rg AS (SELECT CASE WHEN min(recency) = max(recency) THEN min(recency) - 0.5 ELSE min(recency)::DOUBLE END AS lo,
+              CASE WHEN min(recency) = max(recency) THEN max(recency) + 0.5 ELSE max(recency)::DOUBLE END AS hi
+       FROM custx),
+b AS (SELECT least(greatest(floor((recency - lo) / ((hi - lo) / 80))::INT + 1, 1), 80) AS bin FROM custx, rg),
+c AS (SELECT bin, count(*) AS n FROM b GROUP BY bin)
+SELECT s.bin::INT AS bin, lo + (s.bin - 1) * (hi - lo) / 80 AS lower,
+       CASE WHEN s.bin = 80 THEN hi ELSE lo + s.bin * (hi - lo) / 80 END AS upper,
+       coalesce(c.n, 0) AS count
+FROM rg, range(1, 81) s(bin) LEFT JOIN c ON c.bin = s.bin
+"""

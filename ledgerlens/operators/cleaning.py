@@ -280,3 +280,68 @@ def quarantine_invalid_lines(raw: DataFrame, p: float = OUTLIER_PERCENTILE) -> D
                           F.when(F.col("_is_first").isNull(), F.lit(1))
                           .otherwise(first_failed_row_rule(caps)).cast("int")))
     return tagged.select(*raw.columns, "failed_rule")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Common table expressions that rebuild the clean lines in DuckDB from a view
+# named invoice_lines: `tx` holds the clean lines, `ref` the latest and earliest
+# clean invoice_date.  Query reference SQL below and in the other operator
+# modules starts with "WITH" + these.
+
+SQL_WHITESPACE = "(' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))"
+
+CLEAN_LINES_CTES = f"""
+raw8 AS (SELECT invoice, stock_code, description, quantity, invoice_date, price, customer_id, country
+         FROM invoice_lines),
+s1 AS (SELECT DISTINCT * FROM raw8),
+s6 AS (SELECT * FROM s1
+       WHERE customer_id IS NOT NULL AND description IS NOT NULL
+         AND NOT coalesce(starts_with(invoice, 'C'), false) AND quantity > 0 AND price > 0),
+caps AS (SELECT quantile_cont(quantity::DOUBLE, 0.999) AS cq, quantile_cont(price::DOUBLE, 0.999) AS cp
+         FROM s6),
+s7 AS (SELECT s6.* FROM s6, caps WHERE quantity::DOUBLE <= cq AND price::DOUBLE <= cp),
+tx AS (SELECT invoice, trim(stock_code, {SQL_WHITESPACE}) AS stock_code,
+              upper(trim(description, {SQL_WHITESPACE})) AS description, quantity, price, invoice_date,
+              trim(customer_id, {SQL_WHITESPACE}) AS customer_id, trim(country, {SQL_WHITESPACE}) AS country,
+              CAST(quantity * price AS DECIMAL(18,4)) AS revenue,
+              strftime(invoice_date, '%Y-%m') AS order_month, year(invoice_date) AS order_year,
+              quarter(invoice_date) AS order_quarter, dayname(invoice_date) AS order_day_of_week,
+              hour(invoice_date) AS order_hour
+       FROM s7),
+ref AS (SELECT max(invoice_date) AS r, min(invoice_date) AS r_first FROM tx)
+"""
+
+CLEANING_LOG_SQL = f"""
+WITH {CLEAN_LINES_CTES},
+n AS (SELECT (SELECT count(*) FROM invoice_lines) AS n0, (SELECT count(*) FROM s1) AS n1,
+             (SELECT count(*) FROM s1 WHERE customer_id IS NOT NULL) AS n2,
+             (SELECT count(*) FROM s1 WHERE customer_id IS NOT NULL AND description IS NOT NULL) AS n3,
+             (SELECT count(*) FROM s1 WHERE customer_id IS NOT NULL AND description IS NOT NULL
+                AND NOT coalesce(starts_with(invoice, 'C'), false)) AS n4,
+             (SELECT count(*) FROM s1 WHERE customer_id IS NOT NULL AND description IS NOT NULL
+                AND NOT coalesce(starts_with(invoice, 'C'), false) AND quantity > 0) AS n5,
+             (SELECT count(*) FROM s6) AS n6, (SELECT count(*) FROM s7) AS n7),
+steps AS (
+  SELECT 1 AS step, 'duplicates' AS step_name, n0 AS b, n1 AS a, n0 FROM n UNION ALL
+  SELECT 2, 'missing_customer', n1, n2, n0 FROM n UNION ALL
+  SELECT 3, 'missing_description', n2, n3, n0 FROM n UNION ALL
+  SELECT 4, 'cancellations', n3, n4, n0 FROM n UNION ALL
+  SELECT 5, 'nonpositive_quantity', n4, n5, n0 FROM n UNION ALL
+  SELECT 6, 'nonpositive_price', n5, n6, n0 FROM n UNION ALL
+  SELECT 7, 'outliers', n6, n7, n0 FROM n)
+SELECT step::INT AS step, step_name, b::BIGINT AS rows_before, a::BIGINT AS rows_after,
+       (b - a)::BIGINT AS removed,
+       round_even(((b - a) * 100)::DECIMAL(38,10) / n0, 2)::DOUBLE AS removed_pct
+FROM steps ORDER BY step
+"""
+
+CLEAN_INVOICE_LINES_SQL = f"""
+WITH {CLEAN_LINES_CTES},
+totals AS (SELECT invoice, CAST(sum(revenue) AS DECIMAL(28,4)) AS order_total FROM tx
+           WHERE invoice IS NOT NULL GROUP BY invoice)
+SELECT tx.invoice, stock_code, description, quantity, price, invoice_date, customer_id, country, revenue,
+       totals.order_total,
+       floor((epoch_us(ref.r) - epoch_us(invoice_date)) / 86400000000)::INT AS days_since_purchase,
+       order_month, order_year, order_quarter, order_day_of_week, order_hour
+FROM tx LEFT JOIN totals ON tx.invoice = totals.invoice, ref
+"""

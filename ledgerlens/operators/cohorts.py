@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.cleaning import CLEAN_LINES_CTES
+
 from ledgerlens.functions.columns import pct
 from ledgerlens.operators.rollups import customer_months
 
@@ -88,3 +90,57 @@ def retention_curve(matrix: DataFrame, periods: int = 12) -> DataFrame:
     g = (matrix.where(F.col("cohort_index") > 0)
          .groupBy("cohort_index").agg(F.avg("retention_pct").alias("avg_retention_pct")))
     return g.orderBy("cohort_index").limit(periods)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_COHORT_CTES = """
+cm AS (SELECT DISTINCT customer_id, order_month FROM tx),
+cf AS (SELECT customer_id, order_month, min(order_month) OVER (PARTITION BY customer_id) AS cohort_month FROM cm),
+cells AS (SELECT cohort_month,
+                 ((left(order_month, 4)::INT * 12 + right(order_month, 2)::INT)
+                  - (left(cohort_month, 4)::INT * 12 + right(cohort_month, 2)::INT))::INT AS month_index,
+                 count(*) AS active_customers FROM cf GROUP BY 1, 2),
+cr AS (SELECT cohort_month, max(active_customers) FILTER (WHERE month_index = 0)
+                            OVER (PARTITION BY cohort_month) AS cohort_size,
+              month_index, active_customers FROM cells),
+crp AS (SELECT *, round(active_customers::DECIMAL(38,10) * 100 / cohort_size, 1)::DOUBLE AS retention_pct FROM cr),
+c30 AS (SELECT cohort_month,
+               floor(date_diff('day', (cohort_month || '-01')::DATE, (order_month || '-01')::DATE) / 30)::INT
+                 AS cohort_index,
+               count(DISTINCT customer_id) AS customers FROM cf GROUP BY 1, 2),
+m30 AS (SELECT s.cohort_month, i.cohort_index,
+               (round_even(c30.customers::DECIMAL(38,10) / s.cohort_size, 3) * 100)::DOUBLE AS retention_pct
+        FROM (SELECT cohort_month, max(customers) FILTER (WHERE cohort_index = 0) AS cohort_size
+              FROM c30 GROUP BY 1) s
+        CROSS JOIN (SELECT DISTINCT cohort_index FROM c30) i
+        LEFT JOIN c30 ON c30.cohort_month = s.cohort_month AND c30.cohort_index = i.cohort_index)
+"""
+
+COHORT_RETENTION_SQL = f"""
+WITH {CLEAN_LINES_CTES}, {_COHORT_CTES}
+SELECT cohort_month, cohort_size, month_index, active_customers, retention_pct FROM crp
+"""
+
+COHORT_PIVOT_SQL = f"""
+WITH {CLEAN_LINES_CTES}, {_COHORT_CTES}
+SELECT cohort_month, max(cohort_size) AS cohort_size,
+       {", ".join(f"max(retention_pct) FILTER (WHERE month_index = {k}) AS month_{k}" for k in range(1, 13))}
+FROM crp GROUP BY cohort_month
+"""
+
+COHORT_COUNTS_30D_SQL = f"""
+WITH {CLEAN_LINES_CTES}, {_COHORT_CTES}
+SELECT cohort_month, cohort_index, customers FROM c30
+"""
+
+COHORT_MATRIX_30D_SQL = f"""
+WITH {CLEAN_LINES_CTES}, {_COHORT_CTES}
+SELECT cohort_month, cohort_index, retention_pct FROM m30
+"""
+
+RETENTION_CURVE_SQL = f"""
+WITH {CLEAN_LINES_CTES}, {_COHORT_CTES}
+SELECT cohort_index, avg(retention_pct) AS avg_retention_pct FROM m30 WHERE cohort_index > 0
+GROUP BY cohort_index ORDER BY cohort_index LIMIT 12
+"""

@@ -11,7 +11,8 @@ from ledgerlens.functions.columns import id_order, pct
 from ledgerlens.functions.ranking import (exact_percentiles, ntile_of_rank, value_bucket,
                                           with_global_rank)
 from ledgerlens.operators.churn import churn_threshold, customer_status, purchase_gaps, threshold_or_default
-from ledgerlens.operators.rollups import customer_months, customer_rollup
+from ledgerlens.operators.cleaning import CLEAN_LINES_CTES
+from ledgerlens.operators.rollups import CUSTOMER_CTES, customer_months, customer_rollup
 
 METRIC_COLUMNS = ["customer_id", "total_revenue", "total_orders", "total_items", "avg_order_value",
                   "first_purchase", "last_purchase", "country", "recency", "tenure", "clv_proxy"]
@@ -177,3 +178,123 @@ def new_vs_returning(tx: DataFrame) -> DataFrame:
                     (F.col("total_active") - F.col("new_customers")).alias("returning_customers"),
                     "total_active")
             .orderBy("order_month"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+CUSTOMER_METRICS_SQL = f"""
+WITH {CLEAN_LINES_CTES}, {CUSTOMER_CTES}
+SELECT customer_id, total_revenue, total_orders, total_items, avg_order_value, first_purchase, last_purchase,
+       country, recency, tenure, total_revenue AS clv_proxy
+FROM custx
+"""
+
+_GAPS_CTES = """
+o AS (SELECT customer_id, invoice, min(invoice_date) AS od FROM tx WHERE invoice IS NOT NULL GROUP BY 1, 2),
+g AS (SELECT customer_id, invoice, od, lag(od) OVER (PARTITION BY customer_id ORDER BY od, invoice) AS pd FROM o),
+thr AS (SELECT floor(2 * avg(floor((epoch_us(od) - epoch_us(pd)) / 86400000000)))::BIGINT AS t FROM g
+        WHERE pd IS NOT NULL),
+tc AS (SELECT least(greatest(coalesce(t, 90), 30), 365) AS t_clamped, coalesce(t, 90) AS t_raw FROM thr),
+edges AS (SELECT quantile_cont(total_revenue::DOUBLE, [0.25, 0.5, 0.75]) AS e FROM custx),
+seg AS (
+  SELECT custx.*, total_revenue AS clv_proxy,
+         CASE WHEN recency <= 30 THEN 'Active (≤30d)' WHEN recency <= t_clamped THEN 'At Risk'
+              WHEN recency <= 365 THEN 'Inactive' ELSE 'Churned (>1yr)' END AS status,
+         ['Q1 (Lowest)', 'Q2', 'Q3', 'Q4 (Highest)'][1 + (total_revenue::DOUBLE > e[1])::INT
+              + (total_revenue::DOUBLE > e[2])::INT + (total_revenue::DOUBLE > e[3])::INT] AS spend_quartile
+  FROM custx, tc, edges)
+"""
+
+CUSTOMER_SEGMENTS_SQL = f"""
+WITH {CLEAN_LINES_CTES}, {CUSTOMER_CTES}, {_GAPS_CTES}
+SELECT customer_id, total_revenue, total_orders, total_items, avg_order_value, first_purchase, last_purchase,
+       country, recency, tenure, clv_proxy, status, spend_quartile FROM seg
+"""
+
+SPEND_QUARTILE_BEHAVIOR_SQL = f"""
+WITH {CLEAN_LINES_CTES}, {CUSTOMER_CTES}, {_GAPS_CTES},
+labels AS (SELECT * FROM (VALUES (1, 'Q1 (Lowest)'), (2, 'Q2'), (3, 'Q3'), (4, 'Q4 (Highest)')) v(k, spend_quartile))
+SELECT labels.spend_quartile, avg(total_orders::DOUBLE) AS avg_orders, avg(recency::DOUBLE) AS avg_recency,
+       count(seg.customer_id) AS customer_cnt
+FROM labels LEFT JOIN seg USING (spend_quartile) GROUP BY labels.k, labels.spend_quartile ORDER BY labels.k
+"""
+
+TOP_CUSTOMER_PROFILES_SQL = f"""
+WITH {CLEAN_LINES_CTES}, {CUSTOMER_CTES}
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY total_revenue DESC, length(customer_id), customer_id)::INT AS rank,
+         customer_id, total_revenue, total_orders, avg_order_value, recency, country FROM custx)
+WHERE rank <= 10 ORDER BY rank
+"""
+
+TOP_CUSTOMERS_SQL = f"""
+WITH {CLEAN_LINES_CTES}, {CUSTOMER_CTES}
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY total_revenue DESC, length(customer_id), customer_id)::INT AS rank,
+         customer_id, country, total_revenue, total_orders, total_revenue::DOUBLE / lines AS avg_line_value,
+         first_purchase, last_purchase,
+         date_diff('day', last_purchase::DATE, ref.r::DATE + 1)::INT AS days_since_last_order
+  FROM custx, ref)
+WHERE rank <= 10 ORDER BY rank
+"""
+
+_PARETO = """
+pc AS (SELECT customer_id,
+              row_number() OVER (ORDER BY total_revenue DESC, length(customer_id), customer_id) AS rank,
+              total_revenue,
+              sum(total_revenue) OVER (ORDER BY total_revenue DESC, length(customer_id), customer_id
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_revenue,
+              count(*) OVER () AS n, sum(total_revenue) OVER () AS total
+       FROM cust)
+"""
+
+PARETO_CURVE_SQL = f"""
+WITH {CLEAN_LINES_CTES}, {CUSTOMER_CTES}, {_PARETO}
+SELECT customer_id, rank::BIGINT AS rank, total_revenue, cumulative_revenue::DECIMAL(38,4) AS cumulative_revenue,
+       cumulative_revenue::DOUBLE / total::DOUBLE * 100 AS revenue_pct, rank * 100.0 / n AS customer_pct
+FROM pc
+"""
+
+PARETO_SHARES_SQL = f"""
+WITH {CLEAN_LINES_CTES}, {CUSTOMER_CTES}, {_PARETO},
+ps AS (SELECT * FROM (VALUES (10), (20)) v(top_pct))
+SELECT top_pct::INT AS top_pct,
+       (SELECT max(cumulative_revenue::DOUBLE / total::DOUBLE * 100) FROM pc WHERE rank * 100 <= n * top_pct)
+         AS revenue_share
+FROM ps ORDER BY top_pct
+"""
+
+REVENUE_QUARTILES_SQL = f"""
+WITH {CLEAN_LINES_CTES}, {CUSTOMER_CTES},
+t AS (SELECT total_revenue, ntile(4) OVER (ORDER BY total_revenue, length(customer_id), customer_id) AS tile
+      FROM cust)
+SELECT tile::INT AS tile,
+       ['Q1 — Bottom 25%', 'Q2 — 25–50%', 'Q3 — 50–75%', 'Q4 — Top 25%'][tile] AS label,
+       count(*) AS customers, CAST(sum(total_revenue) AS DECIMAL(28,4)) AS total_revenue,
+       round(sum(total_revenue)::DECIMAL(38,10) * 100 / (SELECT sum(total_revenue) FROM cust), 1)::DOUBLE
+         AS revenue_pct
+FROM t GROUP BY tile ORDER BY tile
+"""
+
+CUSTOMER_CORRELATIONS_SQL = f"""
+WITH {CLEAN_LINES_CTES}, {CUSTOMER_CTES},
+l AS (SELECT customer_id, k, v FROM (
+        SELECT customer_id, total_revenue::DOUBLE AS total_revenue, total_orders::DOUBLE AS total_orders,
+               recency::DOUBLE AS recency, tenure::DOUBLE AS tenure FROM custx)
+      UNPIVOT (v FOR k IN (total_revenue, total_orders, recency, tenure))),
+pairs AS (SELECT a.k AS measure_a, b.k AS measure_b, a.v AS x, b.v AS y
+          FROM l a JOIN l b ON a.customer_id = b.customer_id)
+SELECT measure_a, measure_b,
+       CASE WHEN stddev_samp(x) > 0 AND stddev_samp(y) > 0
+            THEN covar_samp(x, y) / (stddev_samp(x) * stddev_samp(y)) END AS correlation
+FROM pairs GROUP BY 1, 2
+"""
+
+NEW_VS_RETURNING_SQL = f"""
+WITH {CLEAN_LINES_CTES},
+cm AS (SELECT DISTINCT customer_id, order_month FROM tx),
+f AS (SELECT customer_id, min(order_month) AS first_month FROM cm GROUP BY 1)
+SELECT order_month, count(*) FILTER (WHERE order_month = first_month) AS new_customers,
+       count(*) FILTER (WHERE order_month <> first_month) AS returning_customers, count(*) AS total_active
+FROM cm JOIN f USING (customer_id) GROUP BY order_month ORDER BY order_month
+"""

@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.cleaning import CLEAN_LINES_CTES
+from ledgerlens.operators.rollups import CUSTOMER_CTES
+
 from ledgerlens.functions.columns import ratio
 
 
@@ -55,3 +58,26 @@ def executive_kpis(cust: DataFrame, retention: DataFrame, repeat: DataFrame, aov
         aov.select("avg_order_value").scalar().alias("avg_order_value"),
         "lifetime_value",
         loss.select("estimated_annual_revenue_loss").scalar().alias("annual_revenue_loss"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+EXECUTIVE_KPIS_SQL = f"""
+WITH {CLEAN_LINES_CTES}, {CUSTOMER_CTES},
+m AS (SELECT (year(r) * 12 + month(r)) - (year(r_first) * 12 + month(r_first)) AS months FROM ref),
+inv AS (SELECT invoice, sum(revenue) AS t FROM tx WHERE invoice IS NOT NULL GROUP BY 1),
+a AS (SELECT CAST(sum(total_revenue) AS DECIMAL(28,4)) AS total_revenue,
+             count(*) FILTER (WHERE recency_days <= 90) AS active_customers,
+             count(*) FILTER (WHERE recency_days > 90) * 100.0 / count(*) AS churn_rate_pct,
+             round((count(*) FILTER (WHERE total_orders > 1))::DECIMAL(38,10) * 100 / count(*), 2)::DOUBLE
+               AS retention_rate_pct,
+             round((count(*) FILTER (WHERE total_orders >= 2))::DECIMAL(38,10) * 100 / count(*), 2)::DOUBLE
+               AS repeat_purchase_rate_pct,
+             avg(total_revenue::DOUBLE) AS lifetime_value, sum(total_revenue) AS rev, count(*) AS n,
+             count(*) FILTER (WHERE recency_days > 365) AS churned FROM custx)
+SELECT total_revenue, active_customers, churn_rate_pct, retention_rate_pct, repeat_purchase_rate_pct,
+       (SELECT sum(t)::DOUBLE / count(*) FROM inv) AS avg_order_value, lifetime_value,
+       CASE WHEN months > 0 THEN round(rev::DECIMAL(38,6) * churned * 12 / (n * months), 2)::DOUBLE END
+         AS annual_revenue_loss
+FROM a, m
+"""

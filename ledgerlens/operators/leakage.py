@@ -13,6 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.cleaning import CLEAN_LINES_CTES
+from ledgerlens.operators.rollups import CUSTOMER_CTES
+
 from ledgerlens.functions.columns import elapsed_days, id_order, month_number, pct
 from ledgerlens.functions.ranking import exact_percentiles, histogram
 from ledgerlens.operators.churn import STATUSES, threshold_or_default
@@ -196,3 +199,127 @@ def reengagement_targets(hvi: DataFrame, n: int = 15) -> DataFrame:
 
 def high_value_inactive_histogram(hvi: DataFrame, bins: int = 30) -> DataFrame:
     return histogram(hvi, "total_revenue", bins)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+REVENUE_BY_STATUS_SQL = f"""
+WITH {CLEAN_LINES_CTES}, {CUSTOMER_CTES},
+s AS (SELECT *, CASE WHEN recency_days <= 30 THEN 'Active (≤30d)' WHEN recency_days <= 90 THEN 'At Risk'
+                     WHEN recency_days <= 365 THEN 'Inactive' ELSE 'Churned (>1yr)' END AS status FROM custx)
+SELECT status, count(*) AS customers, round(sum(total_revenue), 2)::DECIMAL(28,2) AS total_revenue,
+       round(sum(total_revenue) / count(*), 2)::DECIMAL(28,2) AS avg_revenue,
+       floor(sum(recency_days) / count(*))::BIGINT AS avg_days_since_last_purchase,
+       round(sum(total_revenue)::DECIMAL(38,10) * 100 / (SELECT sum(total_revenue) FROM s), 1)::DOUBLE AS revenue_pct
+FROM s GROUP BY status
+"""
+
+ANNUAL_REVENUE_LOSS_SQL = f"""
+WITH {CLEAN_LINES_CTES}, {CUSTOMER_CTES},
+m AS (SELECT (year(r) * 12 + month(r)) - (year(r_first) * 12 + month(r_first)) AS months FROM ref),
+a AS (SELECT sum(total_revenue) AS rev, count(*) AS n, count(*) FILTER (WHERE recency_days > 365) AS churned
+      FROM custx)
+SELECT CASE WHEN months > 0 THEN (rev::DECIMAL(38,6) / (n * months))::DOUBLE END
+         AS avg_monthly_revenue_per_customer,
+       churned AS churned_customers,
+       CASE WHEN months > 0 THEN round(rev::DECIMAL(38,6) * churned * 12 / (n * months), 2)::DOUBLE END
+         AS estimated_annual_revenue_loss
+FROM a, m
+"""
+
+MONTHLY_REVENUE_BY_STATUS_SQL = f"""
+WITH {CLEAN_LINES_CTES}, {CUSTOMER_CTES},
+s AS (SELECT customer_id, CASE WHEN recency_days <= 90 THEN 'Active' ELSE 'Inactive/Churned' END AS status FROM custx)
+SELECT order_month, status, count(DISTINCT customer_id) AS customers,
+       CAST(sum(revenue) AS DECIMAL(28,4)) AS revenue
+FROM tx JOIN s USING (customer_id) GROUP BY 1, 2
+"""
+
+PRODUCTS_AT_RISK_SQL = f"""
+WITH {CLEAN_LINES_CTES}, {CUSTOMER_CTES},
+g AS (SELECT description, stock_code, count(DISTINCT customer_id) AS at_risk_customers,
+             CAST(sum(revenue) AS DECIMAL(28,4)) AS total_revenue, sum(quantity)::BIGINT AS total_units
+      FROM tx WHERE customer_id IN (SELECT customer_id FROM custx WHERE recency_days BETWEEN 90 AND 365)
+      GROUP BY 1, 2)
+SELECT * FROM (SELECT row_number() OVER (ORDER BY total_revenue DESC, description, stock_code)::INT AS rank,
+                      description, stock_code, at_risk_customers, total_revenue, total_units FROM g)
+WHERE rank <= 20 ORDER BY rank
+"""
+
+REENGAGEMENT_OPPORTUNITY_SQL = f"""
+WITH {CLEAN_LINES_CTES}, {CUSTOMER_CTES},
+grp AS (SELECT * FROM (VALUES ('At Risk', 90, 365, 0.30, 0.15), ('Churned (>1yr)', 366, 1000000000, 0.10, 0.05))
+        v(target_group, lo, hi, r1, r2))
+SELECT target_group, count(custx.customer_id) AS customers,
+       round(sum(total_revenue), 2)::DECIMAL(28,2) AS historical_revenue,
+       round(sum(total_revenue) * r1::DECIMAL(3,2), 2)::DECIMAL(28,2) AS estimated_recoverable_30pct,
+       round(sum(total_revenue) * r2::DECIMAL(3,2), 2)::DECIMAL(28,2) AS estimated_recoverable_15pct
+FROM grp LEFT JOIN custx ON recency_days BETWEEN lo AND hi
+GROUP BY target_group, r1, r2
+"""
+
+_HVI_CTES = """
+o AS (SELECT customer_id, invoice, min(invoice_date) AS od FROM tx WHERE invoice IS NOT NULL GROUP BY 1, 2),
+g AS (SELECT od, lag(od) OVER (PARTITION BY customer_id ORDER BY od, invoice) AS pd FROM o),
+thr AS (SELECT coalesce(floor(2 * avg(floor((epoch_us(od) - epoch_us(pd)) / 86400000000)))::BIGINT, 90) AS t
+        FROM g WHERE pd IS NOT NULL),
+inact AS (SELECT custx.* FROM custx, thr WHERE recency > t),
+p75 AS (SELECT quantile_cont(total_revenue::DOUBLE, 0.75) AS cut FROM inact),
+hvi AS (SELECT inact.* FROM inact, p75 WHERE total_revenue::DOUBLE >= cut)
+"""
+
+INACTIVE_EXPOSURE_SQL = f"""
+WITH {CLEAN_LINES_CTES}, {CUSTOMER_CTES}, {_HVI_CTES}
+SELECT (SELECT count(*) FROM inact) AS inactive_customers,
+       (SELECT CAST(coalesce(sum(total_revenue), 0) AS DECIMAL(28,4)) FROM inact) AS inactive_revenue,
+       (SELECT count(*) FROM hvi) AS high_value_customers,
+       (SELECT CAST(coalesce(sum(total_revenue), 0) AS DECIMAL(28,4)) FROM hvi) AS high_value_revenue
+"""
+
+REENGAGEMENT_TARGETS_SQL = f"""
+WITH {CLEAN_LINES_CTES}, {CUSTOMER_CTES}, {_HVI_CTES}
+SELECT * FROM (SELECT row_number() OVER (ORDER BY total_revenue DESC, length(customer_id), customer_id)::INT AS rank,
+                      customer_id, total_revenue, total_orders, avg_order_value, recency, country FROM hvi)
+WHERE rank <= 15 ORDER BY rank
+"""
+
+LEAKAGE_SUMMARY_SQL = f"""
+WITH {CLEAN_LINES_CTES}, {CUSTOMER_CTES}, {_HVI_CTES},
+m AS (SELECT floor((epoch_us(r) - epoch_us(r_first)) / 86400000000) / 30.0 AS months FROM ref),
+a AS (SELECT CAST(sum(total_revenue) AS DECIMAL(28,4)) AS total_revenue, count(*) AS n,
+             count(*) FILTER (WHERE recency > 365) AS churned_customers FROM custx)
+SELECT total_revenue, (SELECT count(*) FROM inact) AS inactive_customers,
+       (SELECT CAST(coalesce(sum(total_revenue), 0) AS DECIMAL(28,4)) FROM inact) AS inactive_revenue,
+       churned_customers,
+       CASE WHEN n * months > 0 THEN churned_customers * (total_revenue::DOUBLE / (n * months)) * 12 END
+         AS annual_leakage,
+       CASE WHEN n * months > 0 AND total_revenue <> 0
+            THEN churned_customers * (total_revenue::DOUBLE / (n * months)) * 12 / total_revenue::DOUBLE * 100 END
+         AS leakage_pct
+FROM a, m
+"""
+
+LOST_HIGH_VALUE_CUSTOMERS_SQL = f"""
+WITH {CLEAN_LINES_CTES}, {CUSTOMER_CTES},
+cut AS (SELECT quantile_cont(total_revenue::DOUBLE, 0.75) AS p FROM custx),
+sc AS (SELECT customer_id,
+              ntile(5) OVER (ORDER BY recency_days DESC, length(customer_id), customer_id) AS r_score,
+              ntile(5) OVER (ORDER BY total_orders, length(customer_id), customer_id) AS f_score,
+              ntile(5) OVER (ORDER BY total_revenue, length(customer_id), customer_id) AS m_score FROM custx),
+seg AS (SELECT customer_id, CASE WHEN r_score >= 4 AND f_score >= 4 AND m_score >= 4 THEN 'Champions'
+     WHEN r_score >= 3 AND f_score >= 3 THEN 'Loyal'
+     WHEN r_score >= 4 AND f_score <= 2 THEN 'Recent'
+     WHEN r_score >= 3 AND f_score <= 2 AND m_score >= 3 THEN 'Potential Loyalists'
+     WHEN r_score = 2 AND f_score >= 2 THEN 'At Risk'
+     WHEN r_score <= 2 AND f_score >= 3 THEN 'Cant Lose Them'
+     WHEN r_score <= 2 AND f_score <= 2 AND m_score <= 2 THEN 'Lost'
+     WHEN r_score + f_score + m_score <= 5 THEN 'Hibernating'
+     ELSE 'Needs Attention' END AS segment FROM sc),
+top AS (SELECT row_number() OVER (ORDER BY total_revenue DESC, length(customer_id), customer_id)::INT AS rank, custx.*
+        FROM custx, cut WHERE recency_days > 90 AND total_revenue::DOUBLE >= p)
+SELECT rank, top.customer_id, country,
+       CASE WHEN top.customer_id IN (SELECT customer_id FROM customer_accounts) THEN seg.segment END AS rfm_segment,
+       total_revenue, total_orders, recency_days AS days_since_last,
+       CASE WHEN recency_days > 365 THEN 'Churned (>1yr)' ELSE 'Inactive' END AS status
+FROM top LEFT JOIN seg USING (customer_id) WHERE rank <= 30 ORDER BY rank
+"""

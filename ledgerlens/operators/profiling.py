@@ -159,3 +159,84 @@ def late_arrival_report(raw: DataFrame) -> DataFrame:
     running = F.sum("rows").over(Window.orderBy("delay_days").rowsBetween(Window.unboundedPreceding, 0))
     total = F.sum("rows").over(Window.partitionBy())
     return g.select("delay_days", "rows", (running * 100.0 / total).alias("cumulative_pct")).orderBy("delay_days")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+DATASET_OVERVIEW_SQL = """
+SELECT count(*) AS rows, 9 AS columns, min(invoice_date) AS first_date, max(invoice_date) AS last_date,
+       floor((epoch_us(max(invoice_date)) - epoch_us(min(invoice_date))) / 86400000000)::INT AS span_days
+FROM invoice_lines
+"""
+
+PREVIEW_LINES_SQL = """
+SELECT * FROM invoice_lines
+ORDER BY invoice NULLS FIRST, stock_code NULLS FIRST, description NULLS FIRST, quantity NULLS FIRST,
+         invoice_date NULLS FIRST, price NULLS FIRST, customer_id NULLS FIRST, country NULLS FIRST,
+         ingested_at NULLS FIRST
+LIMIT 5
+"""
+
+DUPLICATE_REPORT_SQL = """
+SELECT count(*) AS rows,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT invoice, stock_code, description, quantity, invoice_date,
+                                                 price, customer_id, country FROM invoice_lines)) AS duplicate_rows,
+       round_even((count(*) - (SELECT count(*) FROM (SELECT DISTINCT invoice, stock_code, description, quantity,
+                   invoice_date, price, customer_id, country FROM invoice_lines)))::DECIMAL(38,10) * 100
+                  / count(*), 2)::DOUBLE AS duplicate_pct
+FROM invoice_lines
+"""
+
+CANCELLATION_REPORT_SQL = """
+SELECT count(*) FILTER (WHERE starts_with(invoice, 'C')) AS cancel_lines,
+       round_even((count(*) FILTER (WHERE starts_with(invoice, 'C')))::DECIMAL(38,10) * 100 / count(*), 2)::DOUBLE
+         AS cancel_pct,
+       CAST(coalesce(sum(quantity * price) FILTER (WHERE starts_with(invoice, 'C')), 0) AS DECIMAL(28,4))
+         AS cancel_value
+FROM invoice_lines
+"""
+
+NONPOSITIVE_REPORT_SQL = """
+SELECT count(*) FILTER (WHERE quantity <= 0) AS nonpositive_quantity,
+       count(*) FILTER (WHERE price <= 0) AS nonpositive_price
+FROM invoice_lines
+"""
+
+POSITIVE_STATS_SQL = """
+WITH p AS (SELECT quantity::DOUBLE AS q, price::DOUBLE AS pr FROM invoice_lines WHERE quantity > 0 AND price > 0),
+l AS (SELECT 'quantity' AS measure, q AS x FROM p UNION ALL SELECT 'price', pr FROM p)
+SELECT measure, count(x) AS count, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min,
+       quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.75) AS p75, max(x) AS max
+FROM l GROUP BY measure
+"""
+
+LATE_ARRIVAL_REPORT_SQL = """
+WITH d AS (SELECT floor((epoch_us(ingested_at) - epoch_us(invoice_date)) / 86400000000)::INT AS delay_days
+           FROM invoice_lines),
+g AS (SELECT delay_days, count(*) AS rows FROM d GROUP BY 1)
+SELECT delay_days, rows,
+       sum(rows) OVER (ORDER BY delay_days ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) * 100.0
+         / sum(rows) OVER () AS cumulative_pct
+FROM g
+"""
+
+MISSING_REPORT_SQL = """
+WITH n AS (SELECT count(*) AS rows,
+                  count(*) FILTER (WHERE invoice IS NULL) AS invoice,
+                  count(*) FILTER (WHERE stock_code IS NULL) AS stock_code,
+                  count(*) FILTER (WHERE description IS NULL) AS description,
+                  count(*) FILTER (WHERE quantity IS NULL) AS quantity,
+                  count(*) FILTER (WHERE invoice_date IS NULL) AS invoice_date,
+                  count(*) FILTER (WHERE price IS NULL) AS price,
+                  count(*) FILTER (WHERE customer_id IS NULL) AS customer_id,
+                  count(*) FILTER (WHERE country IS NULL) AS country,
+                  count(*) FILTER (WHERE ingested_at IS NULL) AS ingested_at FROM invoice_lines),
+l AS (SELECT rows, column_name, missing_count FROM n
+      UNPIVOT (missing_count FOR column_name IN (invoice, stock_code, description, quantity, invoice_date, price,
+                                                 customer_id, country, ingested_at)))
+SELECT column_name, missing_count,
+       round_even(missing_count::DECIMAL(38,10) * 100 / rows, 2)::DOUBLE AS missing_pct,
+       CASE column_name WHEN 'quantity' THEN 'int' WHEN 'price' THEN 'decimal(12,4)'
+            WHEN 'invoice_date' THEN 'timestamp_ntz' WHEN 'ingested_at' THEN 'timestamp_ntz'
+            ELSE 'string' END AS dtype FROM l
+"""

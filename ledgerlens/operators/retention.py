@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.cleaning import CLEAN_LINES_CTES
+from ledgerlens.operators.rollups import CUSTOMER_CTES
+
 from ledgerlens.functions.columns import month_label, pct
 from ledgerlens.operators.rollups import customer_months, customer_rollup, order_grain
 
@@ -100,3 +103,78 @@ def repeat_purchase_trend(tx: DataFrame) -> DataFrame:
                     F.coalesce("repeat_customers", F.lit(0)).alias("repeat_customers"))
             .withColumn("repeat_pct", F.col("repeat_customers") * 100.0 / F.col("active_customers"))
             .orderBy("order_month"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+OVERALL_RETENTION_SQL = f"""
+WITH {CLEAN_LINES_CTES}, {CUSTOMER_CTES}
+SELECT count(*) AS total_customers, count(*) FILTER (WHERE total_orders > 1) AS returning_customers,
+       count(*) FILTER (WHERE total_orders <= 1) AS one_time_customers,
+       round((count(*) FILTER (WHERE total_orders > 1))::DECIMAL(38,10) * 100 / count(*), 2)::DOUBLE
+         AS retention_rate_pct,
+       round((count(*) FILTER (WHERE total_orders <= 1))::DECIMAL(38,10) * 100 / count(*), 2)::DOUBLE
+         AS one_time_rate_pct
+FROM cust
+"""
+
+_CUSTOMER_MONTHS = """
+cm AS (SELECT DISTINCT customer_id, order_month FROM tx),
+cmf AS (SELECT customer_id, order_month, min(order_month) OVER (PARTITION BY customer_id) AS cohort_month FROM cm)
+"""
+
+MONTHLY_RETENTION_SQL = f"""
+WITH {CLEAN_LINES_CTES}, {_CUSTOMER_MONTHS},
+m AS (SELECT order_month, count(*) AS active_customers,
+             count(*) FILTER (WHERE order_month > cohort_month) AS retained_customers FROM cmf GROUP BY 1)
+SELECT order_month, active_customers, retained_customers, active_customers - retained_customers AS new_customers,
+       round(retained_customers::DECIMAL(38,10) * 100
+             / lag(active_customers) OVER (ORDER BY order_month), 2)::DOUBLE AS monthly_retention_rate_pct
+FROM m ORDER BY order_month
+"""
+
+MONTHLY_CHURN_SQL = f"""
+WITH {CLEAN_LINES_CTES}, {_CUSTOMER_MONTHS},
+m AS (SELECT order_month, count(*) AS active_count FROM cm GROUP BY 1),
+p AS (SELECT order_month, active_count, lag(active_count) OVER (ORDER BY order_month) AS prev_month_active FROM m)
+SELECT order_month, active_count, prev_month_active,
+       round((prev_month_active - active_count)::DECIMAL(38,10) * 100 / prev_month_active, 2)::DOUBLE
+         AS monthly_churn_rate_pct
+FROM p ORDER BY order_month
+"""
+
+REPEAT_PURCHASE_RATE_SQL = f"""
+WITH {CLEAN_LINES_CTES}, {CUSTOMER_CTES}
+SELECT count(*) AS total_customers, count(*) FILTER (WHERE total_orders >= 2) AS repeat_customers,
+       count(*) FILTER (WHERE total_orders >= 3) AS loyal_customers_3plus,
+       count(*) FILTER (WHERE total_orders >= 5) AS high_frequency_5plus,
+       round((count(*) FILTER (WHERE total_orders >= 2))::DECIMAL(38,10) * 100 / count(*), 2)::DOUBLE
+         AS repeat_purchase_rate_pct,
+       avg(total_orders)::DOUBLE AS avg_orders_per_customer
+FROM cust
+"""
+
+CUSTOMER_LIFETIME_SQL = f"""
+WITH {CLEAN_LINES_CTES}, {CUSTOMER_CTES}
+SELECT floor(sum(tenure_days) / count(*))::BIGINT AS avg_tenure_days,
+       floor(sum(total_orders) / count(*))::BIGINT AS avg_orders,
+       max(tenure_days)::INT AS max_tenure_days, avg(total_revenue::DOUBLE) AS avg_lifetime_revenue,
+       count(*) FILTER (WHERE tenure_days = 0) AS one_day_customers,
+       count(*) FILTER (WHERE tenure_days BETWEEN 1 AND 30) AS under_30d,
+       count(*) FILTER (WHERE tenure_days BETWEEN 31 AND 90) AS under_90d,
+       count(*) FILTER (WHERE tenure_days BETWEEN 91 AND 180) AS under_180d,
+       count(*) FILTER (WHERE tenure_days > 180) AS over_180d
+FROM custx
+"""
+
+REPEAT_PURCHASE_TREND_SQL = f"""
+WITH {CLEAN_LINES_CTES},
+o AS (SELECT customer_id, invoice, min(invoice_date) AS od FROM tx WHERE invoice IS NOT NULL GROUP BY 1, 2),
+n AS (SELECT customer_id, od, row_number() OVER (PARTITION BY customer_id ORDER BY od, invoice) AS k FROM o),
+r AS (SELECT strftime(od, '%Y-%m') AS order_month, count(DISTINCT customer_id) AS repeat_customers
+      FROM n WHERE k >= 2 GROUP BY 1),
+a AS (SELECT order_month, count(DISTINCT customer_id) AS active_customers FROM tx GROUP BY 1)
+SELECT a.order_month, active_customers, coalesce(repeat_customers, 0) AS repeat_customers,
+       coalesce(repeat_customers, 0) * 100.0 / active_customers AS repeat_pct
+FROM a LEFT JOIN r USING (order_month) ORDER BY a.order_month
+"""

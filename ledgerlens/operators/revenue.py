@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.cleaning import CLEAN_LINES_CTES
+
 from ledgerlens.functions.columns import pct, ratio
 from ledgerlens.functions.ranking import exact_percentiles
 
@@ -108,3 +110,73 @@ def revenue_by_hour(tx: DataFrame) -> DataFrame:
     return (tx.groupBy("order_hour")
             .agg(F.sum("revenue").cast("decimal(28,4)").alias("revenue"))
             .orderBy("order_hour"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+MONTHLY_REVENUE_TREND_SQL = f"""
+WITH {CLEAN_LINES_CTES},
+m AS (SELECT order_month, CAST(sum(revenue) AS DECIMAL(28,4)) AS revenue, count(DISTINCT invoice) AS orders,
+             count(DISTINCT customer_id) AS customers FROM tx GROUP BY order_month)
+SELECT order_month, revenue, orders, customers,
+       CASE WHEN orders > 0 THEN revenue::DOUBLE / orders END AS aov,
+       (revenue::DOUBLE / lag(revenue::DOUBLE) OVER (ORDER BY order_month) - 1) * 100 AS revenue_growth_pct
+FROM m ORDER BY order_month
+"""
+
+MONTHLY_ACTIVE_CUSTOMERS_SQL = f"""
+WITH {CLEAN_LINES_CTES}
+SELECT order_month, count(DISTINCT customer_id) AS active_customers, count(DISTINCT invoice) AS orders,
+       CAST(sum(revenue) AS DECIMAL(28,4)) AS monthly_revenue,
+       CASE WHEN count(DISTINCT invoice) > 0 THEN sum(revenue)::DOUBLE / count(DISTINCT invoice) END AS aov,
+       sum(quantity)::BIGINT AS items_sold
+FROM tx GROUP BY order_month ORDER BY order_month
+"""
+
+TOP_COUNTRIES_SQL = f"""
+WITH {CLEAN_LINES_CTES},
+g AS (SELECT country, CAST(sum(revenue) AS DECIMAL(28,4)) AS revenue FROM tx GROUP BY country)
+SELECT * FROM (SELECT row_number() OVER (ORDER BY revenue DESC, country)::INT AS rank, country, revenue FROM g)
+WHERE rank <= 10 ORDER BY rank
+"""
+
+REVENUE_BY_COUNTRY_SQL = f"""
+WITH {CLEAN_LINES_CTES},
+g AS (SELECT country, count(DISTINCT customer_id) AS unique_customers, count(DISTINCT invoice) AS total_orders,
+             CAST(sum(revenue) AS DECIMAL(28,4)) AS total_revenue FROM tx GROUP BY country)
+SELECT country, unique_customers, total_orders, total_revenue,
+       round(total_revenue::DECIMAL(38,10) * 100 / sum(total_revenue) OVER (), 2)::DOUBLE AS revenue_pct,
+       CASE WHEN total_orders > 0 THEN total_revenue::DOUBLE / total_orders END AS aov
+FROM g
+"""
+
+ORDER_VALUE_STATS_SQL = f"""
+WITH {CLEAN_LINES_CTES}
+SELECT count(DISTINCT invoice) AS total_orders, CAST(sum(revenue) AS DECIMAL(28,4)) AS total_revenue,
+       sum(revenue)::DOUBLE / count(DISTINCT invoice) AS avg_order_value,
+       min(revenue) AS min_line_value, max(revenue) AS max_line_value,
+       quantile_cont(revenue::DOUBLE, 0.5) AS median_line_value
+FROM tx
+"""
+
+AVERAGE_ORDER_VALUE_SQL = f"""
+WITH {CLEAN_LINES_CTES},
+t AS (SELECT invoice, sum(revenue) AS total FROM tx WHERE invoice IS NOT NULL GROUP BY invoice)
+SELECT count(*) AS orders, sum(total)::DOUBLE / count(*) AS avg_order_value FROM t
+"""
+
+REVENUE_BY_WEEKDAY_SQL = f"""
+WITH {CLEAN_LINES_CTES},
+d AS (SELECT isodow(invoice_date) AS day_number, CAST(sum(revenue) AS DECIMAL(28,4)) AS revenue
+      FROM tx GROUP BY 1),
+days AS (SELECT * FROM (VALUES (1, 'Monday'), (2, 'Tuesday'), (3, 'Wednesday'), (4, 'Thursday'),
+                               (5, 'Friday'), (6, 'Saturday'), (7, 'Sunday')) v(day_number, day_name))
+SELECT days.day_number::INT AS day_number, day_name, d.revenue
+FROM days LEFT JOIN d USING (day_number) ORDER BY day_number
+"""
+
+REVENUE_BY_HOUR_SQL = f"""
+WITH {CLEAN_LINES_CTES}
+SELECT order_hour::INT AS order_hour, CAST(sum(revenue) AS DECIMAL(28,4)) AS revenue
+FROM tx GROUP BY order_hour ORDER BY order_hour
+"""

@@ -20,6 +20,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.cleaning import CLEAN_LINES_CTES
+from ledgerlens.operators.rollups import CUSTOMER_CTES
+
 from ledgerlens.functions.columns import id_order, pct
 from ledgerlens.functions.ranking import (ntile_of_rank, rank_quintile, value_bucket,
                                           with_global_rank)
@@ -212,3 +215,105 @@ def refresh_rfm_segments(accounts: DataFrame, rfm: DataFrame, updated_at: Column
         F.when(changed, stamp.cast("timestamp_ntz")).otherwise(F.col("segment_updated_at"))
         .alias("segment_updated_at"),
         "created_at")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_SEGMENT_CASE = """CASE WHEN r_score >= 4 AND f_score >= 4 AND m_score >= 4 THEN 'Champions'
+     WHEN r_score >= 3 AND f_score >= 3 THEN 'Loyal'
+     WHEN r_score >= 4 AND f_score <= 2 THEN 'Recent'
+     WHEN r_score >= 3 AND f_score <= 2 AND m_score >= 3 THEN 'Potential Loyalists'
+     WHEN r_score = 2 AND f_score >= 2 THEN 'At Risk'
+     WHEN r_score <= 2 AND f_score >= 3 THEN 'Cant Lose Them'
+     WHEN r_score <= 2 AND f_score <= 2 AND m_score <= 2 THEN 'Lost'
+     WHEN r_score + f_score + m_score <= 5 THEN 'Hibernating'
+     ELSE 'Needs Attention' END"""
+
+_RFM_NTILE = f"""
+sc AS (SELECT customer_id, country, recency_days AS recency, total_orders AS frequency, total_revenue AS monetary,
+              ntile(5) OVER (ORDER BY recency_days DESC, length(customer_id), customer_id)::INT AS r_score,
+              ntile(5) OVER (ORDER BY total_orders, length(customer_id), customer_id)::INT AS f_score,
+              ntile(5) OVER (ORDER BY total_revenue, length(customer_id), customer_id)::INT AS m_score
+       FROM custx),
+rfm AS (SELECT customer_id, country, recency::INT AS recency, frequency::BIGINT AS frequency,
+               monetary::DECIMAL(28,4) AS monetary, r_score, f_score, m_score,
+               r_score::VARCHAR || f_score::VARCHAR || m_score::VARCHAR AS rfm_code,
+               (r_score + f_score + m_score)::INT AS rfm_total, {_SEGMENT_CASE} AS segment FROM sc)
+"""
+
+RFM_TABLE_NTILE_SQL = f"""
+WITH {CLEAN_LINES_CTES}, {CUSTOMER_CTES}, {_RFM_NTILE}
+SELECT * FROM rfm
+"""
+
+RFM_SEGMENT_SUMMARY_SQL = f"""
+WITH {CLEAN_LINES_CTES}, {CUSTOMER_CTES}, {_RFM_NTILE}
+SELECT segment, count(*) AS customers, floor(sum(recency) / count(*))::BIGINT AS avg_recency,
+       floor(sum(frequency) / count(*))::BIGINT AS avg_frequency,
+       round(sum(monetary), 2)::DECIMAL(28,2) AS total_revenue,
+       round(sum(monetary) / count(*), 2)::DECIMAL(28,2) AS avg_revenue,
+       round(sum(monetary)::DECIMAL(38,10) * 100 / (SELECT sum(monetary) FROM rfm), 1)::DOUBLE AS revenue_pct
+FROM rfm GROUP BY segment ORDER BY total_revenue DESC
+"""
+
+REVENUE_RISK_BY_SEGMENT_SQL = f"""
+WITH {CLEAN_LINES_CTES}, {CUSTOMER_CTES}, {_RFM_NTILE}
+SELECT segment, count(*) AS customers, CAST(sum(monetary) AS DECIMAL(28,4)) AS total_revenue,
+       count(*) FILTER (WHERE recency > 90) AS at_risk_customers,
+       CAST(coalesce(sum(monetary) FILTER (WHERE recency > 90), 0) AS DECIMAL(28,4)) AS at_risk_revenue,
+       CASE WHEN sum(monetary) <> 0 THEN coalesce(sum(monetary) FILTER (WHERE recency > 90), 0)::DOUBLE * 100
+            / sum(monetary)::DOUBLE END AS at_risk_revenue_pct
+FROM rfm GROUP BY segment
+"""
+
+_RFM_QUANTILE = f"""
+qe AS (SELECT quantile_cont(recency::DOUBLE, [0.2, 0.4, 0.6, 0.8]) AS e, count(*) AS n FROM custx),
+qr AS (SELECT customer_id, recency, total_orders AS frequency, total_revenue AS monetary,
+              (5 - (recency > e[1])::INT - (recency > e[2])::INT - (recency > e[3])::INT
+                 - (recency > e[4])::INT)::INT AS r_score,
+              row_number() OVER (ORDER BY total_orders, length(customer_id), customer_id) AS fr,
+              row_number() OVER (ORDER BY total_revenue, length(customer_id), customer_id) AS mr, n
+       FROM custx, qe),
+qs AS (SELECT *, (1 + ((n - 1) * 1 < (fr - 1) * 5)::INT + ((n - 1) * 2 < (fr - 1) * 5)::INT
+                  + ((n - 1) * 3 < (fr - 1) * 5)::INT + ((n - 1) * 4 < (fr - 1) * 5)::INT)::INT AS f_score,
+                 (1 + ((n - 1) * 1 < (mr - 1) * 5)::INT + ((n - 1) * 2 < (mr - 1) * 5)::INT
+                  + ((n - 1) * 3 < (mr - 1) * 5)::INT + ((n - 1) * 4 < (mr - 1) * 5)::INT)::INT AS m_score
+       FROM qr),
+rq AS (SELECT customer_id, recency::INT AS recency, frequency::BIGINT AS frequency,
+              monetary::DECIMAL(28,4) AS monetary, r_score, f_score, m_score,
+              r_score::VARCHAR || f_score::VARCHAR || m_score::VARCHAR AS rfm_score,
+              (r_score + f_score + m_score)::INT AS rfm_total, {_SEGMENT_CASE} AS segment FROM qs)
+"""
+
+RFM_TABLE_QUANTILE_SQL = f"""
+WITH {CLEAN_LINES_CTES}, {CUSTOMER_CTES}, {_RFM_QUANTILE}
+SELECT * FROM rq
+"""
+
+RFM_SEGMENT_SUMMARY_QUANTILE_SQL = f"""
+WITH {CLEAN_LINES_CTES}, {CUSTOMER_CTES}, {_RFM_QUANTILE}
+SELECT segment, count(*) AS customers, avg(recency::DOUBLE) AS avg_recency, avg(frequency::DOUBLE) AS avg_frequency,
+       CAST(sum(monetary) AS DECIMAL(28,4)) AS total_revenue,
+       round_even(sum(monetary)::DECIMAL(38,10) * 100 / (SELECT sum(monetary) FROM rq), 1)::DOUBLE AS revenue_pct
+FROM rq GROUP BY segment
+"""
+
+RFM_SEGMENT_DISTRIBUTION_SQL = f"""
+WITH {CLEAN_LINES_CTES}, {CUSTOMER_CTES}, {_RFM_QUANTILE}
+SELECT segment, count(*) AS customers, count(*) * 100.0 / (SELECT count(*) FROM rq) AS customer_pct
+FROM rq GROUP BY segment
+"""
+
+RFM_POINTS_SQL = f"""
+WITH {CLEAN_LINES_CTES}, {CUSTOMER_CTES}, {_RFM_QUANTILE}
+SELECT customer_id, recency, frequency, ln(1 + monetary::DOUBLE) AS log_monetary, segment FROM rq
+"""
+
+TOP_SEGMENTS_SQL = f"""
+WITH {CLEAN_LINES_CTES}, {CUSTOMER_CTES}, {_RFM_QUANTILE},
+s AS (SELECT segment, count(*) AS customers, CAST(sum(monetary) AS DECIMAL(28,4)) AS total_revenue,
+             round_even(sum(monetary)::DECIMAL(38,10) * 100 / (SELECT sum(monetary) FROM rq), 1)::DOUBLE
+               AS revenue_pct FROM rq GROUP BY segment)
+SELECT * FROM (SELECT row_number() OVER (ORDER BY total_revenue DESC, segment)::INT AS rank, segment, customers,
+                      total_revenue, revenue_pct FROM s) WHERE rank <= 3 ORDER BY rank
+"""

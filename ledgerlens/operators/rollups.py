@@ -101,3 +101,29 @@ def customer_months(tx: DataFrame) -> DataFrame:
               .agg(F.sum("revenue").alias("revenue"), F.min("invoice_date").alias("month_first")))
     return months.withColumn("cohort_month",
                              F.min("order_month").over(Window.partitionBy("customer_id")))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Builds on cleaning.CLEAN_LINES_CTES: `cust` has one row per customer with both
+# day counts, measured to ref.r.
+
+CUSTOMER_CTES = """
+inv_tot AS (SELECT invoice, sum(revenue) AS order_total FROM tx WHERE invoice IS NOT NULL GROUP BY invoice),
+cust AS (
+  SELECT customer_id,
+         CAST(sum(revenue) AS DECIMAL(28,4)) AS total_revenue,
+         count(DISTINCT invoice) AS total_orders,
+         sum(quantity)::BIGINT AS total_items,
+         count(*) AS lines,
+         avg(inv_tot.order_total)::DOUBLE AS avg_order_value,
+         min(invoice_date) AS first_purchase, max(invoice_date) AS last_purchase,
+         first(country ORDER BY invoice_date, tx.invoice NULLS FIRST, country) AS country
+  FROM tx LEFT JOIN inv_tot USING (invoice) GROUP BY customer_id),
+custx AS (
+  SELECT cust.*,
+         floor((epoch_us(ref.r) - epoch_us(last_purchase)) / 86400000000)::INT AS recency,
+         floor((epoch_us(last_purchase) - epoch_us(first_purchase)) / 86400000000)::INT AS tenure,
+         date_diff('day', last_purchase::DATE, ref.r::DATE)::INT AS recency_days,
+         date_diff('day', first_purchase::DATE, last_purchase::DATE)::INT AS tenure_days
+  FROM cust, ref)
+"""
