@@ -94,8 +94,17 @@ def first_failed_row_rule(caps: tuple[Column, Column] | None = None) -> Column:
 # ---------------------------------------------------------------- rules as steps
 
 def drop_duplicate_lines(df: DataFrame) -> DataFrame:
-    """Rule 1: keep one of each group of lines equal in the eight source columns."""
-    return df.select(*SOURCE_COLUMNS).dropDuplicates()
+    """Rule 1: keep one of each group of lines equal in the eight source columns.
+
+    Repeats are rare (a few percent), so combining on the map side saves
+    little shuffle volume but costs a hash table per scan task.  Hash
+    partitioning on the row first keeps the single shuffle and runs the
+    de-duplication on the (parallel, AQE-sized) reduce side.  A group of
+    equal rows is small only in the sense that it is one key: even a group
+    holding a large share of rows reduces to one row in a streaming hash
+    aggregate, without being collected.
+    """
+    return df.select(*SOURCE_COLUMNS).repartition(*SOURCE_COLUMNS).dropDuplicates()
 
 
 def drop_missing_customer(df: DataFrame) -> DataFrame:

@@ -34,6 +34,16 @@ def clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_lines(raw(spark, data_dir))
 
 
+def shared(df: DataFrame) -> DataFrame:
+    """Cut lineage for a table that one job reads several times (clean lines, customers).
+
+    A reliable checkpoint in the shared checkpoint folder: each later read
+    starts from the written rows instead of re-running the cleaning, and a
+    lost executor does not force a recomputation from the raw extract.
+    """
+    return df.checkpoint(eager=True)
+
+
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return f"{out_dir.rstrip('/')}/{name}" if out_dir else scratch_path(spark, name)
 
@@ -152,7 +162,8 @@ def customer_metrics(spark, data_dir):
 
 def customer_segments(spark, data_dir, out_dir: str | None = None):
     """Customer metrics with status and spend quartile, written as the Customer_Segments table."""
-    seg = customers.customer_segments(clean(spark, data_dir))
+    tx = shared(clean(spark, data_dir))
+    seg = customers.customer_segments(tx, shared(customers.customer_metrics(tx)))
     return _publish(spark, seg, _out(spark, out_dir, "Customer_Segments"))
 
 
@@ -183,7 +194,9 @@ def revenue_quartiles(spark, data_dir):
 
 
 def spend_quartile_behavior(spark, data_dir):
-    return customers.spend_quartile_behavior(customers.customer_segments(clean(spark, data_dir)))
+    tx = shared(clean(spark, data_dir))
+    return customers.spend_quartile_behavior(
+        customers.customer_segments(tx, shared(customers.customer_metrics(tx))))
 
 
 def customer_correlations(spark, data_dir):
@@ -305,7 +318,8 @@ def churn_threshold(spark, data_dir, multiplier: float = 2):
 
 
 def status_summary(spark, data_dir):
-    return churn.status_summary(customers.customer_segments(clean(spark, data_dir)))
+    tx = shared(clean(spark, data_dir))
+    return churn.status_summary(customers.customer_segments(tx, shared(customers.customer_metrics(tx))))
 
 
 def recency_histogram(spark, data_dir, bins: int = 80):
@@ -317,7 +331,7 @@ def revenue_by_status(spark, data_dir, churn_days: int = 90):
 
 
 def lost_high_value_customers(spark, data_dir, churn_days: int = 90, p: float = 0.75, n: int = 30):
-    tx = clean(spark, data_dir)
+    tx = shared(clean(spark, data_dir))
     return leakage.lost_high_value_customers(tx, rfm.rfm_table_ntile(tx),
                                              read_customer_accounts(spark, data_dir), churn_days, p, n)
 
@@ -340,7 +354,7 @@ def reengagement_opportunity(spark, data_dir):
 
 def _hvi(tx: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """Customer metrics, segments, threshold row and high-value inactive customers."""
-    cust = customers.customer_metrics(tx)
+    cust = shared(customers.customer_metrics(tx))
     thr = churn.churn_threshold(churn.purchase_gaps(tx))
     seg = customers.customer_segments(tx, cust, thr)
     return cust, seg, thr, leakage.high_value_inactive(seg, thr)
@@ -348,35 +362,35 @@ def _hvi(tx: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
 
 def high_value_inactive(spark, data_dir, out_dir: str | None = None):
     """High-value inactive customers, written as the High_Value_Inactive table."""
-    _, _, _, hvi = _hvi(clean(spark, data_dir))
+    _, _, _, hvi = _hvi(shared(clean(spark, data_dir)))
     return _publish(spark, hvi, _out(spark, out_dir, "High_Value_Inactive"))
 
 
 def inactive_exposure(spark, data_dir):
-    cust, _, thr, hvi = _hvi(clean(spark, data_dir))
+    cust, _, thr, hvi = _hvi(shared(clean(spark, data_dir)))
     return leakage.inactive_exposure(cust, thr, hvi)
 
 
 def leakage_summary(spark, data_dir):
-    tx = clean(spark, data_dir)
-    cust = customers.customer_metrics(tx)
+    tx = shared(clean(spark, data_dir))
+    cust = shared(customers.customer_metrics(tx))
     return leakage.leakage_summary(tx, cust, churn.churn_threshold(churn.purchase_gaps(tx)))
 
 
 def reengagement_targets(spark, data_dir, n: int = 15):
-    _, _, _, hvi = _hvi(clean(spark, data_dir))
+    _, _, _, hvi = _hvi(shared(clean(spark, data_dir)))
     return leakage.reengagement_targets(hvi, n)
 
 
 def high_value_inactive_histogram(spark, data_dir, bins: int = 30):
-    _, _, _, hvi = _hvi(clean(spark, data_dir))
+    _, _, _, hvi = _hvi(shared(clean(spark, data_dir)))
     return leakage.high_value_inactive_histogram(hvi, bins)
 
 
 # ---------------------------------------------------------------- KPIs
 
 def key_findings(spark, data_dir):
-    tx = clean(spark, data_dir)
+    tx = shared(clean(spark, data_dir))
     cust, _, thr, hvi = _hvi(tx)
     shares = customers.pareto_shares(customers.pareto_curve(cust), (20,))
     leak = leakage.leakage_summary(tx, cust, thr)
@@ -387,8 +401,8 @@ def key_findings(spark, data_dir):
 def executive_kpis(spark, data_dir, churn_days: int = 90):
     from ledgerlens.operators.rollups import customer_rollup
 
-    tx = clean(spark, data_dir)
-    return kpis.executive_kpis(customer_rollup(tx), retention.overall_retention(tx),
+    tx = shared(clean(spark, data_dir))
+    return kpis.executive_kpis(shared(customer_rollup(tx)), retention.overall_retention(tx),
                                retention.repeat_purchase_rate(tx), revenue.average_order_value(tx),
                                leakage.annual_revenue_loss(tx), churn_days)
 
