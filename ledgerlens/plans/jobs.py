@@ -451,3 +451,53 @@ def upsert_customer_accounts(spark, data_dir, out_dir: str | None = None):
     snap = warehouse.upsert_customer_accounts(accounts, clean(spark, data_dir),
                                               read_country_list(spark, data_dir))
     return _publish(spark, snap, _out(spark, out_dir, "customer_accounts_upserted"))
+
+
+# ---------------------------------------------------------------- streaming, incremental and whole runs
+
+def stream_clean_staging(spark, data_dir, out_dir: str | None = None):
+    """Stream the raw lines into the staging table (until all present files are read); return it."""
+    from ledgerlens.sources.tables import table_path
+    from ledgerlens.streaming.staging import read_staging, start_staging_stream
+
+    base = _out(spark, out_dir, "staging_run")
+    # The stream source takes a folder or a glob; the glob also matches a table stored as one file.
+    query = start_staging_stream(spark, table_path(data_dir, "invoice_lines") + "*", f"{base}/staging",
+                                 f"{base}/quarantine", f"{base}/_stream_checkpoint")
+    query.awaitTermination()
+    return read_staging(spark, f"{base}/staging")
+
+
+def incremental_clean_load(spark, data_dir, out_dir: str | None = None):
+    """Stage everything that arrived before the newest night, then refresh the clean table from
+    the newest night's extract alone; returns the refreshed clean table."""
+    from ledgerlens.plans.incremental import latest_night, refresh_clean_table
+    from ledgerlens.streaming.staging import merge_batch
+
+    base = _out(spark, out_dir, "incremental_run")
+    lines = raw(spark, data_dir)
+    night = latest_night(lines)
+    merge_batch(spark, lines.where(F.to_date("ingested_at") < night), 0, f"{base}/staging", f"{base}/quarantine")
+    return refresh_clean_table(spark, lines.where(F.to_date("ingested_at") >= night), 1, f"{base}/staging",
+                               f"{base}/quarantine", f"{base}/clean_invoice_lines")
+
+
+def export_analysis_tables(spark, data_dir, out_dir: str | None = None):
+    """Publish Customer_Segments, RFM_Segments, High_Value_Inactive and Cohort_Retention; return
+    one row per table with its row count as written."""
+    from ledgerlens.plans.suite import export_analysis_tables as export
+
+    paths = export(spark, shared(clean(spark, data_dir)), _out(spark, out_dir, "published"))
+    manifest = None
+    for name, path in paths.items():
+        part = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("table"), "rows")
+        manifest = part if manifest is None else manifest.unionByName(part)
+    return manifest
+
+
+def run_analysis_suite(spark, data_dir, out_dir: str | None = None):
+    """Clean, load the star schema, refresh segments, publish tables and run every analysis."""
+    from ledgerlens.plans.suite import run_analysis_suite as run
+
+    return run(spark, data_dir, _out(spark, out_dir, "suite"))
