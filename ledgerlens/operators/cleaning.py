@@ -146,15 +146,32 @@ def drop_outliers(df: DataFrame, p: float = OUTLIER_PERCENTILE) -> DataFrame:
     return df.where((F.col("quantity") <= cap_q) & (F.col("price").cast("double") <= cap_p))
 
 
+def valid_distinct_lines(raw: DataFrame) -> DataFrame:
+    """Rules 1-6: one row per group of equal lines that passes the row-level rules.
+
+    Rules 2-6 look only at a row's own values, so filtering before or after
+    the de-duplication keeps the same rows; the filters run first, on the
+    scan side.  The de-duplication also carries quantity and price out as
+    aggregate columns (`_q`, `_p`): a filter on those cannot be pushed below
+    it, which keeps this subtree identical in the outlier caps and in the
+    kept rows, so Spark computes its shuffle once and reuses it.
+    """
+    rows = raw.select(*SOURCE_COLUMNS).where(first_failed_row_rule().isNull())
+    return (rows.repartition(*SOURCE_COLUMNS)
+            .groupBy(*SOURCE_COLUMNS)
+            .agg(F.max("quantity").alias("_q"), F.max(F.col("price").cast("double")).alias("_p")))
+
+
 def apply_cleaning_rules(raw: DataFrame, p: float = OUTLIER_PERCENTILE) -> DataFrame:
-    """Rules 1-7 in order; returns the eight source columns as delivered."""
-    return (raw.transform(drop_duplicate_lines)
-            .transform(drop_missing_customer)
-            .transform(drop_missing_description)
-            .transform(drop_cancellations)
-            .transform(keep_positive_quantity)
-            .transform(keep_positive_price)
-            .transform(lambda d: drop_outliers(d, p)))
+    """Rules 1-7 in order; returns the eight source columns as delivered.
+
+    Same result as chaining `drop_duplicate_lines`, the four row filters and
+    `drop_outliers`, planned so that the de-duplication runs once.
+    """
+    valid = valid_distinct_lines(raw)
+    cap_q = valid.agg(F.percentile(F.col("_q").cast("double"), p)).scalar()
+    cap_p = valid.agg(F.percentile(F.col("_p"), p)).scalar()
+    return valid.where((F.col("_q") <= cap_q) & (F.col("_p") <= cap_p)).select(*SOURCE_COLUMNS)
 
 
 # ---------------------------------------------------------------- features
