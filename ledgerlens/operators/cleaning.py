@@ -38,6 +38,12 @@ CLEAN_COLUMNS = ["invoice", "stock_code", "description", "quantity", "price", "i
                  "customer_id", "country", "revenue", "order_total", "days_since_purchase",
                  "order_month", "order_year", "order_quarter", "order_day_of_week", "order_hour"]
 
+# Columns of `clean_lines`, the input of every analysis: the eight source
+# columns, revenue and the calendar columns.
+LINE_COLUMNS = ["invoice", "stock_code", "description", "quantity", "invoice_date", "price",
+                "customer_id", "country", "revenue", "order_month", "order_year", "order_quarter",
+                "order_day_of_week", "order_hour"]
+
 CLEAN_SCHEMA = T.StructType([
     T.StructField("invoice", T.StringType()),
     T.StructField("stock_code", T.StringType()),
@@ -57,6 +63,7 @@ CLEAN_SCHEMA = T.StructType([
     T.StructField("order_hour", T.IntegerType()),
 ])
 
+CLEAN_LINES_SCHEMA = T.StructType([CLEAN_SCHEMA[c] for c in LINE_COLUMNS])
 
 # ---------------------------------------------------------------- rule predicates
 

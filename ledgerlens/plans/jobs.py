@@ -5,10 +5,10 @@ table also take `out_dir`; without one they write under a fresh folder in the
 session's shared checkpoint folder and return the table as written.
 
 All analyses start from `clean(spark, data_dir)`: the raw lines after the
-seven cleaning rules, normalised, with revenue and calendar columns.  A
-production run writes that table once (`clean_invoice_lines`) and points the
-analyses at `read_clean_table`; the jobs here rebuild it so that each one
-stands alone.
+seven cleaning rules, normalised, with revenue and calendar columns.  Each job
+still stands alone: the first one to need the clean lines of an extract writes
+them to the shared checkpoint folder, and every later job over the same,
+unchanged extract reads that table instead of cleaning again.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import (churn, cleaning, cohorts, customers, kpis, leakage, profiling,
                                   retention, revenue, rfm, warehouse)
+from ledgerlens.plans.snapshots import clean_lines_snapshot
 from ledgerlens.session import scratch_path
 from ledgerlens.sources.sinks import write_parquet
 from ledgerlens.sources.tables import (read_country_list, read_customer_accounts,
@@ -31,11 +32,12 @@ def raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_lines(raw(spark, data_dir))
+    """The clean lines of `data_dir`, written once per version of the extract (see `snapshots`)."""
+    return clean_lines_snapshot(spark, data_dir)
 
 
 def shared(df: DataFrame) -> DataFrame:
-    """Cut lineage for a table that one job reads several times (clean lines, customers).
+    """Cut lineage for a table that one job reads several times (customer tables).
 
     A reliable checkpoint in the shared checkpoint folder: each later read
     starts from the written rows instead of re-running the cleaning, and a
@@ -55,10 +57,16 @@ def _publish(spark: SparkSession, df: DataFrame, path: str, partition_by=()) ->
 
 # ---------------------------------------------------------------- cleaning and profiling
 
+def _full_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 16-column clean table: the clean lines plus order_total and days_since_purchase."""
+    return (clean(spark, data_dir).transform(cleaning.add_order_total)
+            .transform(cleaning.add_days_since_purchase).select(*cleaning.CLEAN_COLUMNS))
+
+
 def clean_invoice_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean the raw lines and write the clean table, partitioned by order_month."""
     path = _out(spark, out_dir, "clean_invoice_lines")
-    cleaning.write_clean_table(cleaning.clean_invoice_lines(raw(spark, data_dir)), path)
+    cleaning.write_clean_table(_full_clean_table(spark, data_dir), path)
     return cleaning.read_clean_table(spark, path)
 
 
@@ -113,7 +121,7 @@ def positive_stats(spark, data_dir):
 
 
 def schema_report(spark, data_dir):
-    return profiling.schema_report(cleaning.clean_invoice_lines(raw(spark, data_dir)))
+    return profiling.schema_report(_full_clean_table(spark, data_dir))
 
 
 def late_arrival_report(spark, data_dir):
@@ -162,7 +170,7 @@ def customer_metrics(spark, data_dir):
 
 def customer_segments(spark, data_dir, out_dir: str | None = None):
     """Customer metrics with status and spend quartile, written as the Customer_Segments table."""
-    tx = shared(clean(spark, data_dir))
+    tx = clean(spark, data_dir)
     seg = customers.customer_segments(tx, shared(customers.customer_metrics(tx)))
     return _publish(spark, seg, _out(spark, out_dir, "Customer_Segments"))
 
@@ -194,7 +202,7 @@ def revenue_quartiles(spark, data_dir):
 
 
 def spend_quartile_behavior(spark, data_dir):
-    tx = shared(clean(spark, data_dir))
+    tx = clean(spark, data_dir)
     return customers.spend_quartile_behavior(
         customers.customer_segments(tx, shared(customers.customer_metrics(tx))))
 
@@ -318,7 +326,7 @@ def churn_threshold(spark, data_dir, multiplier: float = 2):
 
 
 def status_summary(spark, data_dir):
-    tx = shared(clean(spark, data_dir))
+    tx = clean(spark, data_dir)
     return churn.status_summary(customers.customer_segments(tx, shared(customers.customer_metrics(tx))))
 
 
@@ -331,7 +339,7 @@ def revenue_by_status(spark, data_dir, churn_days: int = 90):
 
 
 def lost_high_value_customers(spark, data_dir, churn_days: int = 90, p: float = 0.75, n: int = 30):
-    tx = shared(clean(spark, data_dir))
+    tx = clean(spark, data_dir)
     return leakage.lost_high_value_customers(tx, rfm.rfm_table_ntile(tx),
                                              read_customer_accounts(spark, data_dir), churn_days, p, n)
 
@@ -362,35 +370,35 @@ def _hvi(tx: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
 
 def high_value_inactive(spark, data_dir, out_dir: str | None = None):
     """High-value inactive customers, written as the High_Value_Inactive table."""
-    _, _, _, hvi = _hvi(shared(clean(spark, data_dir)))
+    _, _, _, hvi = _hvi(clean(spark, data_dir))
     return _publish(spark, hvi, _out(spark, out_dir, "High_Value_Inactive"))
 
 
 def inactive_exposure(spark, data_dir):
-    cust, _, thr, hvi = _hvi(shared(clean(spark, data_dir)))
+    cust, _, thr, hvi = _hvi(clean(spark, data_dir))
     return leakage.inactive_exposure(cust, thr, hvi)
 
 
 def leakage_summary(spark, data_dir):
-    tx = shared(clean(spark, data_dir))
+    tx = clean(spark, data_dir)
     cust = shared(customers.customer_metrics(tx))
     return leakage.leakage_summary(tx, cust, churn.churn_threshold(churn.purchase_gaps(tx)))
 
 
 def reengagement_targets(spark, data_dir, n: int = 15):
-    _, _, _, hvi = _hvi(shared(clean(spark, data_dir)))
+    _, _, _, hvi = _hvi(clean(spark, data_dir))
     return leakage.reengagement_targets(hvi, n)
 
 
 def high_value_inactive_histogram(spark, data_dir, bins: int = 30):
-    _, _, _, hvi = _hvi(shared(clean(spark, data_dir)))
+    _, _, _, hvi = _hvi(clean(spark, data_dir))
     return leakage.high_value_inactive_histogram(hvi, bins)
 
 
 # ---------------------------------------------------------------- KPIs
 
 def key_findings(spark, data_dir):
-    tx = shared(clean(spark, data_dir))
+    tx = clean(spark, data_dir)
     cust, _, thr, hvi = _hvi(tx)
     shares = customers.pareto_shares(customers.pareto_curve(cust), (20,))
     leak = leakage.leakage_summary(tx, cust, thr)
@@ -401,7 +409,7 @@ def key_findings(spark, data_dir):
 def executive_kpis(spark, data_dir, churn_days: int = 90):
     from ledgerlens.operators.rollups import customer_rollup
 
-    tx = shared(clean(spark, data_dir))
+    tx = clean(spark, data_dir)
     return kpis.executive_kpis(shared(customer_rollup(tx)), retention.overall_retention(tx),
                                retention.repeat_purchase_rate(tx), revenue.average_order_value(tx),
                                leakage.annual_revenue_loss(tx), churn_days)
@@ -487,7 +495,7 @@ def export_analysis_tables(spark, data_dir, out_dir: str | None = None):
     one row per table with its row count as written."""
     from ledgerlens.plans.suite import export_analysis_tables as export
 
-    paths = export(spark, shared(clean(spark, data_dir)), _out(spark, out_dir, "published"))
+    paths = export(spark, clean(spark, data_dir), _out(spark, out_dir, "published"))
     manifest = None
     for name, path in paths.items():
         part = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
