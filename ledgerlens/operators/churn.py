@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.cleaning import CLEAN_LINES_CTES
 from ledgerlens.operators.rollups import CUSTOMER_CTES
 
-from ledgerlens.functions.columns import elapsed_days, pct
+from ledgerlens.functions.columns import elapsed_days, month_label, pct
 from ledgerlens.functions.ranking import histogram, with_previous
 from ledgerlens.operators.rollups import order_grain
 
@@ -84,6 +84,61 @@ def recency_histogram(cust: DataFrame, bins: int = 80) -> DataFrame:
     return histogram(cust, "recency", bins)
 
 
+
+# Upper bounds (days, inclusive) of the recency bands of the monthly trend;
+# a fifth band holds everything above the last one.
+RECENCY_BAND_BOUNDS = (30, 90, 180, 365)
+LAPSED_AFTER_DAYS = 90
+
+
+def customer_recency_trend(tx: DataFrame) -> DataFrame:
+    """Per calendar month: how long the customers acquired so far have been silent.
+
+    For every month from the first to the last month with sales, the
+    customers who had bought by the end of that month, with the distribution
+    of their days since last purchase measured on the month's last day
+    (calendar days): mean, median, counts in the bands 0-30, 31-90, 91-180,
+    181-365 and over 365 days, and the share silent for over 90 days.  A
+    rising share shows the customer base lapsing over time.
+
+    Lines are first reduced to one row per customer and purchase month (a
+    partially aggregated groupBy, so a customer with a large share of the
+    lines becomes at most one row per month).  Each such row stands for the
+    months up to the customer's next purchase month; expanding it over those
+    months multiplies the rows by at most the number of months in the data,
+    and the monthly statistics are then partially aggregated before the
+    shuffle.  The window that finds the next purchase month sees one row per
+    customer and month.
+    """
+    month = F.trunc(F.to_date("invoice_date"), "month")
+    bought = (tx.groupBy("customer_id", month.alias("month"))
+              .agg(F.max(F.to_date("invoice_date")).alias("last_bought")))
+    last_month = tx.agg(F.max(month)).scalar()
+    next_month = F.lead("month").over(Window.partitionBy("customer_id").orderBy("month"))
+    spans = bought.withColumn("until", F.coalesce(F.add_months(next_month, -1), last_month))
+    per_month = spans.select(
+        "last_bought",
+        F.explode(F.sequence("month", "until", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    rd = F.datediff(F.last_day("month"), "last_bought")
+    recency = per_month.select("month", rd.alias("rd"))
+    lo = 0
+    bands = []
+    for hi in RECENCY_BAND_BOUNDS:
+        bands.append(F.count_if((F.col("rd") >= lo) & (F.col("rd") <= hi)).alias(f"days_{lo}_{hi}"))
+        lo = hi + 1
+    bands.append(F.count_if(F.col("rd") > RECENCY_BAND_BOUNDS[-1]).alias(f"over_{RECENCY_BAND_BOUNDS[-1]}"))
+    out = recency.groupBy("month").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.avg(F.col("rd").cast("double")).alias("mean_recency_days"),
+        F.percentile(F.col("rd").cast("double"), 0.5).alias("median_recency_days"),
+        *bands,
+        F.count_if(F.col("rd") > LAPSED_AFTER_DAYS).alias("_lapsed"))
+    return (out.withColumn("lapsed_pct", pct("_lapsed", "customers", 2))
+            .select(month_label("month").alias("month"), "customers", "mean_recency_days",
+                    "median_recency_days", *[b for b in out.columns if b.startswith(("days_", "over_"))],
+                    "lapsed_pct")
+            .orderBy("month"))
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _GAP_CTES = """
@@ -132,3 +187,25 @@ SELECT s.bin::INT AS bin, lo + (s.bin - 1) * (hi - lo) / 80 AS lower,
        coalesce(c.n, 0) AS count
 FROM rg, range(1, 81) s(bin) LEFT JOIN c ON c.bin = s.bin
 """
+
+CUSTOMER_RECENCY_TREND_SQL = f"""
+WITH {CLEAN_LINES_CTES},
+b AS (SELECT customer_id, date_trunc('month', invoice_date)::DATE AS month,
+             max(invoice_date::DATE) AS last_bought FROM tx GROUP BY 1, 2),
+lm AS (SELECT max(date_trunc('month', invoice_date))::DATE AS last_month FROM tx),
+sp AS (SELECT last_bought, month,
+              coalesce((lead(month) OVER (PARTITION BY customer_id ORDER BY month) - INTERVAL 1 MONTH)::DATE,
+                       last_month) AS until
+       FROM b, lm),
+m AS (SELECT last_bought, unnest(generate_series(month, until, INTERVAL 1 MONTH))::DATE AS month FROM sp),
+r AS (SELECT month, datediff('day', last_bought, last_day(month)) AS rd FROM m)
+SELECT strftime(month, '%Y-%m') AS month, count(*) AS customers, avg(rd)::DOUBLE AS mean_recency_days,
+       quantile_cont(rd::DOUBLE, 0.5) AS median_recency_days,
+       count(*) FILTER (WHERE rd BETWEEN 0 AND 30) AS days_0_30,
+       count(*) FILTER (WHERE rd BETWEEN 31 AND 90) AS days_31_90,
+       count(*) FILTER (WHERE rd BETWEEN 91 AND 180) AS days_91_180,
+       count(*) FILTER (WHERE rd BETWEEN 181 AND 365) AS days_181_365,
+       count(*) FILTER (WHERE rd > 365) AS over_365,
+       round((count(*) FILTER (WHERE rd > 90))::DECIMAL(38,10) * 100 / count(*), 2)::DOUBLE AS lapsed_pct
+FROM r GROUP BY month ORDER BY month
+"""

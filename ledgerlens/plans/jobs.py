@@ -18,8 +18,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import (churn, cleaning, cohorts, customers, kpis, leakage, profiling,
-                                  retention, revenue, rfm, warehouse)
+from ledgerlens.operators import (arrivals, churn, cleaning, cohorts, customers, kpis, leakage,
+                                  profiling, retention, revenue, rfm, warehouse)
 from ledgerlens.plans.snapshots import clean_lines_snapshot
 from ledgerlens.session import scratch_path
 from ledgerlens.sources.sinks import write_parquet
@@ -128,6 +128,11 @@ def late_arrival_report(spark, data_dir):
     return profiling.late_arrival_report(raw(spark, data_dir))
 
 
+def late_arrival_impact(spark, data_dir):
+    """Per order month: revenue known after each number of nights, against the final figure."""
+    return arrivals.late_arrival_impact(arrivals.clean_lines_with_first_arrival(raw(spark, data_dir)))
+
+
 # ---------------------------------------------------------------- revenue
 
 def monthly_revenue_trend(spark, data_dir):
@@ -330,6 +335,11 @@ def status_summary(spark, data_dir):
     return churn.status_summary(customers.customer_segments(tx, shared(customers.customer_metrics(tx))))
 
 
+def customer_recency_trend(spark, data_dir):
+    """Per month: days since last purchase of the customers acquired so far, to watch lapsing."""
+    return churn.customer_recency_trend(clean(spark, data_dir))
+
+
 def recency_histogram(spark, data_dir, bins: int = 80):
     return churn.recency_histogram(customers.customer_metrics(clean(spark, data_dir)), bins)
 
