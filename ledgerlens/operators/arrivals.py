@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import calendar_days, month_label, pct
 from ledgerlens.operators import cleaning
-from ledgerlens.operators.cleaning import OUTLIER_PERCENTILE, first_failed_row_rule, outlier_caps
+from ledgerlens.operators.cleaning import OUTLIER_PERCENTILE, first_failed_row_rule
 from ledgerlens.sources.tables import SOURCE_COLUMNS
 
 
@@ -27,11 +27,17 @@ def clean_lines_with_first_arrival(raw: DataFrame, p: float = OUTLIER_PERCENTILE
     `cleaning.clean_lines`, over the same population, so the lines and their
     revenue are exactly the clean lines.
     """
-    valid = (raw.where(first_failed_row_rule().isNull())
+    rows = raw.select(*SOURCE_COLUMNS, "ingested_at").where(first_failed_row_rule().isNull())
+    # As in `cleaning.valid_distinct_lines`: quantity and price also leave the
+    # de-duplication as aggregate columns, so the cap filter stays above it and
+    # the caps and the kept rows share one shuffle.
+    valid = (rows.repartition(*SOURCE_COLUMNS)
              .groupBy(*SOURCE_COLUMNS)
-             .agg(F.min("ingested_at").alias("first_ingested_at")))
-    cap_q, cap_p = outlier_caps(valid, p)
-    kept = valid.where((F.col("quantity") <= cap_q) & (F.col("price").cast("double") <= cap_p))
+             .agg(F.min("ingested_at").alias("first_ingested_at"),
+                  F.max("quantity").alias("_q"), F.max(F.col("price").cast("double")).alias("_p")))
+    cap_q = valid.agg(F.percentile(F.col("_q").cast("double"), p)).scalar()
+    cap_p = valid.agg(F.percentile(F.col("_p"), p)).scalar()
+    kept = valid.where((F.col("_q") <= cap_q) & (F.col("_p") <= cap_p)).drop("_q", "_p")
     return (kept.transform(cleaning.normalize_values)
             .transform(cleaning.add_revenue)
             .withColumn("order_month", month_label("invoice_date")))
