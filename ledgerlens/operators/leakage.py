@@ -13,14 +13,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.cleaning import CLEAN_LINES_CTES
+from ledgerlens.operators.cleaning import CLEAN_LINES_CTES, SQL_WHITESPACE, is_cancellation
 from ledgerlens.operators.rollups import CUSTOMER_CTES
 
-from ledgerlens.functions.columns import elapsed_days, id_order, month_number, pct
+from ledgerlens.functions.columns import elapsed_days, id_order, month_number, pct, strip_ws
 from ledgerlens.functions.ranking import exact_percentiles, histogram
 from ledgerlens.operators.churn import STATUSES, threshold_or_default
 from ledgerlens.operators.rollups import customer_months, customer_rollup
 from ledgerlens.operators.customers import SEGMENT_COLUMNS
+from ledgerlens.sources.tables import SOURCE_COLUMNS
 
 
 def _status_fixed(d: Column, churn_days: int) -> Column:
@@ -201,6 +202,41 @@ def high_value_inactive_histogram(hvi: DataFrame, bins: int = 30) -> DataFrame:
     return histogram(hvi, "total_revenue", bins)
 
 
+def product_returns(raw: DataFrame, tx: DataFrame) -> DataFrame:
+    """Per stock code: units and revenue sold against units and value cancelled, and the return rate.
+
+    Sales are the clean lines.  Cancellations are the raw lines the cleaning
+    drops as cancellations (invoice starting with an upper-case `C`) that
+    take units back (negative quantity), each kept once when it repeats in
+    every source column; the stock code is stripped as in the clean lines.
+    The repeat check only looks at a row's own values, so the filter runs
+    before the de-duplication and only cancellation lines are shuffled.
+    Both sides are aggregated to one row per stock code before the full
+    join, so the join is bounded by the number of products.  `return_rate_pct`
+    is cancelled units over sold units (null when nothing was sold).
+    """
+    cancels = (raw.where(is_cancellation() & (F.col("quantity") < 0))
+               .select(*SOURCE_COLUMNS).dropDuplicates()
+               .groupBy(strip_ws("stock_code").alias("stock_code"))
+               .agg(F.count(F.lit(1)).alias("cancelled_lines"),
+                    (-F.sum("quantity")).cast("long").alias("cancelled_units"),
+                    (-F.sum(F.col("quantity") * F.col("price"))).cast("decimal(28,4)").alias("cancelled_value")))
+    sold = (tx.groupBy("stock_code")
+            .agg(F.sum("quantity").cast("long").alias("sold_units"),
+                 F.sum("revenue").cast("decimal(28,4)").alias("sold_revenue")))
+    zero_money = F.lit(0).cast("decimal(28,4)")
+    joined = sold.join(cancels, "stock_code", "full")
+    return (joined.select(
+                "stock_code",
+                F.coalesce("sold_units", F.lit(0).cast("long")).alias("sold_units"),
+                F.coalesce("sold_revenue", zero_money).alias("sold_revenue"),
+                F.coalesce("cancelled_lines", F.lit(0).cast("long")).alias("cancelled_lines"),
+                F.coalesce("cancelled_units", F.lit(0).cast("long")).alias("cancelled_units"),
+                F.coalesce("cancelled_value", zero_money).alias("cancelled_value"))
+            .withColumn("return_rate_pct", pct("cancelled_units", "sold_units", 2))
+            .orderBy(F.col("cancelled_value").desc(), "stock_code"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 REVENUE_BY_STATUS_SQL = f"""
@@ -323,3 +359,22 @@ SELECT rank, top.customer_id, country,
        CASE WHEN recency_days > 365 THEN 'Churned (>1yr)' ELSE 'Inactive' END AS status
 FROM top LEFT JOIN seg USING (customer_id) WHERE rank <= 30 ORDER BY rank
 """
+
+PRODUCT_RETURNS_SQL = f"""
+WITH {CLEAN_LINES_CTES},
+c AS (SELECT DISTINCT invoice, stock_code, description, quantity, invoice_date, price, customer_id, country
+      FROM invoice_lines WHERE coalesce(starts_with(invoice, 'C'), false) AND quantity < 0),
+cg AS (SELECT trim(stock_code, {SQL_WHITESPACE}) AS stock_code, count(*) AS cancelled_lines,
+              (-sum(quantity))::BIGINT AS cancelled_units,
+              CAST(-sum(quantity * price) AS DECIMAL(28,4)) AS cancelled_value
+       FROM c GROUP BY 1),
+sg AS (SELECT stock_code, sum(quantity)::BIGINT AS sold_units, CAST(sum(revenue) AS DECIMAL(28,4)) AS sold_revenue
+       FROM tx GROUP BY 1)
+SELECT coalesce(sg.stock_code, cg.stock_code) AS stock_code,
+       coalesce(sold_units, 0) AS sold_units, coalesce(sold_revenue, 0) AS sold_revenue,
+       coalesce(cancelled_lines, 0) AS cancelled_lines, coalesce(cancelled_units, 0) AS cancelled_units,
+       coalesce(cancelled_value, 0) AS cancelled_value,
+       round(coalesce(cancelled_units, 0)::DECIMAL(38,10) * 100 / nullif(sold_units, 0), 2)::DOUBLE
+         AS return_rate_pct
+FROM sg FULL JOIN cg ON sg.stock_code = cg.stock_code
+"""

@@ -112,6 +112,29 @@ def revenue_by_hour(tx: DataFrame) -> DataFrame:
             .orderBy("order_hour"))
 
 
+def basket_size_trend(tx: DataFrame) -> DataFrame:
+    """Per month: orders and their size in lines and units (mean, and median units).
+
+    Each invoice is one order, dated by its earliest line; lines without an
+    invoice number are left out.  Orders are formed by a partially
+    aggregated groupBy on the invoice, so a very large invoice reaches the
+    shuffle as one row per task.  The median is Spark's exact `percentile`
+    per month over whole units per order, whose distinct values are bounded
+    by order sizes, not by the number of orders.
+    """
+    orders = (tx.where(F.col("invoice").isNotNull())
+              .groupBy("invoice")
+              .agg(F.min("invoice_date").alias("first_line"),
+                   F.count(F.lit(1)).alias("lines"),
+                   F.sum("quantity").cast("long").alias("units")))
+    return (orders.groupBy(F.date_format("first_line", "yyyy-MM").alias("order_month"))
+            .agg(F.count(F.lit(1)).alias("orders"),
+                 F.avg(F.col("lines").cast("double")).alias("mean_lines_per_order"),
+                 F.avg(F.col("units").cast("double")).alias("mean_units_per_order"),
+                 F.percentile(F.col("units").cast("double"), 0.5).alias("median_units_per_order"))
+            .orderBy("order_month"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 MONTHLY_REVENUE_TREND_SQL = f"""
@@ -180,3 +203,13 @@ WITH {CLEAN_LINES_CTES}
 SELECT order_hour::INT AS order_hour, CAST(sum(revenue) AS DECIMAL(28,4)) AS revenue
 FROM tx GROUP BY order_hour ORDER BY order_hour
 """
+
+BASKET_SIZE_TREND_SQL = f"""
+WITH {CLEAN_LINES_CTES},
+o AS (SELECT invoice, strftime(min(invoice_date), '%Y-%m') AS order_month, count(*) AS lines,
+             sum(quantity) AS units
+      FROM tx WHERE invoice IS NOT NULL GROUP BY invoice)
+SELECT order_month, count(*) AS orders, avg(lines::DOUBLE) AS mean_lines_per_order,
+       avg(units::DOUBLE) AS mean_units_per_order, quantile_cont(units::DOUBLE, 0.5) AS median_units_per_order
+FROM o GROUP BY order_month ORDER BY order_month
+"""

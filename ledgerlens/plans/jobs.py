@@ -167,6 +167,11 @@ def revenue_by_hour(spark, data_dir):
     return revenue.revenue_by_hour(clean(spark, data_dir))
 
 
+def basket_size_trend(spark, data_dir):
+    """Per month: orders and their mean size in lines and units, and the median units."""
+    return revenue.basket_size_trend(clean(spark, data_dir))
+
+
 # ---------------------------------------------------------------- customers
 
 def customer_metrics(spark, data_dir):
@@ -362,6 +367,11 @@ def monthly_revenue_by_status(spark, data_dir, churn_days: int = 90):
     return leakage.monthly_revenue_by_status(clean(spark, data_dir), churn_days)
 
 
+def product_returns(spark, data_dir):
+    """Per stock code: units sold against units cancelled, and the return rate."""
+    return leakage.product_returns(raw(spark, data_dir), clean(spark, data_dir))
+
+
 def products_at_risk(spark, data_dir, churn_days: int = 90, n: int = 20):
     return leakage.products_at_risk(clean(spark, data_dir), churn_days, n)
 
