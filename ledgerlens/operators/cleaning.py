@@ -267,16 +267,29 @@ def read_clean_table(spark: SparkSession, path: str) -> DataFrame:
 def cleaning_log(raw: DataFrame, p: float = OUTLIER_PERCENTILE) -> DataFrame:
     """Rows before and after each of the seven rules, applied in order to all raw rows.
 
-    One pass tags every distinct row with the first rule it fails; the seven
-    step rows are then formed from a single row of counts.
+    One grouping of the raw rows on the eight source columns yields each
+    distinct row with its number of copies, the first row-level rule it fails
+    and its quantity and price as aggregate columns.  The outlier caps filter
+    on those aggregate columns, which keeps the filter above the grouping, so
+    the caps and the counts share one scan and one shuffle.  The seven step
+    rows are then formed from a single row of counts.
     """
-    distinct_rows = drop_duplicate_lines(raw)
-    caps = outlier_caps(distinct_rows.where(first_failed_row_rule().isNull()), p)
-    tagged = distinct_rows.select(first_failed_row_rule(caps).alias("rule"))
-    counts = tagged.agg(
+    groups = (raw.select(*SOURCE_COLUMNS).repartition(*SOURCE_COLUMNS)
+              .groupBy(*SOURCE_COLUMNS)
+              .agg(F.count(F.lit(1)).alias("_n"),
+                   F.max(first_failed_row_rule()).alias("_rule"),
+                   F.max(F.col("quantity").cast("double")).alias("_q"),
+                   F.max(F.col("price").cast("double")).alias("_p")))
+    valid = groups.where(F.col("_rule").isNull())
+    cap_q = valid.agg(F.percentile("_q", p)).scalar()
+    cap_p = valid.agg(F.percentile("_p", p)).scalar()
+    over_cap = F.col("_rule").isNull() & ~((F.col("_q") <= cap_q) & (F.col("_p") <= cap_p))
+    counts = groups.agg(
+        F.sum("_n").alias("raw_rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
-        *[F.count_if(F.col("rule") == r).alias(f"removed_{r}") for r in range(2, 8)])
-    raw_rows = raw.agg(F.count(F.lit(1))).scalar()
+        *[F.count_if(F.col("_rule") == r).alias(f"removed_{r}") for r in range(2, 7)],
+        F.count_if(over_cap).alias("removed_7"))
+    raw_rows = F.coalesce(F.col("raw_rows"), F.lit(0))
     removed = [raw_rows - F.col("distinct_rows")] + [F.col(f"removed_{r}") for r in range(2, 8)]
     steps = []
     before = raw_rows
@@ -285,12 +298,13 @@ def cleaning_log(raw: DataFrame, p: float = OUTLIER_PERCENTILE) -> DataFrame:
         steps.append(F.struct(
             F.lit(i).alias("step"), F.lit(name).alias("step_name"),
             before.cast("long").alias("rows_before"), after.cast("long").alias("rows_after"),
-            rem.cast("long").alias("removed")))
+            rem.cast("long").alias("removed"), raw_rows.alias("_raw_rows")))
         before = after
     return (counts.select(F.inline(F.array(*steps)))
             .withColumn("removed_pct", F.bround(
                 F.try_divide(F.col("removed").cast("decimal(38,10)") * 100,
-                             raw_rows.cast("decimal(38,10)")), 2).cast("double")))
+                             F.col("_raw_rows").cast("decimal(38,10)")), 2).cast("double"))
+            .drop("_raw_rows"))
 
 
 def quarantine_invalid_lines(raw: DataFrame, p: float = OUTLIER_PERCENTILE) -> DataFrame:
