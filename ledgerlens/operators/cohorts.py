@@ -40,6 +40,38 @@ def cohort_retention(tx: DataFrame) -> DataFrame:
             .orderBy("cohort_month", "month_index"))
 
 
+def home_country(tx: DataFrame) -> DataFrame:
+    """One row per customer: the country of the customer's earliest line (ties by invoice, then country).
+
+    The same rule as the customer metrics' country, found with a partially
+    aggregated `min` over (invoice_date, invoice, country) per customer.
+    """
+    return (tx.groupBy("customer_id")
+            .agg(F.min(F.struct("invoice_date", "invoice", "country")).alias("_first"))
+            .select("customer_id", F.col("_first.country").alias("country")))
+
+
+def cohort_retention_by_country(tx: DataFrame) -> DataFrame:
+    """The long cohort table split by home country: per country, cohort and calendar month index,
+    the cohort's size, active customers and retention %.
+
+    Customer-months (at most one row per customer and month) are joined to
+    the one-row-per-customer home country on the customer id, so neither side
+    of the join grows with a customer's number of lines.
+    """
+    cm = (customer_months(tx).join(home_country(tx), "customer_id")
+          .withColumn("month_index",
+                      (_month_no(F.col("order_month")) - _month_no(F.col("cohort_month"))).cast("int")))
+    cells = (cm.groupBy("country", "cohort_month", "month_index")
+             .agg(F.count(F.lit(1)).alias("active_customers")))
+    size = F.max(F.when(F.col("month_index") == 0, F.col("active_customers"))).over(
+        Window.partitionBy("country", "cohort_month"))
+    return (cells.withColumn("cohort_size", size)
+            .select("country", "cohort_month", "cohort_size", "month_index", "active_customers",
+                    pct("active_customers", "cohort_size", 1).alias("retention_pct"))
+            .orderBy("country", "cohort_month", "month_index"))
+
+
 def cohort_pivot(retention: DataFrame, months: int = 12) -> DataFrame:
     """One row per cohort (returning customers or not) with retention for months 1..`months`."""
     return (retention.groupBy("cohort_month")
@@ -144,3 +176,24 @@ WITH {CLEAN_LINES_CTES}, {_COHORT_CTES}
 SELECT cohort_index, avg(retention_pct) AS avg_retention_pct FROM m30 WHERE cohort_index > 0
 GROUP BY cohort_index ORDER BY cohort_index LIMIT 12
 """
+
+COHORT_RETENTION_BY_COUNTRY_SQL = f"""
+WITH {CLEAN_LINES_CTES},
+home AS (SELECT customer_id, arg_min(country, (invoice_date, invoice, country)) AS country
+         FROM (SELECT customer_id, country, invoice_date, invoice FROM tx
+               ORDER BY invoice_date, invoice NULLS FIRST, country)
+         GROUP BY customer_id),
+cm AS (SELECT DISTINCT customer_id, order_month FROM tx),
+cf AS (SELECT customer_id, order_month, min(order_month) OVER (PARTITION BY customer_id) AS cohort_month FROM cm),
+cells AS (SELECT home.country, cohort_month,
+                 ((left(order_month, 4)::INT * 12 + right(order_month, 2)::INT)
+                  - (left(cohort_month, 4)::INT * 12 + right(cohort_month, 2)::INT))::INT AS month_index,
+                 count(*) AS active_customers
+          FROM cf JOIN home USING (customer_id) GROUP BY 1, 2, 3),
+cr AS (SELECT country, cohort_month, max(active_customers) FILTER (WHERE month_index = 0)
+                                     OVER (PARTITION BY country, cohort_month) AS cohort_size,
+              month_index, active_customers FROM cells)
+SELECT country, cohort_month, cohort_size, month_index, active_customers,
+       round(active_customers::DECIMAL(38,10) * 100 / cohort_size, 1)::DOUBLE AS retention_pct
+FROM cr ORDER BY country, cohort_month, month_index
+"""

@@ -278,6 +278,11 @@ def cohort_retention(spark, data_dir):
     return cohorts.cohort_retention(clean(spark, data_dir))
 
 
+def cohort_retention_by_country(spark, data_dir):
+    """Monthly cohort retention per home country, to compare how markets keep their buyers."""
+    return cohorts.cohort_retention_by_country(clean(spark, data_dir))
+
+
 def cohort_pivot(spark, data_dir, months: int = 12):
     return cohorts.cohort_pivot(cohorts.cohort_retention(clean(spark, data_dir)), months)
 
