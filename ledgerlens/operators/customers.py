@@ -180,6 +180,55 @@ def new_vs_returning(tx: DataFrame) -> DataFrame:
             .orderBy("order_month"))
 
 
+def _quarter_label(qidx: Column) -> Column:
+    """'yyyy-Qn' from a quarter number year * 4 + (quarter - 1)."""
+    return F.concat(F.floor(qidx / 4).cast("string"), F.lit("-Q"), (qidx % 4 + 1).cast("string"))
+
+
+def spend_tier_migration(tx: DataFrame) -> DataFrame:
+    """Per pair of consecutive quarters: customers moving from one spend tier to another.
+
+    A customer's tier in a quarter is NTILE(4) of their revenue in that
+    quarter among the customers buying in it (1 = lowest, ties by customer
+    id); tier 0 means no purchase in that quarter.  Each row counts the
+    customers going from `from_tier` in `from_quarter` to `to_tier` in the
+    next quarter, with their share of the customers in `from_tier`.  Pairs
+    where the customer bought in neither quarter are not counted.
+
+    The tiles come from one global ranking on (quarter, revenue, customer id)
+    by `with_global_rank`, minus each quarter's offset from a table with one
+    row per quarter, so no quarter is ranked in a single task however many
+    customers it has.  The two quarters of a pair are matched by a full join
+    on (customer, quarter), one row per customer and quarter on each side.
+    """
+    cq = (tx.groupBy("customer_id", (F.year("invoice_date") * 4 + F.quarter("invoice_date") - 1).alias("qidx"))
+          .agg(F.sum("revenue").alias("revenue")))
+    ranked = with_global_rank(cq, [F.col("qidx").asc(), F.col("revenue").asc()] + id_order(), rank_col="_rank")
+    sizes = ranked.groupBy("qidx").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("qidx").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("qidx", "_n", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    # One row per quarter of history: broadcasting it keeps the customers'
+    # rows where they are instead of shuffling each quarter into one task.
+    tiers = (ranked.join(F.broadcast(offsets), "qidx")
+             .select("customer_id", "qidx",
+                     ntile_of_rank(F.col("_rank") - F.col("_off"), F.col("_n"), 4).alias("tier")))
+    first_q = sizes.agg(F.min("qidx")).scalar()
+    last_q = sizes.agg(F.max("qidx")).scalar()
+    a = tiers.select("customer_id", F.col("qidx").alias("from_q"), F.col("tier").alias("from_tier"))
+    b = tiers.select("customer_id", (F.col("qidx") - 1).alias("from_q"), F.col("tier").alias("to_tier"))
+    moves = (a.join(b, ["customer_id", "from_q"], "full")
+             .where((F.col("from_q") >= first_q) & (F.col("from_q") < last_q))
+             .groupBy("from_q", F.coalesce("from_tier", F.lit(0)).alias("from_tier"),
+                      F.coalesce("to_tier", F.lit(0)).alias("to_tier"))
+             .agg(F.count(F.lit(1)).alias("customers")))
+    in_tier = F.sum("customers").over(Window.partitionBy("from_q", "from_tier"))
+    return (moves.withColumn("share_pct", pct(F.col("customers"), in_tier, 2))
+            .select(_quarter_label(F.col("from_q")).alias("from_quarter"),
+                    _quarter_label(F.col("from_q") + 1).alias("to_quarter"),
+                    "from_tier", "to_tier", "customers", "share_pct")
+            .orderBy("from_quarter", "from_tier", "to_tier"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 CUSTOMER_METRICS_SQL = f"""
@@ -298,3 +347,24 @@ SELECT order_month, count(*) FILTER (WHERE order_month = first_month) AS new_cus
        count(*) FILTER (WHERE order_month <> first_month) AS returning_customers, count(*) AS total_active
 FROM cm JOIN f USING (customer_id) GROUP BY order_month ORDER BY order_month
 """
+
+SPEND_TIER_MIGRATION_SQL = f"""
+WITH {CLEAN_LINES_CTES},
+cq AS (SELECT customer_id, year(invoice_date) * 4 + quarter(invoice_date) - 1 AS qidx, sum(revenue) AS revenue
+       FROM tx GROUP BY 1, 2),
+t AS (SELECT customer_id, qidx,
+             ntile(4) OVER (PARTITION BY qidx ORDER BY revenue, length(customer_id), customer_id) AS tier
+      FROM cq),
+bounds AS (SELECT min(qidx) AS first_q, max(qidx) AS last_q FROM cq),
+mv AS (SELECT coalesce(a.qidx, b.qidx - 1) AS from_q, coalesce(a.tier, 0) AS from_tier,
+              coalesce(b.tier, 0) AS to_tier
+       FROM t a FULL JOIN t b ON a.customer_id = b.customer_id AND b.qidx = a.qidx + 1),
+g AS (SELECT from_q, from_tier, to_tier, count(*) AS customers FROM mv, bounds
+      WHERE from_q >= first_q AND from_q < last_q GROUP BY 1, 2, 3)
+SELECT (from_q // 4)::VARCHAR || '-Q' || (from_q % 4 + 1)::VARCHAR AS from_quarter,
+       ((from_q + 1) // 4)::VARCHAR || '-Q' || ((from_q + 1) % 4 + 1)::VARCHAR AS to_quarter,
+       from_tier::INT AS from_tier, to_tier::INT AS to_tier, customers,
+       round(customers::DECIMAL(38,10) * 100 / sum(customers) OVER (PARTITION BY from_q, from_tier), 2)::DOUBLE
+         AS share_pct
+FROM g ORDER BY from_quarter, from_tier, to_tier
+"""

@@ -217,6 +217,11 @@ def spend_quartile_behavior(spark, data_dir):
         customers.customer_segments(tx, shared(customers.customer_metrics(tx))))
 
 
+def spend_tier_migration(spark, data_dir):
+    """Customers moving between quarterly spend tiers, per pair of consecutive quarters."""
+    return customers.spend_tier_migration(clean(spark, data_dir))
+
+
 def customer_correlations(spark, data_dir):
     return customers.customer_correlations(customers.customer_metrics(clean(spark, data_dir)))
 
