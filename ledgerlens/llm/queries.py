@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import byte_bpe, html_text, topk_search, toxicity, warc_bundles
+from ledgerlens.llm import (byte_bpe, html_text, personal_data as personal, secret_scan, shingle_join, source_mixture as mixture, syncmers,
+                            topk_search, toxicity, warc_bundles)
 from ledgerlens.llm.tables import read_table
 
 
@@ -40,3 +41,39 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     index = warc_bundles.write_bundles(read_table(spark, data_dir, "pages"))
     return warc_bundles.read_records(index, with_payload=False).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts and digest of checked spans, and all spans."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return personal.span_report(personal.find_personal_data(documents))
+
+
+def fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document, and how close an edited copy and the next document come."""
+    return syncmers.compare_with_edits(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and places of secrets in every document; the secrets themselves are not repeated."""
+    scanned = secret_scan.scan_secrets(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return scanned.select("doc_id", F.size("secrets").alias("n_secrets"), "secrets")
+
+
+def size_class() -> Column:
+    """A coarse text type by length, the top level of the source tree."""
+    return F.when(F.col("n_chars") < 1_000, "note").when(F.col("n_chars") < 10_000, "article").otherwise("long read")
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each document is used when text types, languages and sources get equal weights."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "lang", "source", "n_chars")
+    sized = documents.withColumn("domain", size_class())
+    # About four characters make a token.
+    mixed = mixture.mix_sources(sized, ["domain", "lang", "source"], F.ceil(F.col("n_chars") / 4))
+    return mixed.where("copies > 0")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shingle count and near-duplicate group of every document."""
+    return shingle_join.link_documents(read_table(spark, data_dir, "documents").select("doc_id", "text"))
