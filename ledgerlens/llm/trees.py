@@ -30,22 +30,25 @@ def _roots(model) -> list:
     return [tree._call_java("rootNode") for tree in model.trees]
 
 
-def _prepared(sample: DataFrame, features: list[str]) -> DataFrame | None:
-    """The sample as the trainers need it; None if it lacks one of the two classes."""
-    if sample.select("label").distinct().count() < 2:
-        return None
+def _only_label(sample: DataFrame) -> float | None:
+    """The label if all rows have the same one (0 without rows), else None: only then is there something to learn."""
+    least, most = sample.agg(F.min("label"), F.max("label")).first()
+    return (least or 0.0) if least == most else None
+
+
+def _prepared(sample: DataFrame, features: list[str]) -> DataFrame:
     return VectorAssembler(inputCols=features, outputCol="features").transform(sample).select("label", "features")
 
 
 def boosted_trees(sample: DataFrame, features: list[str], rounds: int = 12, depth: int = 4, seed: int = 7) -> Probability:
     """Gradient-boosted trees fitted on `sample` (label 0.0 or 1.0), giving P(label = 1).
 
-    With only one class in the sample nothing can be learnt and the result is 0.
+    If all rows have the same label, that label is the result; without rows it is 0.
     """
-    ready = _prepared(sample, features)
-    if ready is None:
-        return lambda value: F.lit(0.0)
-    model = GBTClassifier(maxIter=rounds, maxDepth=depth, seed=seed).fit(ready)
+    only = _only_label(sample)
+    if only is not None:
+        return lambda value: F.lit(float(only))
+    model = GBTClassifier(maxIter=rounds, maxDepth=depth, seed=seed).fit(_prepared(sample, features))
     roots = list(zip(model.treeWeights, _roots(model)))
 
     def probability(value: Callable[[str], Column]) -> Column:
@@ -59,10 +62,10 @@ def boosted_trees(sample: DataFrame, features: list[str], rounds: int = 12, dept
 
 def random_forest(sample: DataFrame, features: list[str], trees: int = 20, depth: int = 6, seed: int = 7) -> Probability:
     """A random forest fitted on `sample`, giving the mean share of label 1 in the leaves reached."""
-    ready = _prepared(sample, features)
-    if ready is None:
-        return lambda value: F.lit(0.0)
-    roots = _roots(RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed).fit(ready))
+    only = _only_label(sample)
+    if only is not None:
+        return lambda value: F.lit(float(only))
+    roots = _roots(RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed).fit(_prepared(sample, features)))
 
     def share(node) -> float:
         stats = node.impurityStats()
