@@ -14,12 +14,12 @@ Sets of any size take part and no link is lost:
 * There are more parts than k + 1, so linked sets agree in several of them.  A
   set may therefore pass over that many signatures shared by very many sets
   (empty parts, a line that everyone quotes).  Sets with more of those keep them.
-* In a group with the same signature, each set is first compared with one other.
-  What is linked is then one component, and only pairs from different
-  components are still compared, so large groups of copies cost no more than
-  their size.
-* A parity sketch of each set gives a lower bound of the difference; pairs beyond
-  it are dropped before the sets themselves are compared.
+* In a group with the same signature, each set is first compared with a central
+  one, then with one that shares its rarest signature.  What is linked is then
+  one component, and only pairs from different components are still of interest.
+* A parity sketch of each set gives a lower bound of the difference.  In large
+  groups the remaining sets are held against the others by their sketches, block
+  by block, and only pairs within the bound become rows and have their sets compared.
 """
 
 from __future__ import annotations
@@ -37,6 +37,7 @@ from ledgerlens.llm.tables import written
 
 WORDS = 5
 _COMMON = 24  # a signature shared by more sets is common
+_BLOCK = 4_000  # sets compared by sketch in one go
 _SETS = "doc_id long, n_shingles long, digest binary, sketch binary, signatures array<struct<spare: int, own: array<long>>>"
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
@@ -104,22 +105,47 @@ def signatures(hashes: np.ndarray) -> list[dict]:
 
 
 def sketch(hashes: np.ndarray) -> bytes:
-    """Parities of shingle counts in 2^b cells, with about as many cells as shingles.
+    """Parities of shingle counts in 2^b cells, four to eight for each shingle.
 
     A shingle in only one of two sets flips one cell, so the sets differ in at
     least as many shingles as their sketches do in cells.
     """
-    cells = max(64, 1 << int(len(hashes)).bit_length())
+    cells = max(64, 4 << int(len(hashes)).bit_length())
     return np.packbits(np.bincount((hashes & np.uint64(cells - 1)).astype(np.int64), minlength=cells) & 1, bitorder="little").tobytes()
 
 
+def folded(sketches: list[bytes]) -> np.ndarray:
+    """Sketches as rows of 64-bit words, all folded to the size of the shortest."""
+    rows = [np.frombuffer(x, np.uint64) for x in sketches]
+    size = min(map(len, rows), default=1)
+    return np.array([np.bitwise_xor.reduce(x.reshape(-1, size), axis=0) for x in rows], np.uint64).reshape(-1, size)
+
+
 def least_difference(a: bytes, b: bytes) -> int:
-    """Cells in which two sketches differ; the longer one is folded to the shorter one's size."""
-    x, y = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
-    y = np.bitwise_xor.reduce(y.reshape(-1, len(x)), axis=0)
+    """Cells in which two sketches differ."""
+    x, y = folded([a, b])
     return int(np.bitwise_count(x ^ y).sum())
 
 
+def within_bound(ids, in_component, sizes, sketches) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of different components whose sketches allow a link, each once.
+
+    The largest component's members are only compared with those of others.
+    """
+    names, own = np.unique(in_component, return_inverse=True)
+    rest = np.flatnonzero(own != np.bincount(own).argmax())
+    cells, left, right = folded(sketches), [], []
+    for i in rest:
+        far = own != own[i]
+        far[rest[rest < i]] = False  # met from their side
+        near = np.flatnonzero(far & (5 * np.minimum(sizes, sizes[i]) >= 4 * np.maximum(sizes, sizes[i])))
+        near = near[9 * np.bitwise_count(cells[near] ^ cells[i]).sum(axis=1, dtype=np.int64) <= sizes[near] + sizes[i]]
+        left.append(np.full(len(near), ids[i]))
+        right.append(ids[near])
+    none = np.empty(0, np.int64)
+    return np.concatenate([none, *left]), np.concatenate([none, *right])
+
+
 def shingled(df: DataFrame, text_col: str = "text") -> DataFrame:
     """doc_id, set size, digest, sketch and signatures of every whole text."""
 
@@ -140,7 +166,7 @@ def shingled(df: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def _shared(sets: DataFrame) -> DataFrame:
-    """signature, doc_id for signatures that several sets have, without the common ones that a set may pass over."""
+    """signature, doc_id, sets (how many have it) for signatures of several sets, less the common ones a set may pass over."""
     rows = (sets.select("doc_id", F.posexplode("signatures").alias("role", "s"))
             .select("doc_id", "role", "s.spare", F.explode("s.own").alias("signature")))
     # A set has at most one row per signature and hundreds of signatures, so even
@@ -150,7 +176,31 @@ def _shared(sets: DataFrame) -> DataFrame:
     common = F.col("sets") > _COMMON
     many = counted.groupBy("doc_id", "role", "spare").agg(F.count_if(common).alias("common"))
     return (counted.join(many.where("common > spare").select("doc_id", "role", F.lit(True).alias("keeps")), ["doc_id", "role"], "left")
-            .where(~common | F.col("keeps")).select("signature", "doc_id").distinct())
+            .where(~common | F.col("keeps")).select("signature", "doc_id", "sets").distinct())
+
+
+def _remaining(placed: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) that share a signature, lie in different components and may be linked."""
+    split = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                            F.count(F.lit(1)).alias("members")).where("low < high")
+    placed = placed.select("signature", "doc_id", "component").join(split.select("signature", "members"), "signature")
+    few = placed.where(F.col("members") <= _COMMON)
+    left, right = (few.select("signature", F.col("doc_id").alias(n), F.col("component").alias(f"in_{n}")) for n in "ab")
+    pairs = left.join(right, "signature").where("in_a < in_b").select("a", "b")
+    # Every pair of blocks of a large group is a group of its own.
+    blocks = F.ceil(F.col("members") / _BLOCK).cast("int")
+    many = (placed.where(F.col("members") > _COMMON).join(sets.select("doc_id", "n_shingles", "sketch"), "doc_id")
+            .withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))))
+
+    def compare(rows: pa.Table) -> pa.Table:
+        a, b = within_bound(rows["doc_id"].to_numpy(), rows["component"].to_numpy(), rows["n_shingles"].to_numpy(),
+                            rows["sketch"].to_pylist())
+        return pa.table([a, b], ["a", "b"])
+
+    near = (many.groupBy("signature", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+            .applyInArrow(compare, "a long, b long"))
+    return pairs.union(near).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, df: DataFrame, text_col: str) -> DataFrame:
@@ -202,26 +252,22 @@ def link_documents(df: DataFrame, text_col: str = "text") -> DataFrame:
     copies = (sets.select("doc_id", "digest").join(classes.where("first < last"), "digest").where("doc_id <> first")
               .select("doc_id").distinct())
     groups = written(_shared(sets.join(copies, "doc_id", "left_anti")), "groups")
+    # A set that shares its signatures with most others lies in the middle of its group.
+    central = groups.groupBy("doc_id").agg(F.sum("sets").alias("central"))
+    placed = written(groups.join(central, "doc_id").withColumn("component", F.col("doc_id")), "placed")
     links = None
-    for step in ("first", "last", "all"):
-        if links is None:
-            placed = groups.withColumn("component", F.col("doc_id"))
-        else:
-            placed = (groups.join(components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                      .withColumn("component", F.coalesce("component", "doc_id")))
-        placed = written(placed, "placed")
-        member = F.struct("component", "doc_id")
-        mixed = (placed.groupBy("signature").agg(F.min(member).alias("first"), F.max(member).alias("last"))
-                 .where("first.component < last.component"))
-        if step == "all":
-            left, right = (placed.join(mixed.select("signature"), "signature").select(
-                "signature", F.col("doc_id").alias(n), F.col("component").alias(f"in_{n}")) for n in "ab")
-            pairs = left.join(right, "signature").where("in_a < in_b").select("a", "b").distinct()
+    for step in ("central", "rarest", "remaining"):
+        if step == "remaining":
+            pairs = _remaining(placed, sets)
         else:
-            pairs = (placed.join(mixed, "signature").where(f"component <> {step}.component").groupBy(F.col("doc_id").alias("a"))
-                     .agg((F.min if step == "first" else F.max)(f"{step}.doc_id").alias("b")))
+            middle = placed.groupBy("signature").agg(F.max(F.struct("central", "doc_id", "component")).alias("m"))
+            other = placed.join(middle, "signature").where("component <> m.component").groupBy(F.col("doc_id").alias("a"))
+            pairs = other.agg((F.max("m") if step == "central" else F.min_by("m", "sets"))["doc_id"].alias("b"))
         found = written(_linked(pairs, sets, df, text_col), "links")
         links = found if links is None else links.union(found)
+        if step != "remaining":
+            placed = written(placed.drop("component").join(components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left")
+                             .withColumn("component", F.coalesce("component", "doc_id")), "placed")
     joined = components(links).withColumnRenamed("node", "first")
     named = classes.join(joined, "first", "left").select("digest", F.coalesce("component", "first").alias("component_id"))
     return (sets.select("doc_id", "n_shingles", "digest").join(named, "digest", "left")

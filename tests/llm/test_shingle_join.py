@@ -28,6 +28,7 @@ def made(seed, n):
 
 def test_components_against_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(sj, "_COMMON", 3)
+    monkeypatch.setattr(sj, "_BLOCK", 10)
     rows = made(1, 500)
     sets = {i: plain_set(t) for i, t in rows}
     parent = {i: i for i in sets}
