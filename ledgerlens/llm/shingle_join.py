@@ -38,7 +38,6 @@ from ledgerlens.llm.tables import written
 WORDS = 5
 _COMMON = 24  # a signature shared by more sets is common
 _BLOCK = 4_000  # sets compared by sketch in one go
-_SETS = "doc_id long, n_shingles long, digest binary, sketch binary, signatures array<struct<spare: int, own: array<long>>>"
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
 
@@ -146,33 +145,47 @@ def within_bound(ids, in_component, sizes, sketches) -> tuple[np.ndarray, np.nda
     return np.concatenate([none, *left]), np.concatenate([none, *right])
 
 
-def shingled(df: DataFrame, text_col: str = "text") -> DataFrame:
-    """doc_id, set size, digest, sketch and signatures of every whole text."""
+def _per_text(df: DataFrame, text_col: str, schema: str, build) -> DataFrame:
+    """doc_id and what `build` makes of the list of shingle sets of some hundred texts."""
 
     def run(batches):
-        import xxhash
-
         for batch in batches:
             for rows in (batch.slice(at, 500) for at in range(0, batch.num_rows, 500)):
-                sets = [shingle_set(t) for t in rows.column(1).to_pylist()]
-                roles = pa.list_(pa.struct([("spare", pa.int32()), ("own", pa.list_(pa.int64()))]))
-                yield pa.RecordBatch.from_arrays([
-                    rows.column(0), pa.array(map(len, sets), pa.int64()),
-                    pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
-                    pa.array(map(sketch, sets), pa.binary()), pa.array([signatures(s) for s in sets], roles)],
-                    ["doc_id", "n_shingles", "digest", "sketch", "signatures"])
+                made = build([shingle_set(t) for t in rows.column(1).to_pylist()])
+                yield pa.RecordBatch.from_pydict({"doc_id": rows.column(0), **made})
 
-    return df.select(F.col("doc_id").cast("long"), text_col).mapInArrow(run, _SETS)
+    return df.select(F.col("doc_id").cast("long"), text_col).mapInArrow(run, "doc_id long, " + schema)
 
 
-def _shared(sets: DataFrame) -> DataFrame:
-    """signature, doc_id, sets (how many have it) for signatures of several sets, less the common ones a set may pass over."""
-    rows = (sets.select("doc_id", F.posexplode("signatures").alias("role", "s"))
+def described(df: DataFrame, text_col: str = "text") -> DataFrame:
+    """doc_id, n_shingles, digest (null for an empty set) and sketch of every whole text."""
+
+    def build(sets: list[np.ndarray]) -> dict:
+        import xxhash
+
+        return {"n_shingles": pa.array(map(len, sets), pa.int64()),
+                "digest": pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
+                "sketch": pa.array(map(sketch, sets), pa.binary())}
+
+    return _per_text(df, text_col, "n_shingles long, digest binary, sketch binary", build)
+
+
+def signed(df: DataFrame, text_col: str = "text") -> DataFrame:
+    """doc_id, role, spare, signature: one row per signature of every whole text."""
+    roles = pa.list_(pa.struct([("spare", pa.int32()), ("own", pa.list_(pa.int64()))]))
+    made = _per_text(df, text_col, "roles array<struct<spare: int, own: array<long>>>",
+                     lambda sets: {"roles": pa.array([signatures(s) for s in sets], roles)})
+    return (made.select("doc_id", F.posexplode("roles").alias("role", "s"))
             .select("doc_id", "role", "s.spare", F.explode("s.own").alias("signature")))
+
+
+def _shared(rows: DataFrame, copies: DataFrame) -> DataFrame:
+    """signature, doc_id, sets (how many have it) for signatures of several sets, less the common ones a set may pass over."""
     # A set has at most one row per signature and hundreds of signatures, so even
     # one that all sets share is a small part of all rows; the window only counts.
     counted = rows.withColumn("sets", F.count(F.lit(1)).over(Window.partitionBy("signature"))).where("sets > 1")
-    counted = written(counted, "signatures")
+    # Few signatures are shared, so it is cheaper to leave out copies only now.
+    counted = written(written(counted, "signatures").join(copies, "doc_id", "left_anti"), "signatures")
     common = F.col("sets") > _COMMON
     many = counted.groupBy("doc_id", "role", "spare").agg(F.count_if(common).alias("common"))
     return (counted.join(many.where("common > spare").select("doc_id", "role", F.lit(True).alias("keeps")), ["doc_id", "role"], "left")
@@ -246,12 +259,12 @@ def link_documents(df: DataFrame, text_col: str = "text") -> DataFrame:
     without doc_id are left out.
     """
     df = df.where("doc_id is not null")
-    sets = written(shingled(df, text_col), "shingles")
+    sets = written(described(df, text_col), "shingles")
     classes = written(sets.where("digest is not null").groupBy("digest")
                       .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")), "classes")
     copies = (sets.select("doc_id", "digest").join(classes.where("first < last"), "digest").where("doc_id <> first")
               .select("doc_id").distinct())
-    groups = written(_shared(sets.join(copies, "doc_id", "left_anti")), "groups")
+    groups = written(_shared(signed(df, text_col), copies), "groups")
     # A set that shares its signatures with most others lies in the middle of its group.
     central = groups.groupBy("doc_id").agg(F.sum("sets").alias("central"))
     placed = written(groups.join(central, "doc_id").withColumn("component", F.col("doc_id")), "placed")
