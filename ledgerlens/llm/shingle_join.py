@@ -20,6 +20,8 @@ Sets of any size take part and no link is lost:
 * A parity sketch of each set gives a lower bound of the difference.  In large
   groups the remaining sets are held against the others by their sketches, block
   by block, and only pairs within the bound become rows and have their sets compared.
+  Each set first meets only the closest one of another component: near copies then
+  join their component by a single link, and few pairs are left for the last round.
 """
 
 from __future__ import annotations
@@ -126,23 +128,31 @@ def least_difference(a: bytes, b: bytes) -> int:
     return int(np.bitwise_count(x ^ y).sum())
 
 
-def within_bound(ids, in_component, sizes, sketches) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of different components whose sketches allow a link, each once.
+def within_bound(ids, in_component, sizes, sketches, closest: bool = False) -> list[np.ndarray]:
+    """Pairs of different components whose sketches allow a link, each once, and the cells in which they differ.
 
-    The largest component's members are only compared with those of others.
+    The largest component's members are only compared with those of others.  With
+    `closest`, every set outside the largest component has one pair at most, that
+    with the least difference.
     """
     names, own = np.unique(in_component, return_inverse=True)
     rest = np.flatnonzero(own != np.bincount(own).argmax())
-    cells, left, right = folded(sketches), [], []
+    cells, left, right, cells_apart = folded(sketches), [], [], []
     for i in rest:
         far = own != own[i]
-        far[rest[rest < i]] = False  # met from their side
+        if not closest:
+            far[rest[rest < i]] = False  # met from their side
         near = np.flatnonzero(far & (5 * np.minimum(sizes, sizes[i]) >= 4 * np.maximum(sizes, sizes[i])))
-        near = near[9 * np.bitwise_count(cells[near] ^ cells[i]).sum(axis=1, dtype=np.int64) <= sizes[near] + sizes[i]]
+        differ = np.bitwise_count(cells[near] ^ cells[i]).sum(axis=1, dtype=np.int64)
+        allowed = 9 * differ <= sizes[near] + sizes[i]
+        near, differ = near[allowed], differ[allowed]
+        if closest and len(near):
+            near, differ = near[[differ.argmin()]], differ[[differ.argmin()]]
         left.append(np.full(len(near), ids[i]))
         right.append(ids[near])
+        cells_apart.append(differ)
     none = np.empty(0, np.int64)
-    return np.concatenate([none, *left]), np.concatenate([none, *right])
+    return [np.concatenate([none, *column]) for column in (left, right, cells_apart)]
 
 
 def _per_text(df: DataFrame, text_col: str, schema: str, build) -> DataFrame:
@@ -192,8 +202,11 @@ def _shared(rows: DataFrame, copies: DataFrame) -> DataFrame:
             .where(~common | F.col("keeps")).select("signature", "doc_id", "sets").distinct())
 
 
-def _remaining(placed: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs (a, b) that share a signature, lie in different components and may be linked."""
+def _remaining(placed: DataFrame, sets: DataFrame, closest: bool) -> DataFrame:
+    """Pairs (a, b) that share a signature, lie in different components and may be linked.
+
+    With `closest`, only large groups take part, with one pair per set.
+    """
     split = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                             F.count(F.lit(1)).alias("members")).where("low < high")
     placed = placed.select("signature", "doc_id", "component").join(split.select("signature", "members"), "signature")
@@ -207,13 +220,16 @@ def _remaining(placed: DataFrame, sets: DataFrame) -> DataFrame:
             .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))))
 
     def compare(rows: pa.Table) -> pa.Table:
-        a, b = within_bound(rows["doc_id"].to_numpy(), rows["component"].to_numpy(), rows["n_shingles"].to_numpy(),
-                            rows["sketch"].to_pylist())
-        return pa.table([a, b], ["a", "b"])
+        return pa.table(within_bound(rows["doc_id"].to_numpy(), rows["component"].to_numpy(), rows["n_shingles"].to_numpy(),
+                                     rows["sketch"].to_pylist(), closest), ["a", "b", "differ"])
 
     near = (many.groupBy("signature", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
-            .applyInArrow(compare, "a long, b long"))
-    return pairs.union(near).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+            .applyInArrow(compare, "a long, b long, differ long"))
+    if closest:
+        pairs = near.groupBy("a").agg(F.min(F.struct("differ", "b"))["b"].alias("b"))
+    else:
+        pairs = pairs.union(near.select("a", "b"))
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, df: DataFrame, text_col: str) -> DataFrame:
@@ -269,9 +285,9 @@ def link_documents(df: DataFrame, text_col: str = "text") -> DataFrame:
     central = groups.groupBy("doc_id").agg(F.sum("sets").alias("central"))
     placed = written(groups.join(central, "doc_id").withColumn("component", F.col("doc_id")), "placed")
     links = None
-    for step in ("central", "rarest", "remaining"):
-        if step == "remaining":
-            pairs = _remaining(placed, sets)
+    for step in ("central", "rarest", "closest", "remaining"):
+        if step in ("closest", "remaining"):
+            pairs = _remaining(placed, sets, step == "closest")
         else:
             middle = placed.groupBy("signature").agg(F.max(F.struct("central", "doc_id", "component")).alias("m"))
             other = placed.join(middle, "signature").where("component <> m.component").groupBy(F.col("doc_id").alias("a"))
