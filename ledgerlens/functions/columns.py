@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -49,13 +51,30 @@ def day_name(ts: str | Column) -> Column:
 def pct(part: str | Column, whole: str | Column, scale: int, half_even: bool = False) -> Column:
     """100 * part / whole rounded to `scale` decimals, as a double.
 
-    The ratio is formed in decimal arithmetic so that rounding at a half is
-    exact; `half_even` picks banker's rounding instead of half away from zero.
+    Rounded once, half away from zero or, with `half_even`, half to even.
     Undefined ratios (whole = 0 or null) give null.
     """
-    ratio = F.try_divide(col(part).cast("decimal(38,10)") * F.lit(100), col(whole).cast("decimal(38,10)"))
-    rounded = F.bround(ratio, scale) if half_even else F.round(ratio, scale)
-    return rounded.cast("double")
+    return _rounded_ratio(part, whole, scale + 2, half_even).cast("double") / F.lit(float(10**scale))
+
+
+def mean_money(total: str | Column, n: str | Column) -> Column:
+    """total / n rounded to whole cents (half away from zero), null when n is 0."""
+    return (_rounded_ratio(total, n, 2).cast("decimal(26,0)") * F.lit(Decimal("0.01"))).cast("decimal(28,2)")
+
+
+def _rounded_ratio(part: str | Column, whole: str | Column, digits: int, half_even: bool = False) -> Column:
+    """part / whole as a whole number of 10^-digits.
+
+    Counts and money (four decimals) are exact in decimal(38,4), so quotient
+    and remainder are too, and the remainder alone decides the rounding.
+    """
+    exact = "decimal(38,4)"
+    part, whole = col(part).cast(exact), col(whole).cast(exact)
+    scaled, size = F.abs(part) * F.lit(10**digits), F.when(whole != 0, F.abs(whole))
+    units, rest = F.call_function("div", scaled, size), 2 * (scaled % size)
+    up = (rest > size) | ((rest == size) & (units % 2 == 1)) if half_even else rest >= size
+    units = units + up.cast("long")
+    return F.when((part < 0) != (whole < 0), -units).otherwise(units)
 
 
 def ratio(part: str | Column, whole: str | Column) -> Column:

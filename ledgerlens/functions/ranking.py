@@ -207,17 +207,22 @@ def histogram(df: DataFrame, value_col: str, bins: int, group_cols: Sequence[str
               .withColumn("_hi", F.when(F.col("_same"), F.col("_hi") + 0.5).otherwise(F.col("_hi")))
               .drop("_same"))
     width = (F.col("_hi") - F.col("_lo")) / bins
+
+    def edge(i: Column) -> Column:
+        return F.col("_lo") + i * (F.col("_hi") - F.col("_lo")) / bins
+
     # The range table has one row per group and the caller fixes the groups
     # (a measure name, or a single constant group), so it is safe to broadcast.
-    binned = data.join(F.broadcast(ranges), groups)
-    binned = binned.withColumn(
-        "bin", F.least(F.greatest(F.floor((F.col("_hv") - F.col("_lo")) / width).cast("int") + 1,
-                                  F.lit(1)), F.lit(bins)))
+    # The division may land one bin off near an edge, so the edges as published decide.
+    near, v = F.col("_near"), F.col("_hv")
+    binned = (data.join(F.broadcast(ranges), groups)
+              .withColumn("_near", F.least(F.greatest(F.floor((v - F.col("_lo")) / width).cast("int") + 1, F.lit(1)), F.lit(bins)))
+              .withColumn("bin", F.when((near > 1) & (v < edge(near - 1)), near - 1)
+                          .when((near < bins) & (v >= edge(near)), near + 1).otherwise(near)))
     counts = binned.groupBy(*groups, "bin").agg(F.count(F.lit(1)).alias("count"))
     edges = (ranges.withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins))))
-             .withColumn("lower", F.col("_lo") + (F.col("bin") - 1) * (F.col("_hi") - F.col("_lo")) / bins)
-             .withColumn("upper", F.when(F.col("bin") == bins, F.col("_hi"))
-                         .otherwise(F.col("_lo") + F.col("bin") * (F.col("_hi") - F.col("_lo")) / bins)))
+             .withColumn("lower", edge(F.col("bin") - 1))
+             .withColumn("upper", F.when(F.col("bin") == bins, F.col("_hi")).otherwise(edge(F.col("bin")))))
     out = (edges.join(counts, groups + ["bin"], "left")
            .select(*group_cols, F.col("bin").cast("int").alias("bin"), "lower", "upper",
                    F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count")))

@@ -31,8 +31,7 @@ def clean_lines_with_first_arrival(raw: DataFrame, p: float = OUTLIER_PERCENTILE
     # As in `cleaning.valid_distinct_lines`: quantity and price also leave the
     # de-duplication as aggregate columns, so the cap filter stays above it and
     # the caps and the kept rows share one shuffle.
-    valid = (rows.repartition(*SOURCE_COLUMNS)
-             .groupBy(*SOURCE_COLUMNS)
+    valid = (rows.groupBy(*SOURCE_COLUMNS)
              .agg(F.min("ingested_at").alias("first_ingested_at"),
                   F.max("quantity").alias("_q"), F.max(F.col("price").cast("double")).alias("_p")))
     cap_q = valid.agg(F.percentile(F.col("_q").cast("double"), p)).scalar()

@@ -180,12 +180,12 @@ WITH {CLEAN_LINES_CTES}, {CUSTOMER_CTES},
 rg AS (SELECT CASE WHEN min(recency) = max(recency) THEN min(recency) - 0.5 ELSE min(recency)::DOUBLE END AS lo,
               CASE WHEN min(recency) = max(recency) THEN max(recency) + 0.5 ELSE max(recency)::DOUBLE END AS hi
        FROM custx),
-b AS (SELECT least(greatest(floor((recency - lo) / ((hi - lo) / 80))::INT + 1, 1), 80) AS bin FROM custx, rg),
-c AS (SELECT bin, count(*) AS n FROM b GROUP BY bin)
-SELECT s.bin::INT AS bin, lo + (s.bin - 1) * (hi - lo) / 80 AS lower,
-       CASE WHEN s.bin = 80 THEN hi ELSE lo + s.bin * (hi - lo) / 80 END AS upper,
-       coalesce(c.n, 0) AS count
-FROM rg, range(1, 81) s(bin) LEFT JOIN c ON c.bin = s.bin
+b AS (SELECT s.bin::INT AS bin, lo + (s.bin - 1) * (hi - lo) / 80 AS lower,
+             CASE WHEN s.bin = 80 THEN hi ELSE lo + s.bin * (hi - lo) / 80 END AS upper
+      FROM rg, range(1, 81) s(bin))
+SELECT bin, lower, upper, count(recency) AS count
+FROM b LEFT JOIN custx ON recency >= lower AND (recency < upper OR bin = 80)
+GROUP BY bin, lower, upper
 """
 
 CUSTOMER_RECENCY_TREND_SQL = f"""

@@ -21,12 +21,13 @@ the description upper-cased.  The invoice is never changed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.functions.columns import (calendar_days, day_name, elapsed_days, month_label,
-                                          strip_ws)
+from ledgerlens.functions.columns import day_name, elapsed_days, month_label, pct, strip_ws
+from ledgerlens.session import checkpoint_root
+from ledgerlens.sources.sinks import write_parquet
 from ledgerlens.sources.tables import SOURCE_COLUMNS
 
 RULE_NAMES = ["duplicates", "missing_customer", "missing_description", "cancellations",
@@ -38,6 +39,11 @@ CLEAN_COLUMNS = ["invoice", "stock_code", "description", "quantity", "price", "i
                  "customer_id", "country", "revenue", "order_total", "days_since_purchase",
                  "order_month", "order_year", "order_quarter", "order_day_of_week", "order_hour"]
 
+# Header of the clean table's CSV form, in the same order.
+CLEAN_CSV_HEADER = ["Invoice", "StockCode", "Description", "Quantity", "Price", "InvoiceDate", "CustomerID", "Country",
+                    "Revenue", "OrderTotal", "DaysSincePurchase", "OrderMonth", "OrderYear", "OrderQuarter",
+                    "OrderDayOfWeek", "OrderHour"]
+
 # Columns of `clean_lines`, the input of every analysis: the eight source
 # columns, revenue and the calendar columns.
 LINE_COLUMNS = ["invoice", "stock_code", "description", "quantity", "invoice_date", "price",
@@ -103,15 +109,10 @@ def first_failed_row_rule(caps: tuple[Column, Column] | None = None) -> Column:
 def drop_duplicate_lines(df: DataFrame) -> DataFrame:
     """Rule 1: keep one of each group of lines equal in the eight source columns.
 
-    Repeats are rare (a few percent), so combining on the map side saves
-    little shuffle volume but costs a hash table per scan task.  Hash
-    partitioning on the row first keeps the single shuffle and runs the
-    de-duplication on the (parallel, AQE-sized) reduce side.  A group of
-    equal rows is small only in the sense that it is one key: even a group
-    holding a large share of rows reduces to one row in a streaming hash
-    aggregate, without being collected.
+    Copies are combined before the shuffle, so a line repeated very often
+    reaches it as one row per scan task.
     """
-    return df.select(*SOURCE_COLUMNS).repartition(*SOURCE_COLUMNS).dropDuplicates()
+    return df.select(*SOURCE_COLUMNS).dropDuplicates()
 
 
 def drop_missing_customer(df: DataFrame) -> DataFrame:
@@ -164,8 +165,7 @@ def valid_distinct_lines(raw: DataFrame) -> DataFrame:
     kept rows, so Spark computes its shuffle once and reuses it.
     """
     rows = raw.select(*SOURCE_COLUMNS).where(first_failed_row_rule().isNull())
-    return (rows.repartition(*SOURCE_COLUMNS)
-            .groupBy(*SOURCE_COLUMNS)
+    return (rows.groupBy(*SOURCE_COLUMNS)
             .agg(F.max("quantity").alias("_q"), F.max(F.col("price").cast("double")).alias("_p")))
 
 
@@ -253,8 +253,7 @@ def clean_invoice_lines(raw: DataFrame, p: float = OUTLIER_PERCENTILE) -> DataFr
 
 def write_clean_table(clean: DataFrame, path: str) -> str:
     """Write the clean table partitioned by order_month, replacing any earlier version."""
-    clean.write.mode("overwrite").partitionBy("order_month").parquet(path)
-    return path
+    return write_parquet(clean, path, partition_by=["order_month"])
 
 
 def read_clean_table(spark: SparkSession, path: str) -> DataFrame:
@@ -274,8 +273,7 @@ def cleaning_log(raw: DataFrame, p: float = OUTLIER_PERCENTILE) -> DataFrame:
     the caps and the counts share one scan and one shuffle.  The seven step
     rows are then formed from a single row of counts.
     """
-    groups = (raw.select(*SOURCE_COLUMNS).repartition(*SOURCE_COLUMNS)
-              .groupBy(*SOURCE_COLUMNS)
+    groups = (raw.groupBy(*SOURCE_COLUMNS)
               .agg(F.count(F.lit(1)).alias("_n"),
                    F.max(first_failed_row_rule()).alias("_rule"),
                    F.max(F.col("quantity").cast("double")).alias("_q"),
@@ -301,32 +299,34 @@ def cleaning_log(raw: DataFrame, p: float = OUTLIER_PERCENTILE) -> DataFrame:
             rem.cast("long").alias("removed"), raw_rows.alias("_raw_rows")))
         before = after
     return (counts.select(F.inline(F.array(*steps)))
-            .withColumn("removed_pct", F.bround(
-                F.try_divide(F.col("removed").cast("decimal(38,10)") * 100,
-                             F.col("_raw_rows").cast("decimal(38,10)")), 2).cast("double"))
+            .withColumn("removed_pct", pct("removed", "_raw_rows", 2, half_even=True))
             .drop("_raw_rows"))
 
 
 def quarantine_invalid_lines(raw: DataFrame, p: float = OUTLIER_PERCENTILE) -> DataFrame:
     """Every raw row with `failed_rule`: the first rule (1-7) that removes it, or null.
 
-    Within a group of rows equal in the eight source columns, the row with the
-    earliest ingested_at (then the earliest scan position) is the one rule 1
-    keeps.  It is found with a partially aggregated `min` per group and joined
-    back on a row id, which is unique, so a group holding a large share of the
-    rows never lands in a single task.
+    Of the rows equal in the eight source columns, rule 1 keeps one with the
+    earliest ingested_at.  Rows equal in every column are interchangeable, so
+    they are counted once, tagged as a group and repeated again at the end;
+    the raw rows are read a single time.  The copies of a line repeated very
+    often are dealt out in blocks before they are repeated.
     """
-    with_id = raw.withColumn("_row_id", F.monotonically_increasing_id())
-    firsts = (with_id.groupBy(*SOURCE_COLUMNS)
-              .agg(F.min(F.struct("ingested_at", "_row_id")).alias("_first"))
-              .select(F.col("_first._row_id").alias("_row_id"), F.lit(True).alias("_is_first")))
-    distinct_rows = drop_duplicate_lines(raw)
-    caps = outlier_caps(distinct_rows.where(first_failed_row_rule().isNull()), p)
-    tagged = (with_id.join(firsts, "_row_id", "left")
-              .withColumn("failed_rule",
-                          F.when(F.col("_is_first").isNull(), F.lit(1))
-                          .otherwise(first_failed_row_rule(caps)).cast("int")))
-    return tagged.select(*raw.columns, "failed_rule")
+    checkpoint_root(raw.sparkSession)
+    arrivals = Window.partitionBy(*SOURCE_COLUMNS).orderBy("ingested_at")
+    groups = (raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
+              .withColumn("_first", F.row_number().over(arrivals) == 1)
+              .checkpoint(eager=True))
+    firsts = groups.where("_first")
+    caps = outlier_caps(firsts.where(first_failed_row_rule().isNull()), p)
+    block = 10_000
+    copies = (groups.withColumn("_n", F.col("_n") - F.col("_first").cast("int")).where("_n > 0")
+              .withColumn("_block", F.explode(F.sequence(F.lit(0), F.floor((F.col("_n") - 1) / block).cast("int"))))
+              .hint("rebalance")
+              .withColumn("_copy", F.explode(F.sequence(
+                  F.lit(1), F.least(F.lit(block), F.col("_n") - F.col("_block") * block).cast("int")))))
+    return (firsts.select(*raw.columns, first_failed_row_rule(caps).alias("failed_rule"))
+            .union(copies.select(*raw.columns, F.lit(1).alias("failed_rule"))))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -146,12 +146,14 @@ CORRELATION_MEASURES = ["total_revenue", "total_orders", "recency", "tenure"]
 def customer_correlations(cust: DataFrame) -> DataFrame:
     """Pearson correlation of every ordered pair of the four measures (16 rows).
 
-    covar_samp / (stddev_a * stddev_b), null where a measure is constant or
-    there are fewer than two customers.
+    covar_samp / (stddev_a * stddev_b), exactly 1 for a measure with itself.
+    Null where a measure is constant, which its minimum and maximum show
+    without rounding, or there are fewer than two customers.
     """
     m = CORRELATION_MEASURES
     data = cust.select(*[F.col(c).cast("double").alias(c) for c in m])
     aggs = [F.stddev_samp(c).alias(f"_sd_{c}") for c in m]
+    aggs += [(F.min(c) < F.max(c)).alias(f"_varies_{c}") for c in m]
     aggs += [F.covar_samp(a, b).alias(f"_cv_{i}_{j}")
              for i, a in enumerate(m) for j, b in enumerate(m) if i <= j]
     row = data.agg(*aggs)
@@ -159,8 +161,8 @@ def customer_correlations(cust: DataFrame) -> DataFrame:
     def corr(i: int, j: int) -> Column:
         a, b = m[i], m[j]
         cov = F.col(f"_cv_{min(i, j)}_{max(i, j)}")
-        den = F.col(f"_sd_{a}") * F.col(f"_sd_{b}")
-        return F.when(den > 0, cov / den)
+        value = F.lit(1.0) if i == j else cov / (F.col(f"_sd_{a}") * F.col(f"_sd_{b}"))
+        return F.when(F.col(f"_varies_{a}") & F.col(f"_varies_{b}"), value)
 
     return row.select(F.inline(F.array(*[
         F.struct(F.lit(a).alias("measure_a"), F.lit(b).alias("measure_b"),
@@ -334,7 +336,7 @@ l AS (SELECT customer_id, k, v FROM (
 pairs AS (SELECT a.k AS measure_a, b.k AS measure_b, a.v AS x, b.v AS y
           FROM l a JOIN l b ON a.customer_id = b.customer_id)
 SELECT measure_a, measure_b,
-       CASE WHEN stddev_samp(x) > 0 AND stddev_samp(y) > 0
+       CASE WHEN min(x) < max(x) AND min(y) < max(y)
             THEN covar_samp(x, y) / (stddev_samp(x) * stddev_samp(y)) END AS correlation
 FROM pairs GROUP BY 1, 2
 """

@@ -13,10 +13,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.cleaning import CLEAN_LINES_CTES, SQL_WHITESPACE, is_cancellation
+from ledgerlens.operators.cleaning import (CLEAN_LINES_CTES, SQL_WHITESPACE, add_revenue, is_cancellation,
+                                           valid_distinct_lines)
 from ledgerlens.operators.rollups import CUSTOMER_CTES
 
-from ledgerlens.functions.columns import elapsed_days, id_order, month_number, pct, strip_ws
+from ledgerlens.functions.columns import elapsed_days, id_order, mean_money, month_number, pct, strip_ws
 from ledgerlens.functions.ranking import exact_percentiles, histogram
 from ledgerlens.operators.churn import STATUSES, threshold_or_default
 from ledgerlens.operators.rollups import customer_months, customer_rollup
@@ -39,7 +40,7 @@ def revenue_by_status(tx: DataFrame, churn_days: int = 90) -> DataFrame:
     return g.select(
         "status", "customers",
         F.round("_rev", 2).cast("decimal(28,2)").alias("total_revenue"),
-        F.round(F.col("_rev") / F.col("customers"), 2).cast("decimal(28,2)").alias("avg_revenue"),
+        mean_money("_rev", "customers").alias("avg_revenue"),
         F.floor(F.col("_days") / F.col("customers")).cast("long").alias("avg_days_since_last_purchase"),
         pct(F.col("_rev"), F.sum("_rev").over(Window.partitionBy()), 1).alias("revenue_pct"),
     ).orderBy(F.col("total_revenue").desc(), "status")
@@ -202,20 +203,22 @@ def high_value_inactive_histogram(hvi: DataFrame, bins: int = 30) -> DataFrame:
     return histogram(hvi, "total_revenue", bins)
 
 
-def product_returns(raw: DataFrame, tx: DataFrame) -> DataFrame:
+def product_returns(raw: DataFrame) -> DataFrame:
     """Per stock code: units and revenue sold against units and value cancelled, and the return rate.
 
-    Sales are the clean lines.  Cancellations are the raw lines the cleaning
-    drops as cancellations (invoice starting with an upper-case `C`) that
-    take units back (negative quantity), each kept once when it repeats in
-    every source column; the stock code is stripped as in the clean lines.
-    The repeat check only looks at a row's own values, so the filter runs
-    before the de-duplication and only cancellation lines are shuffled.
-    Both sides are aggregated to one row per stock code before the full
-    join, so the join is bounded by the number of products.  `return_rate_pct`
-    is cancelled units over sold units (null when nothing was sold).
+    Both sides cover the same trade: lines of identified customers with a
+    description and a positive price, repeats counted once, very large orders
+    included.  Sales have a positive quantity; cancellations have an invoice
+    starting with an upper-case `C` and take units back (negative quantity).
+    The repeat check only looks at a row's own values, so the filters run
+    before the de-duplication.  Both sides are aggregated to one row per stock
+    code before the full join, so the join is bounded by the number of
+    products.  `return_rate_pct` is cancelled units over sold units (null when
+    nothing was sold).
     """
-    cancels = (raw.where(is_cancellation() & (F.col("quantity") < 0))
+    tx = valid_distinct_lines(raw).withColumn("stock_code", strip_ws("stock_code")).transform(add_revenue)
+    identified = F.col("customer_id").isNotNull() & F.col("description").isNotNull() & (F.col("price") > 0)
+    cancels = (raw.where(is_cancellation() & (F.col("quantity") < 0) & identified)
                .select(*SOURCE_COLUMNS).dropDuplicates()
                .groupBy(strip_ws("stock_code").alias("stock_code"))
                .agg(F.count(F.lit(1)).alias("cancelled_lines"),
@@ -363,13 +366,15 @@ FROM top LEFT JOIN seg USING (customer_id) WHERE rank <= 30 ORDER BY rank
 PRODUCT_RETURNS_SQL = f"""
 WITH {CLEAN_LINES_CTES},
 c AS (SELECT DISTINCT invoice, stock_code, description, quantity, invoice_date, price, customer_id, country
-      FROM invoice_lines WHERE coalesce(starts_with(invoice, 'C'), false) AND quantity < 0),
+      FROM invoice_lines WHERE coalesce(starts_with(invoice, 'C'), false) AND quantity < 0
+        AND customer_id IS NOT NULL AND description IS NOT NULL AND price > 0),
 cg AS (SELECT trim(stock_code, {SQL_WHITESPACE}) AS stock_code, count(*) AS cancelled_lines,
               (-sum(quantity))::BIGINT AS cancelled_units,
               CAST(-sum(quantity * price) AS DECIMAL(28,4)) AS cancelled_value
        FROM c GROUP BY 1),
-sg AS (SELECT stock_code, sum(quantity)::BIGINT AS sold_units, CAST(sum(revenue) AS DECIMAL(28,4)) AS sold_revenue
-       FROM tx GROUP BY 1)
+sg AS (SELECT trim(stock_code, {SQL_WHITESPACE}) AS stock_code, sum(quantity)::BIGINT AS sold_units,
+              CAST(sum(quantity * price) AS DECIMAL(28,4)) AS sold_revenue
+       FROM s6 GROUP BY 1)
 SELECT coalesce(sg.stock_code, cg.stock_code) AS stock_code,
        coalesce(sold_units, 0) AS sold_units, coalesce(sold_revenue, 0) AS sold_revenue,
        coalesce(cancelled_lines, 0) AS cancelled_lines, coalesce(cancelled_units, 0) AS cancelled_units,

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.cleaning import CLEAN_LINES_CTES
 from ledgerlens.operators.rollups import CUSTOMER_CTES
 
-from ledgerlens.functions.columns import id_order, pct
+from ledgerlens.functions.columns import id_order, mean_money, pct
 from ledgerlens.functions.ranking import (ntile_of_rank, rank_quintile, value_bucket,
                                           with_global_rank)
 from ledgerlens.operators.rollups import customer_rollup
@@ -143,7 +143,7 @@ def rfm_segment_summary(rfm: DataFrame) -> DataFrame:
         F.floor(F.col("_rec") / F.col("customers")).cast("long").alias("avg_recency"),
         F.floor(F.col("_freq") / F.col("customers")).cast("long").alias("avg_frequency"),
         F.round(F.col("_rev"), 2).cast("decimal(28,2)").alias("total_revenue"),
-        F.round(F.col("_rev") / F.col("customers"), 2).cast("decimal(28,2)").alias("avg_revenue"),
+        mean_money("_rev", "customers").alias("avg_revenue"),
         pct(F.col("_rev"), _share_of_all("_rev"), 1).alias("revenue_pct"),
     ).orderBy(F.col("total_revenue").desc(), "segment")
 

@@ -84,7 +84,7 @@ def customer_rollup(tx: DataFrame, with_order_value: bool = False) -> DataFrame:
            }))
     if with_order_value:
         out = (out.withColumn("avg_order_value",
-                              F.try_divide(F.col("_ov_sum"), F.col("_ov_lines")).cast("double"))
+                              F.try_divide(F.col("_ov_sum").cast("double"), F.col("_ov_lines").cast("double")))
                .drop("_ov_sum", "_ov_lines"))
     return out
 

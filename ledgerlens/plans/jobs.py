@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import (arrivals, churn, cleaning, cohorts, customers, kpis, leakage,
                                   profiling, retention, revenue, rfm, warehouse)
 from ledgerlens.plans.snapshots import clean_lines_snapshot
-from ledgerlens.session import scratch_path
-from ledgerlens.sources.sinks import write_parquet
-from ledgerlens.sources.tables import (read_country_list, read_customer_accounts,
+from ledgerlens.session import checkpoint_root, scratch_path
+from ledgerlens.sources.sinks import write_csv, write_parquet
+from ledgerlens.sources.tables import (read_country_list, read_csv, read_customer_accounts,
                                        read_invoice_lines)
 
 
@@ -50,6 +50,12 @@ def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return f"{out_dir.rstrip('/')}/{name}" if out_dir else scratch_path(spark, name)
 
 
+def _new_version(spark: SparkSession, out_dir: str | None, name: str) -> str:
+    """A folder of its own for this run's version of a table; earlier versions stay."""
+    written_at = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{_out(spark, out_dir, name)}/version={written_at}"
+
+
 def _publish(spark: SparkSession, df: DataFrame, path: str, partition_by=()) -> DataFrame:
     write_parquet(df, path, partition_by=partition_by)
     return spark.read.parquet(path).select(*df.columns)
@@ -57,31 +63,44 @@ def _publish(spark: SparkSession, df: DataFrame, path: str, partition_by=()) ->
 
 # ---------------------------------------------------------------- cleaning and profiling
 
-def _full_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def _full_clean_table(lines: DataFrame) -> DataFrame:
     """The 16-column clean table: the clean lines plus order_total and days_since_purchase."""
-    return (clean(spark, data_dir).transform(cleaning.add_order_total)
+    return (lines.transform(cleaning.add_order_total)
             .transform(cleaning.add_days_since_purchase).select(*cleaning.CLEAN_COLUMNS))
 
 
 def clean_invoice_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clean the raw lines and write the clean table, partitioned by order_month."""
+    """Clean the raw lines and write the clean table, partitioned by order_month.
+
+    This job always cleans anew; the reports can read its table (see `snapshots`).
+    """
     path = _out(spark, out_dir, "clean_invoice_lines")
-    cleaning.write_clean_table(_full_clean_table(spark, data_dir), path)
+    checkpoint_root(spark)
+    cleaning.write_clean_table(_full_clean_table(shared(cleaning.clean_lines(raw(spark, data_dir)))), path)
     return cleaning.read_clean_table(spark, path)
 
 
+def export_clean_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the clean table as headed CSV files, replacing the last export, and load it from them."""
+    path = _out(spark, out_dir, "clean_invoice_lines_csv")
+    table = _full_clean_table(clean(spark, data_dir))
+    write_csv(table.toDF(*cleaning.CLEAN_CSV_HEADER), path)
+    return read_csv(spark, path, cleaning.CLEAN_SCHEMA)
+
+
 def cleaning_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.cleaning_log(raw(spark, data_dir))
 
 
 def quarantine_invalid_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Tag every raw line with the first rule it fails; write failing lines to a quarantine
-    table (partitioned by rule) and passing lines to an accepted table."""
-    base = _out(spark, out_dir, "quarantine")
+    table (partitioned by rule) and passing lines to an accepted table.  Returns both."""
+    base = _out(spark, out_dir, "validated_lines")
     tagged = cleaning.quarantine_invalid_lines(raw(spark, data_dir))
-    write_parquet(tagged, f"{base}/lines", partition_by=["failed_rule"])
-    written = spark.read.parquet(f"{base}/lines")
-    return written.select(*tagged.columns)
+    write_parquet(tagged.where("failed_rule is not null"), f"{base}/quarantine", partition_by=["failed_rule"])
+    write_parquet(tagged.where("failed_rule is null"), f"{base}/accepted")
+    tables = [spark.read.schema(tagged.schema).parquet(f"{base}/{name}").select(*tagged.columns) for name in ("quarantine", "accepted")]
+    return tables[0].union(tables[1])
 
 
 def dataset_overview(spark, data_dir):
@@ -121,7 +140,7 @@ def positive_stats(spark, data_dir):
 
 
 def schema_report(spark, data_dir):
-    return profiling.schema_report(_full_clean_table(spark, data_dir))
+    return profiling.schema_report(_full_clean_table(clean(spark, data_dir)))
 
 
 def late_arrival_report(spark, data_dir):
@@ -274,7 +293,7 @@ def refresh_rfm_segments(spark, data_dir, out_dir: str | None = None):
     """Write current NTILE segments into a new snapshot of customer_accounts."""
     accounts = read_customer_accounts(spark, data_dir)
     snap = rfm.refresh_rfm_segments(accounts, rfm.rfm_table_ntile(clean(spark, data_dir)))
-    return _publish(spark, snap, _out(spark, out_dir, "customer_accounts_snapshot"))
+    return _publish(spark, snap, _new_version(spark, out_dir, "customer_accounts"))
 
 
 # ---------------------------------------------------------------- cohorts and retention
@@ -379,7 +398,7 @@ def monthly_revenue_by_status(spark, data_dir, churn_days: int = 90):
 
 def product_returns(spark, data_dir):
     """Per stock code: units sold against units cancelled, and the return rate."""
-    return leakage.product_returns(raw(spark, data_dir), clean(spark, data_dir))
+    return leakage.product_returns(raw(spark, data_dir))
 
 
 def products_at_risk(spark, data_dir, churn_days: int = 90, n: int = 20):
@@ -488,7 +507,7 @@ def upsert_customer_accounts(spark, data_dir, out_dir: str | None = None):
     accounts = read_customer_accounts(spark, data_dir)
     snap = warehouse.upsert_customer_accounts(accounts, clean(spark, data_dir),
                                               read_country_list(spark, data_dir))
-    return _publish(spark, snap, _out(spark, out_dir, "customer_accounts_upserted"))
+    return _publish(spark, snap, _new_version(spark, out_dir, "customer_accounts"))
 
 
 # ---------------------------------------------------------------- streaming, incremental and whole runs

@@ -1,40 +1,31 @@
-"""Clean lines written once per version of the raw extract and shared by every analysis.
+"""Clean lines written once and shared by every analysis.
 
 Every analysis starts from the clean lines.  Re-running the seven cleaning
 rules (a shuffle over all raw lines and the outlier percentiles) inside each
-report would repeat the most expensive part of the night in every job, so the
-first job that needs the clean lines of a given extract writes them under the
-shared checkpoint folder and later jobs read that table.
-
-The version of the extract is a fingerprint of its files: path, length and
-modification time, listed by Spark's `binaryFile` source, which does not read
-file contents unless asked for them.  A new, changed or removed file gives a
-new fingerprint and so a fresh table; a stale table is never read.  The
-outlier percentile and `CLEAN_LINES_VERSION` (raised whenever the cleaning
-rules change) are part of the key as well.
-
-A table counts only once its manifest exists.  The manifest is written after
-the table is complete, so a job that died mid-write leaves no manifest and the
-next job rebuilds.  Jobs racing on the same extract each write their own
-folder; the first manifest wins and later ones are skipped (save mode
-"ignore"), so every reader sees one complete table.
+report would repeat the most expensive part of the night in every job.
+
+* The nightly run writes the clean table (`jobs.clean_invoice_lines`), and the
+  session names its folder in `spark.ledgerlens.cleanTable`.  Reports then read
+  that table, in this application and in later ones.
+* Without that setting, the first report of an application writes the clean
+  lines under the shared checkpoint folder and the others read them.  The table
+  is remembered only once it is complete, so a failed write is simply done
+  again.  Changed source files give a new table.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import cleaning
-from ledgerlens.session import checkpoint_root
+from ledgerlens.session import scratch_path
 from ledgerlens.sources.tables import read_invoice_lines, table_path
 
-# Raised whenever the cleaning rules or the clean columns change, so tables
-# written by an earlier version of the rules are not reused.
-CLEAN_LINES_VERSION = 1
+CLEAN_TABLE_SETTING = "spark.ledgerlens.cleanTable"
+
+# Complete tables of this application: (application id, fingerprint of the source, percentile) -> folder.
+_complete: dict[tuple[str, str, float], str] = {}
 
 
 def source_fingerprint(spark: SparkSession, path: str) -> str:
@@ -53,34 +44,20 @@ def source_fingerprint(spark: SparkSession, path: str) -> str:
     return f"{row['n']}-{row['bytes'] or 0}-{h:016x}"
 
 
-def _manifest_path(spark: SparkSession, key: str) -> str:
-    return f"{checkpoint_root(spark).rstrip('/')}/clean_lines/{key}/manifest"
-
-
-def _read_manifest(spark: SparkSession, manifest: str) -> str | None:
-    try:
-        row = spark.read.schema("table_path string").parquet(manifest).first()
-    except AnalysisException:
-        return None
-    return row["table_path"] if row else None
-
-
 def read_clean_lines(spark: SparkSession, path: str) -> DataFrame:
-    """A written clean-lines table, with declared types and columns in their usual order."""
+    """The lines of a written clean table, with declared types and columns in their usual order."""
     return spark.read.schema(cleaning.CLEAN_LINES_SCHEMA).parquet(path).select(*cleaning.LINE_COLUMNS)
 
 
 def clean_lines_snapshot(spark: SparkSession, data_dir: str,
                          p: float = cleaning.OUTLIER_PERCENTILE) -> DataFrame:
-    """The clean lines of `data_dir`'s invoice_lines, written on first use and read from then on."""
-    source = table_path(data_dir, "invoice_lines")
-    key = f"{source_fingerprint(spark, source)}-p{p}-v{CLEAN_LINES_VERSION}"
-    manifest = _manifest_path(spark, key)
-    existing = _read_manifest(spark, manifest)
-    if existing is not None:
-        return read_clean_lines(spark, existing)
-    target = f"{manifest.rsplit('/', 1)[0]}/table-{uuid.uuid4().hex[:12]}"
-    cleaning.clean_lines(read_invoice_lines(spark, data_dir), p).write.mode("errorifexists").parquet(target)
-    (spark.createDataFrame([(target,)], "table_path string")
-     .coalesce(1).write.mode("ignore").parquet(manifest))
-    return read_clean_lines(spark, _read_manifest(spark, manifest) or target)
+    """The clean lines of `data_dir`'s invoice_lines, from the configured clean table if there is one."""
+    configured = spark.conf.get(CLEAN_TABLE_SETTING, None)
+    if configured:
+        return read_clean_lines(spark, configured)
+    key = (spark.sparkContext.applicationId, source_fingerprint(spark, table_path(data_dir, "invoice_lines")), p)
+    if key not in _complete:
+        target = scratch_path(spark, "clean_lines")
+        cleaning.clean_lines(read_invoice_lines(spark, data_dir), p).write.parquet(target)
+        _complete[key] = target
+    return read_clean_lines(spark, _complete[key])

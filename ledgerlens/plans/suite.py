@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import (churn, cleaning, cohorts, customers, kpis, leakage, profiling, retention,
+from ledgerlens.operators import (arrivals, churn, cleaning, cohorts, customers, kpis, leakage, profiling, retention,
                                   revenue, rfm, warehouse)
 from ledgerlens.sources.sinks import write_csv, write_parquet
 from ledgerlens.sources.tables import read_country_list, read_customer_accounts, read_invoice_lines
@@ -61,6 +61,12 @@ def _analyses(tx: DataFrame, raw: DataFrame, accounts: DataFrame, today: dt.date
         "missing_report": profiling.missing_report(raw), "duplicate_report": profiling.duplicate_report(raw),
         "cancellation_report": profiling.cancellation_report(raw),
         "nonpositive_report": profiling.nonpositive_report(raw), "log_histograms": profiling.log_histograms(raw),
+        "schema_report": profiling.schema_report(tx),
+        "late_arrival_impact": arrivals.late_arrival_impact(arrivals.clean_lines_with_first_arrival(raw)),
+        "product_returns": leakage.product_returns(raw), "basket_size_trend": revenue.basket_size_trend(tx),
+        "customer_recency_trend": churn.customer_recency_trend(tx),
+        "cohort_retention_by_country": cohorts.cohort_retention_by_country(tx),
+        "spend_tier_migration": customers.spend_tier_migration(tx),
         "positive_stats": profiling.positive_stats(raw), "late_arrival_report": profiling.late_arrival_report(raw),
         "preview_lines": profiling.preview_lines(raw), "cleaning_log": cleaning.cleaning_log(raw),
         "monthly_revenue_trend": revenue.monthly_revenue_trend(tx),
@@ -118,7 +124,9 @@ def run_analysis_suite(spark: SparkSession, data_dir: str, out_dir: str, today:
     outputs.update({"dim_customer": star.dim_customer, "dim_product": star.dim_product,
                     "dim_date": star.dim_date, "fact_sales": star.fact_sales})
 
+    # New customers get their account first, so that they have a segment as well.
     rfm_n = rfm.rfm_table_ntile(tx)
+    accounts = warehouse.upsert_customer_accounts(accounts, tx, read_country_list(spark, data_dir))
     outputs["customer_accounts"] = write_parquet(rfm.refresh_rfm_segments(accounts, rfm_n),
                                                  f"{base}/customer_accounts")
     accounts_now = spark.read.parquet(outputs["customer_accounts"])

@@ -14,7 +14,8 @@ def build_session(master: str | None = None, app_name: str = "ledgerlens",
 
     Timestamps are naive, so the session zone is pinned to UTC.  AQE stays on
     so that shuffle partitions are coalesced and skewed joins are split at run
-    time; the web UI stays off.
+    time; the web UI stays off.  Checkpoints are removed once no table refers
+    to them any more.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -24,6 +25,7 @@ def build_session(master: str | None = None, app_name: str = "ledgerlens",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

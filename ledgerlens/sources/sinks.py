@@ -5,18 +5,27 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                   mode: str = "overwrite") -> str:
-    writer = df.write.mode(mode)
+    """Write a table; a partitioned one is rebalanced first, so its files follow the data, not the tasks."""
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        df.hint("rebalance", *[F.col(c) for c in partition_by]).write.mode(mode).partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode(mode).parquet(path)
     return path
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
-    """Write a headed CSV folder (one file per task; no coalesce to a single writer)."""
-    df.write.mode(mode).option("header", True).csv(path)
+    """Write a headed CSV folder (one file per task; no coalesce to a single writer).
+
+    Quotes in a field are doubled, white space and line breaks kept; times keep
+    their microseconds.
+    """
+    text = df.select(*[F.col(f"`{name}`").cast("string").alias(name) if kind.startswith("timestamp") else F.col(f"`{name}`")
+                       for name, kind in df.dtypes])
+    (text.write.mode(mode).option("header", True).option("escape", '"').option("quoteAll", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     return path

@@ -6,7 +6,8 @@ Money is decimal(12,4).  Readers never infer a schema.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 INVOICE_LINES_SCHEMA = T.StructType([
@@ -98,25 +99,34 @@ def normalize_column_names(df: DataFrame) -> DataFrame:
     return df.toDF(*[snake(c) for c in df.columns])
 
 
-def read_raw_csv(spark: SparkSession, path: str, null_tokens: tuple[str, ...] = ("",)) -> DataFrame:
-    """Read a headed CSV extract of invoice lines.
+# Fields that stand for a missing value in the CSV files, besides empty ones.
+NULL_WORDS = ["#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL",
+              "NaN", "None", "n/a", "nan", "null"]
 
-    Every field is read as text (the customer number keeps its leading zeros
-    and the `C` prefix of invoices survives), quoted fields may contain
-    doubled quotes, and the date is parsed in FAILFAST mode so that a bad date
-    stops the load instead of becoming null.
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read headed CSV files with the columns and types of `schema`.
+
+    Header names may hold spaces ('Customer ID').  Text comes back as written,
+    with leading zeros, white space and line breaks; quotes inside a quoted
+    field are doubled.  Empty fields and NULL_WORDS are null.  A value that
+    does not fit its type, such as an unreadable date, stops the load.
     """
-    from pyspark.sql import functions as F
-
-    text = (spark.read.option("header", True).option("escape", '"').option("mode", "FAILFAST")
-            .csv(path))
-    text = normalize_column_names(text)
-    for c in text.columns:
-        text = text.withColumn(c, F.when(F.col(c).isin(*null_tokens), None).otherwise(F.col(c)))
-    return text.select(
-        F.col("invoice"), F.col("stock_code"), F.col("description"),
-        F.col("quantity").cast("int").alias("quantity"),
-        F.to_timestamp_ntz(F.col("invoice_date")).alias("invoice_date"),
-        F.col("price").cast("decimal(12,4)").alias("price"),
-        F.col("customer_id"), F.col("country"),
-    )
+    text = normalize_column_names(
+        spark.read.option("header", True).option("escape", '"').option("multiLine", True).option("maxCharsPerColumn", -1)
+        .option("mode", "FAILFAST").csv(path))
+
+    def typed(field: T.StructField) -> Column:
+        value = F.when(~F.col(field.name).isin("", *NULL_WORDS), F.col(field.name))
+        if isinstance(field.dataType, T.StringType):
+            return value.alias(field.name)
+        parsed = value.try_cast(field.dataType)
+        unreadable = F.raise_error(F.concat(F.lit(f"unreadable {field.name}: "), value))
+        return F.when(value.isNotNull() & parsed.isNull(), unreadable).otherwise(parsed).alias(field.name)
+
+    return text.select(*map(typed, schema))
+
+
+def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read the CSV form of the extract: the eight source columns of the invoice lines (see `read_csv`)."""
+    return read_csv(spark, path, T.StructType([INVOICE_LINES_SCHEMA[c] for c in SOURCE_COLUMNS]))
