@@ -182,6 +182,43 @@ def new_vs_returning(tx: DataFrame) -> DataFrame:
             .orderBy("order_month"))
 
 
+def revenue_bridge(tx: DataFrame) -> DataFrame:
+    """Per month: how new, returning, growing, shrinking and lost customers move revenue from the month before.
+
+    "Before" is the nearest earlier month with sales.  A customer's month
+    counts twice, as the current amount of that month and as the earlier amount
+    of the next one; both meet in one grouping, without joining customers to
+    themselves.  previous_revenue plus the five parts is revenue, exactly.
+    """
+    cm = customer_months(tx)
+    in_order = Window.orderBy("order_month")  # one row per month
+    months = (cm.groupBy("order_month").agg(F.sum("revenue").alias("revenue"))
+              .select("order_month", "revenue", F.lag("revenue").over(in_order).alias("previous_revenue"),
+                      F.lead("order_month").over(in_order).alias("next_month")))
+    current = cm.select("order_month", "customer_id", F.col("revenue").alias("now"), F.lit(None).cast("decimal(28,4)").alias("before"),
+                        (F.col("order_month") == F.col("cohort_month")).alias("new"))
+    earlier = (cm.join(F.broadcast(months.select("order_month", "next_month")), "order_month").where("next_month is not null")
+               .select("next_month", "customer_id", F.lit(None).cast("decimal(28,4)"), "revenue", F.lit(False)))
+    both = (current.union(earlier).groupBy("order_month", "customer_id")
+            .agg(F.sum("now").alias("now"), F.sum("before").alias("before"), F.max("new").alias("new")))
+    parts = {
+        "new_revenue": F.expr("case when new then now end"),
+        "reactivated_revenue": F.expr("case when not new and before is null then now end"),
+        "expansion": F.expr("case when now > before then now - before end"),
+        "contraction": F.expr("case when now < before then now - before end"),
+        "lost_revenue": F.expr("case when now is null then -before end"),
+    }
+
+    def money(c: Column) -> Column:
+        return c.cast("decimal(28,4)")
+
+    sums = both.groupBy("order_month").agg(*[money(F.coalesce(F.sum(c), F.lit(0))).alias(name) for name, c in parts.items()])
+    return (sums.join(months, "order_month")
+            .select("order_month", money(F.col("previous_revenue")).alias("previous_revenue"), *parts,
+                    money(F.col("revenue")).alias("revenue"))
+            .orderBy("order_month"))
+
+
 def _quarter_label(qidx: Column) -> Column:
     """'yyyy-Qn' from a quarter number year * 4 + (quarter - 1)."""
     return F.concat(F.floor(qidx / 4).cast("string"), F.lit("-Q"), (qidx % 4 + 1).cast("string"))
@@ -350,6 +387,22 @@ SELECT order_month, count(*) FILTER (WHERE order_month = first_month) AS new_cus
 FROM cm JOIN f USING (customer_id) GROUP BY order_month ORDER BY order_month
 """
 
+REVENUE_BRIDGE_SQL = f"""
+WITH {CLEAN_LINES_CTES},
+cm AS (SELECT customer_id, order_month, sum(revenue) AS r FROM tx GROUP BY 1, 2),
+f AS (SELECT customer_id, min(order_month) AS first_month FROM cm GROUP BY 1),
+m AS (SELECT order_month, lag(order_month) OVER (ORDER BY order_month) AS p FROM (SELECT DISTINCT order_month FROM tx)),
+j AS (SELECT m.order_month, a.r AS a, b.r AS b, first_month
+      FROM m CROSS JOIN f LEFT JOIN cm a ON a.customer_id = f.customer_id AND a.order_month = m.order_month
+      LEFT JOIN cm b ON b.customer_id = f.customer_id AND b.order_month = m.p)
+SELECT order_month, lag(sum(a)) OVER (ORDER BY order_month) AS previous_revenue,
+       coalesce(sum(a) FILTER (WHERE first_month = order_month), 0) AS new_revenue,
+       coalesce(sum(a) FILTER (WHERE first_month < order_month AND b IS NULL), 0) AS reactivated_revenue,
+       coalesce(sum(a - b) FILTER (WHERE a > b), 0) AS expansion, coalesce(sum(a - b) FILTER (WHERE a < b), 0) AS contraction,
+       coalesce(-sum(b) FILTER (WHERE a IS NULL), 0) AS lost_revenue, sum(a) AS revenue
+FROM j GROUP BY order_month ORDER BY order_month
+"""
+
 SPEND_TIER_MIGRATION_SQL = f"""
 WITH {CLEAN_LINES_CTES},
 cq AS (SELECT customer_id, year(invoice_date) * 4 + quarter(invoice_date) - 1 AS qidx, sum(revenue) AS revenue

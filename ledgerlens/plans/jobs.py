@@ -241,6 +241,11 @@ def spend_tier_migration(spark, data_dir):
     return customers.spend_tier_migration(clean(spark, data_dir))
 
 
+def revenue_bridge(spark, data_dir):
+    """Each month's change in revenue, split by what customers did since the month before."""
+    return customers.revenue_bridge(clean(spark, data_dir))
+
+
 def customer_correlations(spark, data_dir):
     return customers.customer_correlations(customers.customer_metrics(clean(spark, data_dir)))
 

@@ -66,7 +66,7 @@ def _analyses(tx: DataFrame, raw: DataFrame, accounts: DataFrame, today: dt.date
         "product_returns": leakage.product_returns(raw), "basket_size_trend": revenue.basket_size_trend(tx),
         "customer_recency_trend": churn.customer_recency_trend(tx),
         "cohort_retention_by_country": cohorts.cohort_retention_by_country(tx),
-        "spend_tier_migration": customers.spend_tier_migration(tx),
+        "spend_tier_migration": customers.spend_tier_migration(tx), "revenue_bridge": customers.revenue_bridge(tx),
         "positive_stats": profiling.positive_stats(raw), "late_arrival_report": profiling.late_arrival_report(raw),
         "preview_lines": profiling.preview_lines(raw), "cleaning_log": cleaning.cleaning_log(raw),
         "monthly_revenue_trend": revenue.monthly_revenue_trend(tx),
