@@ -7,6 +7,8 @@ pre-tokens from its own start.  Pattern matches depend only on what follows
 them, so once two neighbouring chunks share a pre-token boundary they agree from
 there on: the first shared boundary in their overlap becomes a cut.  The pieces
 between cuts are encoded apart from each other and their ids joined in order.
+No cut follows white space, because how a run of it is split depends on whether
+more text comes after it.
 
 If two chunks share no boundary in their overlap (one pre-token longer than the
 overlap), later chunks have no proven anchor; the rest of that text is then
@@ -79,12 +81,12 @@ class Codec:
         return np.asarray(self._encoding.encode_ordinary(text), dtype=np.int32)
 
     def boundaries(self, text: str, first: int, last: int) -> list[int]:
-        """Starts of pre-tokens in [first, last], counted in characters."""
+        """Starts of pre-tokens in [first, last] that do not follow white space, counted in characters."""
         found = []
         for match in self._splitter.finditer(text):
             if match.start() > last:
                 break
-            if match.start() >= first:
+            if match.start() >= first and not text[max(match.start() - 1, 0)].isspace():
                 found.append(match.start())
         return found
 

@@ -34,6 +34,12 @@ def test_chunks_give_the_ids_of_the_whole_text(spark, codec):
         assert bytes(row.decoded) == text.encode()
 
 
+def test_chunks_that_meet_after_blank_lines(spark, codec):
+    rows = [(n, "a" * n + "\n\nXyz foo bar\n\n\nBaz  qux \n quux") for n in range(1, 60)]
+    encoded = byte_bpe.encode_texts(spark.createDataFrame(rows, "doc_id long, text string"), codec, chunk_chars=20, overlap_chars=12)
+    assert all(row.token_ids == codec.ids(row.text).tolist() for row in encoded.collect())
+
+
 def test_empty_table(spark, codec):
     df = spark.createDataFrame([], "doc_id long, text string, token_ids string")
     assert byte_bpe.encoding_digests(byte_bpe.encode_texts(df, codec), codec).collect() == []
