@@ -197,6 +197,52 @@ def revenue_risk_by_segment(rfm: DataFrame, churn_days: int = 90) -> DataFrame:
                                      F.col("total_revenue").cast("double")))
 
 
+def _customers_at_month_ends(tx: DataFrame) -> DataFrame:
+    """Per customer and month with sales, from their first one on: last purchase, orders and revenue so far."""
+    first_seen = (tx.where(F.col("invoice").isNotNull()).groupBy("customer_id", "invoice").agg(F.min("order_month").alias("order_month"))
+                  .groupBy("customer_id", "order_month").agg(F.count(F.lit(1)).alias("orders")))
+    bought = (tx.groupBy("customer_id", "order_month").agg(F.sum("revenue").alias("revenue"), F.max("invoice_date").alias("last"))
+              .join(first_seen, ["customer_id", "order_month"], "left"))
+    # A customer has at most one row per month, and history has few months.
+    months = Window.partitionBy("customer_id").orderBy("order_month")
+    all_months = tx.agg(F.collect_set("order_month")).scalar()
+    return (bought.select("customer_id", "order_month", F.lead("order_month").over(months).alias("until"),
+                          F.to_date(F.max("last").over(months)).alias("last_day"),
+                          F.coalesce(F.sum("orders").over(months), F.lit(0)).alias("frequency"),
+                          F.sum("revenue").over(months).alias("monetary"), all_months.alias("months"))
+            .withColumn("month", F.explode(F.filter("months", lambda m: (m >= F.col("order_month"))
+                                                    & (F.col("until").isNull() | (m < F.col("until"))))))
+            .select("customer_id", "month", "last_day", "frequency", "monetary"))
+
+
+def rfm_segment_history(tx: DataFrame) -> DataFrame:
+    """Dated periods of each customer's NTILE segment, scored at the end of every month with sales.
+
+    Every month is scored as if later lines did not exist.  A period runs from
+    `valid_from` to `valid_to` (months, both included); the current one has no
+    end.  As in the single scoring, ranks are global, here on (month, measure,
+    customer id), less each month's offset.
+    """
+    scored, per_month = _customers_at_month_ends(tx), None
+    # The longest silence has the earliest last day.
+    for name, measure in (("r_score", "last_day"), ("f_score", "frequency"), ("m_score", "monetary")):
+        ranked = with_global_rank(scored, [F.col("month").asc(), F.col(measure).asc()] + id_order(), rank_col="_rank")
+        if per_month is None:
+            # One row per month.
+            before = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+            per_month = (ranked.groupBy("month").agg(F.count(F.lit(1)).alias("_n"))
+                         .withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))))
+        scored = (ranked.join(F.broadcast(per_month), "month")
+                  .withColumn(name, ntile_of_rank(F.col("_rank") - F.col("_off"), F.col("_n"), 5)).drop("_rank", "_n", "_off"))
+    own = Window.partitionBy("customer_id").orderBy("month")
+    labelled = scored.select("customer_id", "month", rfm_segment().alias("segment"))
+    changed = F.coalesce((F.lag("segment").over(own) != F.col("segment")).cast("int"), F.lit(0))
+    latest = per_month.agg(F.max("month")).scalar()
+    return (labelled.withColumn("changed", changed).withColumn("period", F.sum("changed").over(own))
+            .groupBy("customer_id", "period", "segment").agg(F.min("month").alias("valid_from"), F.max("month").alias("_last"))
+            .select("customer_id", "valid_from", F.when(F.col("_last") < latest, F.col("_last")).alias("valid_to"), "segment"))
+
+
 def refresh_rfm_segments(accounts: DataFrame, rfm: DataFrame, updated_at: Column | None = None) -> DataFrame:
     """New snapshot of the customer accounts with current segments written in.
 
@@ -266,6 +312,25 @@ SELECT segment, count(*) AS customers, CAST(sum(monetary) AS DECIMAL(28,4)) AS t
 FROM rfm GROUP BY segment
 """
 
+RFM_SEGMENT_HISTORY_SQL = f"""
+WITH {CLEAN_LINES_CTES},
+months AS (SELECT DISTINCT strftime(invoice_date, '%Y-%m') AS month FROM tx),
+so_far AS (SELECT month, customer_id, max(invoice_date)::DATE AS last_day, count(DISTINCT invoice) AS frequency,
+                  sum(revenue) AS monetary
+           FROM tx JOIN months ON strftime(invoice_date, '%Y-%m') <= month GROUP BY 1, 2),
+sc AS (SELECT month, customer_id,
+              ntile(5) OVER (PARTITION BY month ORDER BY last_day, length(customer_id), customer_id) AS r_score,
+              ntile(5) OVER (PARTITION BY month ORDER BY frequency, length(customer_id), customer_id) AS f_score,
+              ntile(5) OVER (PARTITION BY month ORDER BY monetary, length(customer_id), customer_id) AS m_score
+       FROM so_far),
+seg AS (SELECT month, customer_id, {_SEGMENT_CASE} AS segment FROM sc),
+runs AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY month)
+                   - row_number() OVER (PARTITION BY customer_id, segment ORDER BY month) AS run FROM seg)
+SELECT customer_id, min(month) AS valid_from,
+       CASE WHEN max(month) < (SELECT max(month) FROM months) THEN max(month) END AS valid_to, segment
+FROM runs GROUP BY customer_id, segment, run
+"""
+
 _RFM_QUANTILE = f"""
 qe AS (SELECT quantile_cont(recency::DOUBLE, [0.2, 0.4, 0.6, 0.8]) AS e, count(*) AS n FROM custx),
 qr AS (SELECT customer_id, recency, total_orders AS frequency, total_revenue AS monetary,

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import (arrivals, churn, cleaning, cohorts, customers, kpis, leakage,
-                                  profiling, retention, revenue, rfm, warehouse)
+                                  predictions, profiling, retention, revenue, reversals, rfm, warehouse)
 from ledgerlens.plans.snapshots import clean_lines_snapshot
 from ledgerlens.session import checkpoint_root, scratch_path
 from ledgerlens.sources.sinks import write_csv, write_parquet
@@ -477,6 +477,19 @@ def _star(spark, data_dir, out_dir):
     return warehouse.load_star(spark, tx, read_country_list(spark, data_dir), base)
 
 
+def rfm_segment_history(spark, data_dir, out_dir: str | None = None):
+    """Write every customer's RFM segments as dated periods; returns the history as written."""
+    return _publish(spark, rfm.rfm_segment_history(clean(spark, data_dir)), _out(spark, out_dir, "rfm_segment_history"))
+
+
+def net_cancelled_sales(spark, data_dir):
+    return reversals.net_cancelled_sales(raw(spark, data_dir))
+
+
+def predict_churn(spark, data_dir):
+    return predictions.predict_churn(clean(spark, data_dir))
+
+
 def build_dim_customer(spark, data_dir, out_dir: str | None = None):
     tx = clean(spark, data_dir)
     return _publish(spark, warehouse.build_dim_customer(tx), _out(spark, out_dir, "dim_customer"))

@@ -14,8 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import (arrivals, churn, cleaning, cohorts, customers, kpis, leakage, profiling, retention,
-                                  revenue, rfm, warehouse)
+from ledgerlens.operators import (arrivals, churn, cleaning, cohorts, customers, kpis, leakage, predictions, profiling,
+                                  retention, revenue, reversals, rfm, warehouse)
 from ledgerlens.sources.sinks import write_csv, write_parquet
 from ledgerlens.sources.tables import read_country_list, read_customer_accounts, read_invoice_lines
 
@@ -84,6 +84,8 @@ def _analyses(tx: DataFrame, raw: DataFrame, accounts: DataFrame, today: dt.date
         "rfm_segment_summary_quantile": summary_q,
         "rfm_segment_distribution": rfm.rfm_segment_distribution(rfm_q), "rfm_points": rfm.rfm_points(rfm_q),
         "top_segments": rfm.top_segments(summary_q), "revenue_risk_by_segment": rfm.revenue_risk_by_segment(rfm_n),
+        "rfm_segment_history": rfm.rfm_segment_history(tx), "predict_churn": predictions.predict_churn(tx),
+        "net_cancelled_sales": reversals.net_cancelled_sales(raw),
         "cohort_retention": ret, "cohort_pivot": cohorts.cohort_pivot(ret),
         "cohort_counts_30d": cohorts.cohort_counts_30d(tx), "retention_curve": cohorts.retention_curve(matrix),
         "overall_retention": retention.overall_retention(tx), "monthly_retention": retention.monthly_retention(tx),
