@@ -68,14 +68,8 @@ class Codec:
         return regex.compile(self.pattern.replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}"))
 
     @functools.cached_property
-    def _token_bytes(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All tokens' bytes in one array, and each id's start and length in it."""
-        size = max(self.ranks.values(), default=-1) + 1
-        tokens = [b""] * size
-        for token, rank in self.ranks.items():
-            tokens[rank] = token
-        lengths = np.array([len(t) for t in tokens], dtype=np.int64)
-        return np.frombuffer(b"".join(tokens), dtype=np.uint8), np.cumsum(lengths) - lengths, lengths
+    def _token_bytes(self) -> dict[int, bytes]:
+        return {rank: token for token, rank in self.ranks.items()}
 
     def ids(self, text: str) -> np.ndarray:
         return np.asarray(self._encoding.encode_ordinary(text), dtype=np.int32)
@@ -90,13 +84,8 @@ class Codec:
                 found.append(match.start())
         return found
 
-    def decoded(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The bytes of a run of ids, and where each id's bytes end."""
-        data, starts, lengths = self._token_bytes
-        n = lengths[ids]
-        ends = np.cumsum(n)
-        at = np.repeat(starts[ids] - (ends - n), n) + np.arange(ends[-1] if len(ends) else 0)
-        return data[at], ends
+    def decoded(self, ids: np.ndarray) -> bytes:
+        return b"".join(map(self._token_bytes.__getitem__, ids.tolist()))
 
 
 def encode_texts(df: DataFrame, codec: Codec, text_col: str = "text", ids_col: str = "token_ids",
@@ -113,7 +102,7 @@ def encode_texts(df: DataFrame, codec: Codec, text_col: str = "text", ids_col: s
     @F.arrow_udf("array<int>")
     def ids_of(texts: pa.Array) -> pa.Array:
         own = model.value
-        found = [own.ids(t) for t in texts.to_pylist()]
+        found = [own.ids(t.as_py()) for t in texts]
         ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
         return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *found]))
 
@@ -182,14 +171,9 @@ def decode_ids(df: DataFrame, codec: Codec, ids_col: str = "token_ids", out_col:
 
     @F.arrow_udf("binary")
     def bytes_of(column: pa.Array) -> pa.Array:
-        column = column.fill_null([]) if column.null_count else column
-        flat = column.flatten().to_numpy(zero_copy_only=False)
-        data, ends = model.value.decoded(flat)
-        ends = np.concatenate([[0], ends])
-        lengths = column.value_lengths().to_numpy(zero_copy_only=False)
-        stops = ends[np.concatenate([[0], np.cumsum(lengths)])]
-        raw = data.tobytes()
-        return pa.array([raw[a:b] for a, b in zip(stops, stops[1:])], pa.binary())
+        # One text at a time: a batch may hold thousands of long ones.
+        runs = (ids.values for ids in column)
+        return pa.array((b"" if ids is None else model.value.decoded(ids.to_numpy()) for ids in runs), pa.binary())
 
     return df.withColumn(out_col, bytes_of(ids_col))
 
