@@ -23,7 +23,7 @@ import os
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The published split pattern of the byte-level vocabularies.
@@ -118,6 +118,17 @@ def encode_texts(df: DataFrame, codec: Codec, text_col: str = "text", ids_col: s
     return short.unionByName(long.join(whole, "_bpe_key").drop("_bpe_key"))
 
 
+def token_counts(spark: SparkSession, codec: Codec, text: Column) -> Column:
+    """Number of tokens (long) of every whole text; a null or empty text has none."""
+    model = spark.sparkContext.broadcast(codec)
+
+    @F.arrow_udf("long")
+    def count(texts: pa.Array) -> pa.Array:
+        return pa.array((len(model.value.ids(t.as_py())) for t in texts), pa.int64())
+
+    return count(F.coalesce(text, F.lit("")))
+
+
 def _pieces(texts: DataFrame, model, chunk_chars: int, overlap_chars: int) -> DataFrame:
     """Texts cut where the pre-tokens of neighbouring chunks fall together again."""
 

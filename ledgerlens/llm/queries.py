@@ -62,16 +62,17 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def size_class() -> Column:
     """A coarse text type by length, the top level of the source tree."""
-    return F.when(F.col("n_chars") < 1_000, "note").when(F.col("n_chars") < 10_000, "article").otherwise("long read")
+    n_chars = F.coalesce("n_chars", F.length("text"), F.lit(0))
+    return F.when(n_chars < 1_000, "note").when(n_chars < 10_000, "article").otherwise("long read")
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each document is used when text types, languages and sources get equal weights."""
-    documents = read_table(spark, data_dir, "documents").select("doc_id", "lang", "source", "n_chars")
+    """How often each document is used when text types, languages and sources get equal weights in tokens."""
+    codec = byte_bpe.Codec(byte_bpe.read_ranks(byte_bpe.rank_file()))
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", "source", "n_chars")
     sized = documents.withColumn("domain", size_class())
-    # About four characters make a token.
-    mixed = mixture.mix_sources(sized, ["domain", "lang", "source"], F.ceil(F.col("n_chars") / 4))
-    return mixed.where("copies > 0")
+    mixed = mixture.mix_sources(sized, ["domain", "lang", "source"], byte_bpe.token_counts(spark, codec, F.col("text")))
+    return mixed.where("copies > 0").drop("text")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import source_mixture as mixture
+from ledgerlens.llm import byte_bpe, queries, source_mixture as mixture
 
 
 def shared_out(tree, given, epochs, weights, depth=0):
@@ -57,3 +57,19 @@ def test_budgets_and_prefixes(spark, share, epochs):
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, lang string, n int")
     assert mixture.mix_sources(df, ["lang"], F.col("n")).count() == 0
+
+
+def test_sources_get_equal_shares_of_real_tokens(spark, tmp_path):
+    """Two sources as long in characters, but not in tokens; the lengths of some texts are not known."""
+    codec = byte_bpe.Codec(byte_bpe.read_ranks(byte_bpe.rank_file()))
+    texts = {"plain": "the house and the water " * 10, "dense": "žluťoučký kůň úpěl ďábel" * 10}
+    docs = [(i, texts[s], "en", s, None if i % 3 == 0 else len(texts[s])) for i, s in enumerate(["plain", "dense"] * 150)]
+    spark.createDataFrame(docs, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    size = {s: len(codec.ids(t)) for s, t in texts.items()}
+    assert size["dense"] > 1.5 * size["plain"]
+    used = dict.fromkeys(texts, 0)
+    for row in queries.source_mixture(spark, str(tmp_path)).collect():
+        assert row.domain == "note"
+        used[row.source] += row.copies * size[row.source]
+    half = 150 * sum(size.values()) / 2
+    assert all(half - size[s] <= n <= half for s, n in used.items())
