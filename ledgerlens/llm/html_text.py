@@ -9,8 +9,10 @@ content.  The content region is the innermost container (article, section, div,
 kept, so short paragraphs and headings between long ones survive.
 
 Lines inside elements that never hold an article's text (menus, forms, page
-headers and footers, scripts, elements whose class or id names them as adverts,
-comments and the like) are left out before.
+headers and footers, scripts) are left out before, and so are elements whose
+class or id names them as adverts, comments and the like.  A name may also speak
+of what is around the article, as in "has-sidebar": a named element that holds
+most of the page's articles, or of its text if it has none, is kept.
 """
 
 from __future__ import annotations
@@ -42,14 +44,19 @@ _PIECE = 1 << 16
 
 
 class LineReader(HTMLParser):
-    """Collects lines as (text, tags before and in it, containers around it)."""
+    """Collects lines as (text, tags before and in it, containers around it).
+
+    Until the whole page is read, a line is a list of pieces, each with the containers around it.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
+        self._lines: list[tuple[list[tuple[str, tuple[int, ...]]], int, tuple[int, ...]]] = []
+        self._named: set[int] = set()  # containers with a name from ASIDE_NAMES
+        self.articles: set[int] = set()  # article and main elements
         self._open: list[tuple[str, int, bool]] = []  # tag, container number, whether its text is left out
         self._around: tuple[int, ...] = ()
-        self._text: list[str] = []
+        self._text: list[tuple[str, tuple[int, ...]]] = []
         self._tags = self._made = self._left_out = 0
 
     def handle_starttag(self, tag, attrs):
@@ -58,9 +65,14 @@ class LineReader(HTMLParser):
             self._end_line()
         if tag in _VOID:
             return
-        aside = tag in ASIDE or self._named_aside(tag, attrs) or tag == "header" and not self._inside("article", "main")
-        if aside or tag in CONTAINERS:
+        aside = tag in ASIDE or tag == "header" and not self._inside("article", "main")
+        named = self._named_aside(tag, attrs)
+        if aside or named or tag in CONTAINERS:
             self._made += 1
+            if named:
+                self._named.add(self._made)
+            if tag in ("article", "main"):
+                self.articles.add(self._made)
             self._open.append((tag, self._made, aside))
             self._left_out += aside
             self._around += (self._made,)
@@ -79,12 +91,37 @@ class LineReader(HTMLParser):
 
     def handle_data(self, data):
         if not self._left_out:
-            self._text.append(data)
+            self._text.append((data, self._around))
 
     def finish(self) -> list[tuple[str, int, tuple[int, ...]]]:
         self.close()
         self._end_line()
-        return self.lines
+        left_out = self._asides()
+        lines, tags = [], 0
+        for pieces, own_tags, around in self._lines:
+            tags += own_tags
+            text = " ".join("".join(piece for piece, inside in pieces if left_out.isdisjoint(inside)).split())
+            if text:
+                lines.append((text, max(tags, 1), around))
+                tags = 0
+        return lines
+
+    def _asides(self) -> set[int]:
+        """The named containers without most of the text of all articles, or of the page if it has no article."""
+        held, held_articles = defaultdict(int), defaultdict(int)
+        total = total_articles = 0
+        for pieces, _, _ in self._lines:
+            for piece, inside in pieces:
+                size = len(piece.strip())
+                article = max(self.articles.intersection(inside), default=0)  # inner containers have larger numbers
+                total += size
+                total_articles += size if article else 0
+                for container in self._named.intersection(inside):
+                    held[container] += size
+                    held_articles[container] += size if container < article else 0
+        if total_articles:
+            held, total = held_articles, total_articles
+        return {container for container in self._named if held[container] <= total / 2}
 
     def _inside(self, *tags: str) -> bool:
         return any(name in tags for name, _, _ in self._open)
@@ -97,11 +134,10 @@ class LineReader(HTMLParser):
                    for word in _NAME.findall(value.lower()))
 
     def _end_line(self):
-        text = " ".join("".join(self._text).split())
-        self._text = []
-        if text:
-            self.lines.append((text, max(self._tags, 1), self._around))
+        if any(piece.strip() for piece, _ in self._text):
+            self._lines.append((self._text, self._tags, self._around))
             self._tags = 0
+        self._text = []
 
 
 def smoothed(values: list[float], radius: int = 2) -> list[float]:

@@ -22,6 +22,16 @@ def test_pages_without_structure():
     assert main_text("<div><div>" + LONG + "</div></div></div></p><script>unclosed") == " ".join(LONG.split())
 
 
+def test_wrappers_named_after_what_is_around_the_article():
+    body = " ".join(LONG.split())
+    for name in ("layout has-sidebar", "no-sidebar", "widget-content"):
+        for tag in ("article", "main", "div"):
+            page = f'<div class="{name}"><{tag}><p>{LONG}<span class="share">Share</span> end</p></{tag}></div><div class="sidebar">Links</div>'
+            assert main_text(page) == body + " end"
+    talk = f'<div class="comments"><p>{LONG * 5}</p></div>'
+    assert main_text(f"<main><article><p>{LONG}</p></article>{talk}</main>") == body
+
+
 def test_odd_rows(spark):
     df = spark.createDataFrame([(1, None), (2, ""), (3, PAGE), (3, PAGE), (4, "<" * 1000)], "page_id long, html string")
     rows = {r.page_id: r.text for r in extract_text(df.selectExpr("*", "7 as text")).collect()}
