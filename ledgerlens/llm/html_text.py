@@ -5,8 +5,9 @@ lines: the text between two block-level tags.  Each line has a text-to-tag
 ratio, its characters per tag met since the line before.  The ratios, smoothed
 with a Gaussian window, are split at a threshold; runs of lines above it are
 content.  The content region is the innermost container (article, section, div,
-...) that holds nearly all of that content, and every line of the region is
-kept, so short paragraphs and headings between long ones survive.
+...) that holds all of that content, widened to the article or main element
+around it.  Every line of the region is kept, so headings and short paragraphs
+before, between and after long ones survive.
 
 Lines inside elements that never hold an article's text (menus, forms, page
 headers and footers, scripts) are left out before, and so are elements whose
@@ -150,11 +151,10 @@ def smoothed(values: list[float], radius: int = 2) -> list[float]:
     return out
 
 
-def main_text(html: str | None, share: float = 0.9) -> str:
+def main_text(html: str | None) -> str:
     """The content region's lines joined by line feeds; empty if the page has no text.
 
-    White space inside a line becomes one space.  The region is the innermost
-    container with at least `share` of the characters above the threshold.
+    White space inside a line becomes one space.
     """
     reader = LineReader()
     for at in range(0, len(html or ""), _PIECE):
@@ -166,14 +166,10 @@ def main_text(html: str | None, share: float = 0.9) -> str:
     mean = sum(ratios) / len(ratios)
     spread = math.sqrt(sum((r - mean) ** 2 for r in ratios) / len(ratios))
     threshold = min(spread, mean)
-    held = defaultdict(int)
-    total = 0
-    for (text, _, around), ratio in zip(lines, ratios):
-        if ratio >= threshold:
-            total += len(text)
-            for container in around:
-                held[container] += len(text)
-    region = max((c for c, n in held.items() if n >= share * total), default=None)  # inner containers have larger numbers
+    content = [set(around) for (_, _, around), ratio in zip(lines, ratios) if ratio >= threshold]
+    shared = set.intersection(*content) if content else set()
+    # Inner containers have larger numbers.
+    region = max(shared & reader.articles or shared, default=None)
     return "\n".join(text for text, _, around in lines if region is None or region in around)
 
 

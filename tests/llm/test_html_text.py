@@ -32,6 +32,17 @@ def test_wrappers_named_after_what_is_around_the_article():
     assert main_text(f"<main><article><p>{LONG}</p></article>{talk}</main>") == body
 
 
+def test_nothing_around_a_long_section_is_lost():
+    body = " ".join((LONG * 8).split())
+    for inner in ("div", "section", "blockquote"):
+        long = f"<{inner}><p>{LONG * 8}</p><p>{LONG * 8}</p></{inner}>"
+        want = ["Title", "A lead.", body, body, "The end."]
+        assert main_text(f"<p>Site</p><article><h1>Title</h1><p>A lead.</p>{long}<p>The end.</p></article>") == "\n".join(want)
+    short = " ".join(LONG.split())
+    page = f"<div><section><p>{LONG}</p></section><section><p>{LONG * 8}</p><p>{LONG * 8}</p></section></div>"
+    assert main_text(page) == "\n".join([short, body, body])
+
+
 def test_odd_rows(spark):
     df = spark.createDataFrame([(1, None), (2, ""), (3, PAGE), (3, PAGE), (4, "<" * 1000)], "page_id long, html string")
     rows = {r.page_id: r.text for r in extract_text(df.selectExpr("*", "7 as text")).collect()}
