@@ -4,7 +4,8 @@ Every run of at least 16 key-like characters with a digit in it is a candidate.
 A random forest trained on labelled findings tells secrets from order numbers,
 paths, addresses and long words.  It looks at the candidate's length and
 character transitions, at how much of it common word parts explain, at path
-marks and at the words around it.  Only column functions run on the texts.
+marks and at the words around it.  Known key formats are secrets wherever they
+stand.  Only column functions run on the texts.
 """
 
 from __future__ import annotations
@@ -16,14 +17,21 @@ from ledgerlens.llm.spans import match_spans, replace_spans
 from ledgerlens.llm.tables import written
 from ledgerlens.llm.trees import random_forest
 
-CANDIDATE = r"(?<![A-Za-z0-9_+/=.-])(?=[A-Za-z_+/=.-]*+[0-9])[A-Za-z0-9_+/=.-]{16,}+"
+# An equals sign ends a name, as in `API_KEY=...`, or pads a value; the name is no part of the candidate.
+CANDIDATE = r"(?<![A-Za-z0-9_+/.-])(?=[A-Za-z_+/.-]*+[0-9])[A-Za-z0-9_+/.-]{16,}+(?!=[A-Za-z0-9_+/.-])={0,2}"
+# Access keys and tokens of well-known services, and JSON web tokens.
+KNOWN_FORMAT = (r"^((AKIA|ASIA)[0-9A-Z]{16}|gh[opsur]_[A-Za-z0-9]{36,}|github_pat_\w{22,}|glpat-[\w-]{20,}|npm_[A-Za-z0-9]{36}|"
+                r"xox[abeoprs]-[A-Za-z0-9-]{10,}|[rs]k_(live|test)_[A-Za-z0-9]{16,}|AIza[\w-]{35}|SG\.[\w-]{16,}\.[\w-]{16,}|"
+                r"eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]*)\.?$")
 FEATURES = ["length", "transitions", "digit_share", "symbol_share", "distinct_share", "dictionary_share", "path_marks", "named",
             "quoted", "address_around"]
 # Frequent short words and word parts of English and other European languages.
 DICTIONARY = ("the|and|ing|tion|ion|ent|ter|for|that|est|ver|mail|www|http|com|org|net|index|page|file|data|user|name|test|"
               "der|die|und|sch|ein|que|los|les|des|mente|ment|con|per|pro|pre|sub|able|ness|ful|log|web|img|html")
-# A credential's name right before its value, as in `api_key = "..."`.
-_NAMED = r"(?i)(token|secret|passw(or)?d|pwd|api[_\x20-]?key|access[_\x20-]?key|private[_\x20-]?key|credentials?|auth)[\w\x20-]{0,16}[\"']?\s*(:|=|=>|:=)\s*[\"']?$"
+# A credential's name right before its value, as in `api_key = "..."` or `Authorization: Bearer ...`.
+_NAMES = r"(?:token|secret|passw(?:or)?d|pwd|api[_\x20-]?key|access[_\x20-]?key|private[_\x20-]?key|credentials?|auth(?!ors?\b))"
+_ASSIGNED = _NAMES + r"[\w\x20-]{0,16}[\"']?\s*(?::=|=>|[:=])\s*"
+_NAMED = rf"(?i)({_ASSIGNED}[\"']?(bearer\s+|basic\s+)?|\bbearer\s+)$"
 _AROUND = 48
 
 
@@ -49,7 +57,8 @@ def candidates(text: Column) -> Column:
             "named": before.rlike(_NAMED).cast("double"), "quoted": after.isin("'", '"', "`").cast("double"),
             "address_around": (before.rlike("(://|@|www)\\S*$") | (after == "@")).cast("double"),
         }
-        return F.struct(start.alias("start"), m["end"].alias("end"), *[number[f].alias(f) for f in FEATURES])
+        return F.struct(start.alias("start"), m["end"].alias("end"), value.rlike(KNOWN_FORMAT).alias("known"),
+                        *[number[f].alias(f) for f in FEATURES])
 
     return F.transform(match_spans(text, CANDIDATE), describe)
 
@@ -57,11 +66,15 @@ def candidates(text: Column) -> Column:
 def labelled_by_assignment(found: DataFrame) -> DataFrame:
     """Label candidates where no labelled findings are at hand.
 
-    A value assigned to a credential's name with letters and digits in turn is a
-    secret (1); anything not assigned to such a name is none (0).
+    A known key format, or a value assigned to a credential's name with letters
+    and digits in turn, is a secret (1).  Anything not assigned to such a name is
+    none (0), unless letters and digits take turns in it: that may be a secret
+    without a name, and stays unlabelled.
     """
-    secret = (F.col("named") == 1) & (F.col("transitions") > 0.25) & (F.col("path_marks") < 4)
-    return found.withColumn("label", F.when(secret, 1.0).when(F.col("named") == 0, 0.0)).where("label is not null")
+    secret = F.col("known") | (F.col("named") == 1) & (F.col("transitions") > 0.25) & (F.col("path_marks") < 4)
+    # Each symbol between words or numbers makes two transitions of its own.
+    mixed = (F.col("transitions") - 2 * F.col("symbol_share") > 0.25) & (F.col("path_marks") < 4)
+    return found.withColumn("label", F.when(secret, 1.0).when((F.col("named") == 0) & ~mixed, 0.0)).where("label is not null")
 
 
 def scan_secrets(df: DataFrame, text_col: str = "text", out_col: str = "secrets", findings: DataFrame | None = None,
@@ -71,7 +84,7 @@ def scan_secrets(df: DataFrame, text_col: str = "text", out_col: str = "secrets"
     `findings` holds the FEATURES of labelled candidates and a label (1.0 secret,
     0.0 not); without it, the texts' own candidates are labelled by
     `labelled_by_assignment`.  About `max_training_rows` of them train the
-    forest.  A null or empty text has no secrets.  A column named `out_col` is replaced.
+    forest.  Known key formats score 1 whatever the forest says.  A null or empty text has no secrets.  A column named `out_col` is replaced.
     """
     found = candidates(F.coalesce(F.col(text_col), F.lit("")))
     if findings is None:
@@ -81,7 +94,8 @@ def scan_secrets(df: DataFrame, text_col: str = "text", out_col: str = "secrets"
     sample = written(findings.sample(share, seed=3).select(*FEATURES, "label"), "secret-findings")
     probability = random_forest(sample, FEATURES)
     scored = F.transform(found, lambda c: F.struct(
-        c["start"].alias("start"), c["end"].alias("end"), probability(lambda f: c[f]).alias("score")))
+        c["start"].alias("start"), c["end"].alias("end"),
+        F.when(c["known"], 1.0).otherwise(probability(lambda f: c[f])).alias("score")))
     return df.withColumn(out_col, F.filter(scored, lambda c: c["score"] >= threshold))
 
 

@@ -34,3 +34,20 @@ def test_finds_and_redacts(spark):
 
 def test_empty_table(spark):
     assert secret_scan.scan_secrets(spark.createDataFrame([], "text string")).count() == 0
+
+
+def found_values(spark, texts):
+    """The values found in each text, next to many texts with and without a named token."""
+    rows = [r[:2] for r in made(300, 2)] + [(1000 + i, t) for i, t in enumerate(texts)]
+    found = secret_scan.scan_secrets(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id >= 1000").collect()
+    return [[r.text[s.start:s.end] for s in r.secrets] for r in sorted(found, key=lambda r: r.doc_id)]
+
+
+def test_other_names_and_known_formats(spark):
+    rng = random.Random(4)
+    key = "".join(rng.choice("0123456789abcdef") for _ in range(40))
+    mixed = "".join(rng.choice("ABCDEFGHJKLMNPQRSTUVWXYZabcdefghkmnpqrstuvwxyz23456789") for _ in range(36))
+    aws, hub, web = "AKIA" + mixed[:16].upper(), "ghp_" + mixed, f"eyJ{mixed}.eyJ{mixed}.{key}"
+    texts = {f"export API_KEY={key} now": key, f"see /page?access_token={key}&x=1": key, f"Authorization: Bearer {key}": key,
+             f"sent as Bearer {key} then": key, f"we saw {aws} there": aws, f"and {hub} too": hub, f"or {web} here": web}
+    assert found_values(spark, texts) == [[v] for v in texts.values()]
