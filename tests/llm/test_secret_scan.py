@@ -51,3 +51,10 @@ def test_other_names_and_known_formats(spark):
     texts = {f"export API_KEY={key} now": key, f"see /page?access_token={key}&x=1": key, f"Authorization: Bearer {key}": key,
              f"sent as Bearer {key} then": key, f"we saw {aws} there": aws, f"and {hub} too": hub, f"or {web} here": web}
     assert found_values(spark, texts) == [[v] for v in texts.values()]
+
+
+def test_short_passwords_with_any_characters(spark):
+    texts = {'password = "Tr0ub4dor&3" here': "Tr0ub4dor&3", "at db://admin:s3cr!t;x@host/db now": "s3cr!t;x", "my_pwd='open sesame'": "open sesame",
+             "PASSWORD=letmein": "letmein", r'{"password": "a\"b c", "n": 1}': r'a\"b c', "see ?password=k9&3x&user=me": "k9&3x"}
+    prose = ["The secret: she left early.", "The author: Anna Smith", "see http://example.org:8080/a and b@c.org"]
+    assert found_values(spark, [*texts, *prose]) == [[v] for v in texts.values()] + [[]] * 3
