@@ -4,9 +4,10 @@ A text is a row of words; longer runs without white space are cut into pieces of
 24 characters.  A window of K words is a closed syncmer if, of the pairs of
 neighbouring words in it, the one with the smallest hash is the first or the
 last.  Whether a window is chosen depends on nothing outside it, so two texts
-that share a passage choose the same anchors in it.  The fingerprint keeps the
-smallest anchor hashes; their overlap estimates the Jaccard likeness of the
-texts' anchors.  Only column functions are used.
+that share a passage choose the same anchors in it.  The fingerprint is the list
+of all anchors with their positions.  Two texts are as alike as the share of
+anchors that pair up; anchors that occur repeatedly pair up in the order of their
+positions.  Only column functions are used.
 """
 
 from __future__ import annotations
@@ -52,22 +53,25 @@ def _closed(pairs: Column, i: Column) -> Column:
     return edge <= inner
 
 
-def fingerprint(text: Column, size: int = 64) -> Column:
-    """array<int>: the `size` smallest distinct anchor hashes.  Equal texts have equal fingerprints."""
-    hashes = F.transform(anchors(F.coalesce(text, F.lit(""))), lambda a: a["hash"])
-    return F.slice(F.sort_array(F.array_distinct(hashes)), 1, size)
+def numbered(hashes: Column) -> Column:
+    """array<long>: every anchor hash with the number of equal ones before it, so that all values differ."""
 
+    def number(ordered: Column) -> Column:
+        return F.transform(ordered, lambda h, i: F.shiftleft(h.cast("long"), 32) + F.when(
+            (i > 0) & (F.get(ordered, i - 1) == h), i + 1 - F.array_position(ordered, h)).otherwise(F.lit(0)))
 
-def likeness(a: Column, b: Column, size: int = 64) -> Column:
-    """Estimated share of common anchors (0 to 1) from two fingerprints; 1 for two empty texts."""
-    both = F.slice(F.sort_array(F.array_union(a, b)), 1, size)
-    common = F.size(F.array_intersect(F.array_intersect(a, b), both))
-    return F.when(F.size(both) == 0, 1.0).otherwise(common / F.size(both))
+    return _with(F.sort_array(hashes), number)
 
 
-def as_text(fingerprint_col: Column) -> Column:
-    """Eight hexadecimal digits per hash."""
-    return F.array_join(F.transform(fingerprint_col, lambda h: F.lpad(F.hex(h.cast("long").bitwiseAND(0xFFFFFFFF)), 8, "0")), "")
+def likeness(a: Column, b: Column) -> Column:
+    """Share of anchors (0 to 1) that two texts have in common, from their numbered hashes; 1 for two empty texts."""
+    return _with(F.size(F.array_intersect(a, b)), lambda common: F.when(F.size(a) + F.size(b) == 0, 1.0).otherwise(
+        common / (F.size(a) + F.size(b) - common)))
+
+
+def digest(fingerprint: Column) -> Column:
+    """32 hexadecimal digits for all anchors and positions.  Equal fingerprints have equal digests."""
+    return F.concat(*[F.lpad(F.hex(F.xxhash64(F.lit(seed), fingerprint)), 16, "0") for seed in (1, 2)])
 
 
 def following(documents: DataFrame) -> DataFrame:
@@ -84,25 +88,26 @@ def following(documents: DataFrame) -> DataFrame:
         F.floor(F.coalesce("prev_n", "last.n") / 4).cast("int").alias("taken"))
 
 
-def compare_with_edits(documents: DataFrame, size: int = 64) -> DataFrame:
-    """Fingerprints of every document and of an edited copy, and their likeness.
+def compare_with_edits(documents: DataFrame) -> DataFrame:
+    """Digests of the fingerprints of every document and of an edited copy, and their likeness.
 
     The edited copy ends in the start of the next document (by doc_id) instead
     of its own last quarter.  Null texts count as empty.  Rows without doc_id
     have no place in the order and are left out; of rows that share a doc_id the
     first text in order stands for the document that others take from.
     """
-    texts = (documents.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-             .withColumn("print", fingerprint(F.col("text"), size)))
+    texts = documents.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     heads = (texts.join(following(documents), "doc_id")
              .select(F.col("of").alias("doc_id"), F.substring("text", F.lit(1), F.col("taken")).alias("head"),
-                     F.col("print").alias("next_print"))
-             .groupBy("doc_id").agg(F.min(F.struct("head", "next_print")).alias("next")))
+                     F.transform(anchors(F.col("text")), lambda a: a["hash"]).alias("hashes"))
+             .groupBy("doc_id").agg(F.min(F.struct("head", "hashes")).alias("next")))
     n = F.length("text")
     quarter = F.floor(n / 4).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n - quarter), F.substring("next.head", F.lit(1), quarter))
-    return (texts.join(heads, "doc_id").withColumn("edited", edited).withColumn("edited_print", fingerprint(F.col("edited"), size))
+    return (texts.join(heads, "doc_id").withColumn("edited", edited)
+            .withColumns({"print": anchors(F.col("text")), "edited_print": anchors(F.col("edited"))})
+            .withColumn("own", numbered(F.col("print.hash")))
             .select("doc_id", n.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-                    as_text(F.col("print")).alias("fingerprint"), as_text(F.col("edited_print")).alias("edited_fingerprint"),
-                    likeness(F.col("print"), F.col("edited_print"), size).alias("near_edited"),
-                    likeness(F.col("print"), F.col("next.next_print"), size).alias("near_next")))
+                    digest(F.col("print")).alias("fingerprint"), digest(F.col("edited_print")).alias("edited_fingerprint"),
+                    likeness(F.col("own"), numbered(F.col("edited_print.hash"))).alias("near_edited"),
+                    likeness(F.col("own"), numbered(F.col("next.hashes"))).alias("near_next")))

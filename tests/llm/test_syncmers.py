@@ -45,3 +45,16 @@ def test_single_and_empty(spark):
     one = syncmers.compare_with_edits(spark.createDataFrame([(1, "only one text here")], "doc_id long, text string")).collect()
     assert len(one) == 1 and one[0].near_next == 1.0
     assert syncmers.compare_with_edits(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_small_changes_and_shared_passages_in_long_texts(spark):
+    rng = random.Random(8)
+    first, second = ([f"w{rng.randrange(50_000)}" for _ in range(6_000)] for _ in range(2))
+    second[3_000:3_060] = first[1_000:1_060]
+    changed = first[:2_000] + second[:50] + first[2_050:]
+    rows = spark.createDataFrame([(1, " ".join(first)), (2, " ".join(second))], "doc_id long, text string")
+    assert all(0.002 < r.near_next < 0.01 for r in syncmers.compare_with_edits(rows).collect())
+    marks = [syncmers.numbered(F.transform(syncmers.anchors(F.lit(" ".join(t))), lambda a: a["hash"])) for t in (first, changed, first * 2)]
+    row = spark.range(1).select(*[m.alias(f"m{i}") for i, m in enumerate(marks)]).select(
+        syncmers.likeness(F.col("m0"), F.col("m1")).alias("changed"), syncmers.likeness(F.col("m0"), F.col("m2")).alias("twice")).first()
+    assert 0.97 < row.changed < 1 and 0.49 < row.twice < 0.51
