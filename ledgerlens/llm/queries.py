@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import (byte_bpe, html_text, personal_data as personal, secret_scan, shingle_join, source_mixture as mixture, syncmers,
+from ledgerlens.llm import (byte_bpe, html_text, personal_data as personal, ranked_search, secret_scan, shingle_join, source_mixture as mixture, syncmers,
                             topk_search, toxicity, warc_bundles)
 from ledgerlens.llm.tables import read_table
 
@@ -78,3 +78,9 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shingle count and near-duplicate group of every document."""
     return shingle_join.link_documents(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark passage best by their words."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return ranked_search.search(read_table(spark, data_dir, "benchmark"), documents)
