@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ledgerlens.llm.components import components
-from ledgerlens.llm.tables import written
+from ledgerlens.llm.tables import small_batches, written
 
 WORDS = 5
 _COMMON = 24  # a signature shared by more sets is common
@@ -237,17 +237,17 @@ def _linked(pairs: DataFrame, sets: DataFrame, df: DataFrame, text_col: str) ->
 
     @F.arrow_udf("boolean")
     def possible(x: pa.Array, y: pa.Array, total: pa.Array) -> pa.Array:
-        return pa.array([9 * least_difference(a, b) <= n for a, b, n in zip(x.to_pylist(), y.to_pylist(), total.to_pylist())], pa.bool_())
+        return pa.array([9 * least_difference(a.as_buffer(), b.as_buffer()) <= n for a, b, n in zip(x, y, total.to_pylist())], pa.bool_())
 
     @F.arrow_udf("binary")
     def set_of(texts: pa.Array) -> pa.Array:
-        return pa.array([shingle_set(t).tobytes() for t in texts.to_pylist()], pa.binary())
+        return pa.array((shingle_set(t.as_py()).tobytes() for t in texts), pa.binary())
 
     @F.arrow_udf("boolean")
     def alike(x: pa.Array, y: pa.Array) -> pa.Array:
         out = []
-        for a, b in zip(x.to_pylist(), y.to_pylist()):
-            a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+        for a, b in zip(x, y):
+            a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
             common = len(np.intersect1d(a, b, assume_unique=True))
             out.append(100 * common >= 80 * (len(a) + len(b) - common))
         return pa.array(out, pa.bool_())
@@ -274,7 +274,11 @@ def link_documents(df: DataFrame, text_col: str = "text") -> DataFrame:
     Rows that share a doc_id count as one document with several texts; rows
     without doc_id are left out.
     """
-    df = df.where("doc_id is not null")
+    with small_batches(df.sparkSession):
+        return _link_documents(df.where("doc_id is not null"), text_col)
+
+
+def _link_documents(df: DataFrame, text_col: str) -> DataFrame:
     sets = written(described(df, text_col), "shingles")
     classes = written(sets.where("digest is not null").groupBy("digest")
                       .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")), "classes")

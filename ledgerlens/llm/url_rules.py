@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.components import components
 from ledgerlens.llm.tables import written
 
 _LARGE, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -75,26 +74,56 @@ def fitting_rules(places: DataFrame, rules: DataFrame) -> DataFrame:
             .select("host", "path", "best.rule", "best.verdict"))
 
 
+def alias_groups(links: DataFrame) -> DataFrame:
+    """node, group: the connected components of the links (a, b); a group is named by one of its nodes.
+
+    In every round each node joins the neighbour with the most links (equal ones: the
+    largest hash) or stays, and nodes that joined the same one become one node.  A hub
+    takes all its neighbours at once and chains shrink by a constant share, so the
+    links left, and with them the work, shrink geometrically.
+    """
+    links = written(links.union(links.select("b", "a")).where("a <> b").distinct(), "alias-links")
+    steps = []
+    while not links.isEmpty():
+        nodes = links.groupBy("a").agg(F.struct(F.count(F.lit(1)).alias("links"), F.xxhash64(F.lit(len(steps)), "a").alias("hash"),
+                                                F.col("a").alias("node")).alias("rank"))
+        near = links.join(nodes.select(F.col("a").alias("b"), "rank"), "b").groupBy("a").agg(F.max("rank").alias("near"))
+        joined = written(nodes.join(near, "a").select(F.col("a").alias("node"), F.greatest("rank", "near")["node"].alias("group")), "alias-step")
+        steps.append(joined)
+        for end in ("a", "b"):
+            links = links.join(joined.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("group", end)
+        links = written(links.where("a <> b").select("a", "b").distinct(), "alias-links")
+    if not steps:
+        return links.select(F.col("a").alias("node"), F.col("b").alias("group"))
+    groups = steps.pop()
+    while steps:
+        later = groups.select(F.col("node").alias("group"), F.col("group").alias("later"))
+        groups = steps.pop().join(later, "group", "left").select("node", F.coalesce("later", "group").alias("group"))
+    return groups
+
+
 def judge(pages: DataFrame, rules: DataFrame, links: DataFrame, url_col: str = "url") -> DataFrame:
     """Add host, path, rule (the one that fits, else null) and verdict (allow or block) to every row.
 
-    `links` has url and target.  Columns of these names in `pages` are replaced.
-    Null addresses and addresses without a host are allowed.  Repeated rows stay repeated.
+    `links` has url and target; linked addresses count even if they are not among the
+    pages.  Columns of these names in `pages` are replaced.  Null addresses and
+    addresses without a host are allowed.  Repeated rows stay repeated.
     """
     def placed(df: DataFrame, url: str) -> DataFrame:
+        """With host, path and `_node`, a short name of the address."""
         host, path = host_and_path(F.col(url))
-        return df.withColumns({"host": host, "path": path, "_address": address(F.col(url))})
+        return df.withColumns({"host": host, "path": path, "_node": F.unhex(F.md5(address(F.col(url))))})
 
     pages = placed(pages.drop("rule", "verdict"), url_col)
-    ends = links.select(address(F.col("url")).alias("a"), address(F.col("target")).alias("b")).where("a <> b")
-    found = written(components(ends), "aliases")
-    # Linked addresses count even if they are not among the pages.
-    known = placed(found.select(F.concat(F.lit("//"), "node").alias("node"), "component")
-                   .withColumn("node", F.concat(F.lit("x:"), "node")), "node")
+    ends = written(links.where(address(F.col("url")) != address(F.col("target"))).select("url", "target"), "stated-links")
+    known = placed(ends.select("url").union(ends.select("target")).distinct(), "url").select("_node", "host", "path").distinct()
     fitting = written(fitting_rules(pages.select("host", "path").union(known.select("host", "path")), rules), "fitting-rules")
+    node = {end: F.unhex(F.md5(address(F.col(end)))) for end in ("url", "target")}
+    groups = written(alias_groups(ends.select(node["url"].alias("a"), node["target"].alias("b"))).withColumnRenamed("node", "_node"), "aliases")
     # "allow" comes before "block".
-    decided = known.join(fitting, ["host", "path"]).groupBy("component").agg(F.min("verdict").alias("alias_verdict"))
-    inherited = found.join(decided, "component").select(F.col("node").alias("_address"), "alias_verdict")
-    judged = pages.join(fitting, ["host", "path"], "left").join(inherited, "_address", "left")
+    decided = (groups.join(known.join(fitting, ["host", "path"]).select("_node", "verdict"), "_node")
+               .groupBy("group").agg(F.min("verdict").alias("alias_verdict")))
+    inherited = groups.join(decided, "group").select("_node", "alias_verdict")
+    judged = pages.join(fitting, ["host", "path"], "left").join(inherited, "_node", "left")
     return (judged.withColumn("verdict", F.coalesce("verdict", "alias_verdict", F.lit("allow")))
-            .drop("_address", "alias_verdict"))
+            .drop("_node", "alias_verdict"))
