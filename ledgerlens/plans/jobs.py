@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import (arrivals, churn, cleaning, cohorts, customers, kpis, leakage,
+from ledgerlens.operators import (affinity, arrivals, churn, cleaning, cohorts, customers, kpis, leakage,
                                   predictions, profiling, retention, revenue, reversals, rfm, warehouse)
 from ledgerlens.plans.snapshots import clean_lines_snapshot
 from ledgerlens.session import checkpoint_root, scratch_path
@@ -482,6 +482,11 @@ def rfm_segment_history(spark, data_dir, out_dir: str | None = None):
     return _publish(spark, rfm.rfm_segment_history(clean(spark, data_dir)), _out(spark, out_dir, "rfm_segment_history"))
 
 
+def product_affinity(spark, data_dir):
+    """Products bought together on at least one invoice in a thousand."""
+    return affinity.product_affinity(clean(spark, data_dir))
+
+
 def net_cancelled_sales(spark, data_dir):
     return reversals.net_cancelled_sales(raw(spark, data_dir))
 
@@ -543,18 +548,27 @@ def stream_clean_staging(spark, data_dir, out_dir: str | None = None):
     return read_staging(spark, f"{base}/staging")
 
 
+def stream_inactivity_alerts(spark, data_dir, out_dir: str | None = None):
+    """Stream the raw lines, one file per batch, and keep the alerts about silent customers; returns the alerts that stand."""
+    from ledgerlens.sources.tables import table_path
+    from ledgerlens.streaming.inactivity import read_alerts, start_alert_stream
+
+    base = _out(spark, out_dir, "inactivity_alerts")
+    start_alert_stream(spark, table_path(data_dir, "invoice_lines") + "*", base, max_files_per_trigger=1).awaitTermination()
+    return read_alerts(spark, base)
+
+
 def incremental_clean_load(spark, data_dir, out_dir: str | None = None):
-    """Stage everything that arrived before the newest night, then refresh the clean table from
-    the newest night's extract alone; returns the refreshed clean table."""
-    from ledgerlens.plans.incremental import latest_night, refresh_clean_table
-    from ledgerlens.streaming.staging import merge_batch
+    """Bring the clean table under `out_dir` up to date; returns it.
+
+    Only extract files that no earlier run with this `out_dir` has read are read, one after the other.
+    """
+    from ledgerlens.plans.incremental import read_refreshed_table, start_refresh
+    from ledgerlens.sources.tables import table_path
 
     base = _out(spark, out_dir, "incremental_run")
-    lines = raw(spark, data_dir)
-    night = latest_night(lines)
-    merge_batch(spark, lines.where(F.to_date("ingested_at") < night), 0, f"{base}/staging", f"{base}/quarantine")
-    return refresh_clean_table(spark, lines.where(F.to_date("ingested_at") >= night), 1, f"{base}/staging",
-                               f"{base}/quarantine", f"{base}/clean_invoice_lines")
+    start_refresh(spark, table_path(data_dir, "invoice_lines") + "*", base, max_files_per_trigger=1).awaitTermination()
+    return read_refreshed_table(spark, base)
 
 
 def export_analysis_tables(spark, data_dir, out_dir: str | None = None):
