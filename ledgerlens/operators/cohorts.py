@@ -103,9 +103,8 @@ def cohort_matrix_30d(counts: DataFrame) -> DataFrame:
     indexes = counts.agg(F.array_sort(F.collect_set("cohort_index"))).scalar()
     grid = sizes.select("cohort_month", "cohort_size", F.explode(indexes).alias("cohort_index"))
     cells = grid.join(counts, ["cohort_month", "cohort_index"], "left")
-    share = F.bround(F.try_divide(F.col("customers").cast("decimal(38,10)"),
-                                  F.col("cohort_size").cast("decimal(38,10)")), 3) * 100
-    return (cells.select("cohort_month", "cohort_index", share.cast("double").alias("retention_pct"))
+    share = pct("customers", "cohort_size", 1, half_even=True)
+    return (cells.select("cohort_month", "cohort_index", share.alias("retention_pct"))
             .orderBy("cohort_month", "cohort_index"))
 
 

@@ -18,13 +18,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import (affinity, arrivals, churn, cleaning, cohorts, customers, kpis, leakage,
-                                  predictions, profiling, retention, revenue, reversals, rfm, warehouse)
+from ledgerlens.operators import (affinity, arrivals, churn, cleaning, cohorts, customers, kpis, leakage, list_prices,
+                                  predictions, profiling, retention, revenue, reversals, rfm, waiting, warehouse)
 from ledgerlens.plans.snapshots import clean_lines_snapshot
 from ledgerlens.session import checkpoint_root, scratch_path
 from ledgerlens.sources.sinks import write_csv, write_parquet
 from ledgerlens.sources.tables import (read_country_list, read_csv, read_customer_accounts,
-                                       read_invoice_lines)
+                                       read_invoice_lines, read_product_catalog)
 
 
 def raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -487,6 +487,14 @@ def product_affinity(spark, data_dir):
     return affinity.product_affinity(clean(spark, data_dir))
 
 
+def list_price_leakage(spark, data_dir):
+    return list_prices.list_price_leakage(clean(spark, data_dir), read_product_catalog(spark, data_dir))
+
+
+def time_to_next_order(spark, data_dir):
+    return waiting.time_to_next_order(clean(spark, data_dir))
+
+
 def net_cancelled_sales(spark, data_dir):
     return reversals.net_cancelled_sales(raw(spark, data_dir))
 
