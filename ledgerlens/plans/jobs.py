@@ -18,8 +18,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import (affinity, arrivals, churn, cleaning, cohorts, customers, kpis, leakage, list_prices,
-                                  predictions, profiling, retention, revenue, reversals, rfm, waiting, warehouse)
+from ledgerlens.operators import (affinity, arrivals, churn, cleaning, cohorts, cube, customers, kpis, leakage, list_prices,
+                                  predictions, profiling, retention, revenue, reversals, rfm, segment_sales,
+                                  waiting, warehouse)
 from ledgerlens.plans.snapshots import clean_lines_snapshot
 from ledgerlens.session import checkpoint_root, scratch_path
 from ledgerlens.sources.sinks import write_csv, write_parquet
@@ -487,6 +488,18 @@ def product_affinity(spark, data_dir):
     return affinity.product_affinity(clean(spark, data_dir))
 
 
+def revenue_by_segment_at_sale(spark, data_dir):
+    tx = clean(spark, data_dir)
+    return segment_sales.revenue_by_segment_at_sale(tx, shared(rfm.rfm_segment_history(tx)))
+
+
+def dashboard_cube(spark, data_dir, out_dir: str | None = None):
+    """Write the cells with their customer and order bitmaps; returns the figures of all cells and totals."""
+    tx = clean(spark, data_dir)
+    cells = cube.cube_cells(tx, shared(rfm.rfm_table_ntile(tx)))
+    return cube.dashboard_cube(_publish(spark, cells, _out(spark, out_dir, "dashboard_cells")))
+
+
 def list_price_leakage(spark, data_dir):
     return list_prices.list_price_leakage(clean(spark, data_dir), read_product_catalog(spark, data_dir))
 
