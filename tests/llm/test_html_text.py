@@ -1,5 +1,7 @@
 """Extraction on made-up pages."""
 
+import tracemalloc
+
 from ledgerlens.llm.html_text import extract_text, main_text
 
 LONG = "This sentence belongs to the article and is long enough to count. " * 3
@@ -43,6 +45,47 @@ def test_nothing_around_a_long_section_is_lost():
     assert main_text(page) == "\n".join([short, body, body])
 
 
+def test_a_form_around_the_whole_page():
+    body = " ".join(LONG.split())
+    for tag in ("article", "main", "div"):
+        page = f'<body><form action="/"><nav>Menu</nav><{tag}><h1>Title</h1><p>{LONG}</p><form><p>Mail</p></form></{tag}></form></body>'
+        assert main_text(page) == "Title\n" + body
+
+
+def test_names_that_repeat_a_heading():
+    body = " ".join(LONG.split())
+    page = (f'<article><h2 id="search">Search</h2><p>{LONG}</p><section id="related-work"><h2 id="related-work">Related work</h2>'
+            f'<p class="notice">Mind the step.</p><p>{LONG}</p></section><div class="notice">We use cookies</div></article>')
+    assert main_text(page) == "\n".join(["Search", body, "Related work", "Mind the step.", body])
+    listed = "".join(f'<article class="post category-search"><p>{LONG}</p></article>' for _ in range(3))
+    assert main_text(f"<body>{listed}</body>") == "\n".join([body] * 3)
+
+
+def test_reader_comments_after_the_article():
+    body = " ".join(LONG.split())
+    talk = f"<div><p>{LONG}</p><p>{LONG}</p></div>"
+    assert main_text(f"<body><article><h1>Title</h1><p>{LONG}</p></article>{talk}</body>") == "Title\n" + body
+    assert main_text(f"<main><h1>Title</h1><p>A lead.</p><article><p>{LONG}</p></article>{talk}</main>") == "Title\nA lead.\n" + body
+    nested = f'<article class="comment"><p>{LONG}</p></article>'
+    assert main_text(f"<article><p>{LONG}</p>{nested * 3}</article>") == body
+    teaser = "<article><p>Read this too</p></article>"
+    assert main_text(f"<body><div><p>{LONG}</p><p>{LONG}</p></div><div>{teaser * 2}</div></body>").startswith(body + "\n" + body)
+
+
+def test_elements_left_open():
+    body = " ".join(LONG.split())
+    assert main_text(f'<div><p class="notice">Cookies<p>{LONG}<p>{LONG}</div>') == body + "\n" + body
+    assert main_text(f'<ul><li class="ad">Buy<li>{LONG}<li>{LONG}</ul>') == body + "\n" + body
+    cells = 20_000
+    for tag in ("<td>", "<li>", "<div>", "<tr><td>", "<table><td>", "<p class=notice>x<p>"):
+        tracemalloc.start()
+        text = main_text("<table>" + f"{tag}some words " * cells)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert text.count("some words") == cells
+        assert peak < 2_000 * cells, tag
+
+
 def test_odd_rows(spark):
     df = spark.createDataFrame([(1, None), (2, ""), (3, PAGE), (3, PAGE), (4, "<" * 1000)], "page_id long, html string")
     rows = {r.page_id: r.text for r in extract_text(df.selectExpr("*", "7 as text")).collect()}
