@@ -13,7 +13,9 @@ of tasks that succeeded.
 from __future__ import annotations
 
 import base64
+import datetime
 import hashlib
+import re
 import struct
 import urllib.parse
 import uuid
@@ -27,6 +29,7 @@ from ledgerlens.session import scratch_path
 
 INDEX_SCHEMA = "page_id long, bundle string, frame_start long, frame_bytes long, record_start long, record_bytes long"
 _SKIPPABLE, _SEEKABLE = 0x184D2A5E, 0x8F92EAB1
+_NOT_IN_HEADER = re.compile(r"[\x00-\x1f\x7f]|^ +| +$")
 
 
 def _store(path: str):
@@ -86,33 +89,47 @@ def seek_table(data: bytes) -> list[tuple[int, int, int]]:
     return out
 
 
-def warc_record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
-    """A response record, or a revisit record that has the headers of the page but not its payload."""
+def header_value(url: str | None) -> str:
+    """The address as it stands, but for control characters and outer spaces, which a header cannot hold."""
+    return _NOT_IN_HEADER.sub(lambda m: urllib.parse.quote(m[0]), url or "")
+
+
+def warc_record(page_id: int | None, url: str | None, payload: bytes, digest: str, date: str, refers_to: int | None,
+                refers_to_url: str | None) -> bytes:
+    """A response record, or a revisit record that has the headers of the page but not its payload.
+
+    Every record has an id of its own, also where a page occurs twice.  Page ids
+    stand in headers of their own; a revisit names its original by address and date.
+    """
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
-    head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{page_id}>",
-            "WARC-Target-URI: " + urllib.parse.quote(url or "", safe="%/:=&?~#+!$,;'@()*[]"),
+    head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <{uuid.uuid4().urn}>",
+            f"WARC-Date: {date}", "WARC-Target-URI: " + header_value(url),
             "WARC-Payload-Digest: sha1:" + base64.b32encode(bytes.fromhex(digest)).decode()]
+    if page_id is not None:
+        head.append(f"Page-ID: {page_id}")
     if refers_to is not None:
-        head += [f"WARC-Refers-To: <urn:page:{refers_to}>",
+        head += ["WARC-Refers-To-Target-URI: " + header_value(refers_to_url), f"WARC-Refers-To-Date: {date}", f"Refers-To-Page-ID: {refers_to}",
                  "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"]
     head += ["Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}"]
     return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
+def record_headers(record: bytes) -> dict[str, str]:
+    return dict(line.split(": ", 1) for line in record.partition(b"\r\n\r\n")[0].decode().split("\r\n")[1:])
+
+
 def parse_record(record: bytes) -> dict:
-    """Headers, payload (None for a revisit), its full length and digest, and the page referred to."""
-    head, _, rest = record.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
+    """Address as written, payload (None for a revisit), its full length and digest, and the page referred to."""
+    fields, rest = record_headers(record), record.partition(b"\r\n\r\n")[2]
     http, _, payload = rest[:int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    refers_to = fields.get("WARC-Refers-To")
+    revisit = fields["WARC-Type"] == "revisit"
     given = base64.b32decode(fields["WARC-Payload-Digest"].removeprefix("sha1:")).hex()
-    if refers_to is None and hashlib.sha1(payload).hexdigest() != given:
+    if not revisit and hashlib.sha1(payload).hexdigest() != given:
         raise ValueError(f"damaged payload in {fields['WARC-Record-ID']}")
-    return {"url": urllib.parse.unquote(fields["WARC-Target-URI"]), "record_type": fields["WARC-Type"], "payload_digest": given,
+    return {"url": fields["WARC-Target-URI"], "record_type": fields["WARC-Type"], "payload_digest": given,
             "payload_bytes": int(http.decode().rpartition("Content-Length: ")[2]),
-            "refers_to": int(refers_to[len("<urn:page:"):-1]) if refers_to else None,
-            "payload": None if refers_to else payload}
+            "refers_to": int(fields["Refers-To-Page-ID"]) if revisit else None, "payload": None if revisit else payload}
 
 
 def _payload() -> Column:
@@ -120,26 +137,33 @@ def _payload() -> Column:
 
 
 def revisits(pages: DataFrame, min_bytes: int = 1_000) -> DataFrame:
-    """page_id and refers_to of pages whose payload of at least `min_bytes` equals that of a page with a larger id."""
-    digests = (pages.select("page_id", _payload().alias("p")).where(F.octet_length("p") >= min_bytes)
-               .select("page_id", F.sha1("p").alias("digest")))
-    shared = (digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.min("page_id").alias("least"))
-              .where("least < refers_to").drop("least"))
-    return digests.join(shared, "digest").where("page_id < refers_to").select("page_id", "refers_to").distinct()
+    """Pages whose payload of at least `min_bytes` equals that of a page with a larger id: page_id, refers_to, refers_to_url.
+
+    If the page referred to has several rows, the address is the largest of theirs.
+    """
+    digests = (pages.select("page_id", "url", _payload().alias("p")).where(F.octet_length("p") >= min_bytes)
+               .select("page_id", "url", F.sha1("p").alias("digest")))
+    shared = (digests.where("page_id is not null").groupBy("digest")
+              .agg(F.max(F.struct("page_id", "url")).alias("last"), F.min("page_id").alias("least"))
+              .where("least < last.page_id").select("digest", F.col("last.page_id").alias("refers_to"), F.col("last.url").alias("refers_to_url")))
+    return digests.drop("url").join(shared, "digest").where("page_id < refers_to").drop("digest").distinct()
 
 
 def write_bundles(pages: DataFrame, folder: str | None = None, frame_bytes: int = 1 << 20,
-                  bundle_bytes: int = 1 << 28, min_revisit_bytes: int = 1_000) -> DataFrame:
+                  bundle_bytes: int = 1 << 28, min_revisit_bytes: int = 1_000,
+                  fetched: datetime.datetime | None = None) -> DataFrame:
     """Write a record per page (page_id, url, html) and return the index of all records.
 
     A null html is an empty payload, a null url an empty one.  Repeated rows
-    give repeated records.  Without `folder` the bundles go to a fresh folder
+    give repeated records, each with an id of its own.  `fetched` (with a time
+    zone) is the date of all records, by default the time of the call.  Without `folder` the bundles go to a fresh folder
     under the shared checkpoint folder.
     """
     folder = folder or scratch_path(pages.sparkSession, "warc")
     rows = (pages.select("page_id", "url", _payload().alias("payload"))
             .join(revisits(pages, min_revisit_bytes), "page_id", "left")
             .withColumn("digest", F.sha1("payload")))
+    date = (fetched or datetime.datetime.now(datetime.UTC)).astimezone(datetime.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     kinds = {"page_id": pa.int64(), "bundle": pa.string()}
     names = [c.split()[0] for c in INDEX_SCHEMA.split(", ")]
 
@@ -150,7 +174,7 @@ def write_bundles(pages: DataFrame, folder: str | None = None, frame_bytes: int
             for row in batch.to_pylist():
                 writer = writer or BundleWriter(folder, frame_bytes)
                 found += writer.add(row["page_id"], warc_record(row["page_id"], row["url"], row["payload"], row["digest"],
-                                                                row["refers_to"]))
+                                                                date, row["refers_to"], row["refers_to_url"]))
                 if writer.written >= bundle_bytes:
                     found += writer.close()
                     writer = None

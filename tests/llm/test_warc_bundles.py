@@ -29,6 +29,17 @@ def test_round_trip(spark, tmp_path):
         assert {(a, b) for a, b, _ in frames} == known
 
 
+def test_addresses_and_mandatory_headers():
+    digest = hashlib.sha1(b"x").hexdigest()
+    for url, stored in [("http://a/x%20y?q=ü&r=a b", None), ("http://a/\r\nWARC-Type: x", "http://a/%0D%0AWARC-Type: x"), (" a ", "%20a%20"), (None, "")]:
+        records = [warc.warc_record(7, url, b"x", digest, "2024-05-06T07:08:09Z", refers_to, url) for refers_to in (None, None, 9)]
+        heads = [warc.record_headers(r) for r in records]
+        assert len({h["WARC-Record-ID"] for h in heads}) == 3
+        assert {h["WARC-Date"] for h in heads} == {"2024-05-06T07:08:09Z"}
+        assert [warc.parse_record(r)["url"] for r in records] == [url if stored is None else stored] * 3
+        assert [warc.parse_record(r)["refers_to"] for r in records] == [None, None, 9]
+
+
 def test_empty_table(spark):
     index = warc.write_bundles(spark.createDataFrame([], "page_id long, url string, html string"))
     assert warc.read_records(index).count() == 0
