@@ -67,11 +67,12 @@ class SeverityModel:
 
 
 def fit_severity(documents: DataFrame, labels: DataFrame, max_rows: int = 8_000,
-                 max_features: int = 256, min_documents: int = 4) -> SeverityModel:
+                 min_documents: int = 4) -> SeverityModel:
     """Fit on at most about `max_rows` labelled documents, chosen by a hash of doc_id.
 
-    The vocabulary (at most `max_features`) is taken from that sample too, so what
-    reaches the driver is bounded by these parameters.  Rows without a label or
+    The vocabulary is every feature of that sample in at least `min_documents`
+    toxic texts and at least e times as frequent there as in clean ones.  What
+    reaches the driver is bounded by the sample: per text, its known features.  Rows without a label or
     text do not take part; without toxic or without clean rows nothing is learnt.
     """
     labels = labels.where("toxic is not null and doc_id is not null").select("doc_id", "toxic").distinct()
@@ -92,57 +93,58 @@ def fit_severity(documents: DataFrame, labels: DataFrame, max_rows: int = 8_000,
     seen = (rows.select("toxic", F.explode(features_of("text")).alias("feature")).groupBy("feature")
             .agg(F.count_if(F.col("toxic") > 0).alias("t"), F.count_if(F.col("toxic") <= 0).alias("c")))
     lift = F.log(((F.col("t") + 0.5) / (toxic + 1)) / ((F.col("c") + 0.5) / (clean + 1)))
-    # At least e times as frequent in toxic texts; those that mark most texts come first.
-    chosen = [r.feature for r in seen.where((F.col("t") >= min_documents) & (lift >= 1)).select("feature", (F.col("t") * lift).alias("gain"))
-              .orderBy(F.desc("gain"), "feature").limit(max_features).collect()]
+    chosen = [r.feature for r in seen.where((F.col("t") >= min_documents) & (lift >= 1)).select("feature").orderBy("feature").collect()]
     if not chosen:
         return SeverityModel()
     known = SeverityModel(dict.fromkeys(chosen, 1.0))
     shared = documents.sparkSession.sparkContext.broadcast(known)
 
-    @F.arrow_udf("array<int>")
+    number = {f: i for i, f in enumerate(chosen)}
+
+    @F.arrow_udf("map<int, int>")
     def counts_of(texts: pa.Array) -> pa.Array:
-        found = (shared.value.counts(t) for t in texts.to_pylist())
-        return pa.array([[c[f] for f in chosen] if c else [] for c in found], pa.list_(pa.int32()))
+        return pa.array([[(number[f], n) for f, n in shared.value.counts(t).items()] for t in texts.to_pylist()], pa.map_(pa.int32(), pa.int32()))
 
     kept = rows.select("toxic", counts_of("text").alias("counts")).collect()
-    counts = np.array([r.counts or [0] * len(chosen) for r in kept], dtype=np.float32)
     is_toxic = np.array([r.toxic > 0 for r in kept])
-    marked = counts.sum(axis=1)
+    marked = np.array([sum(r.counts.values()) for r in kept])
     grade = np.where(is_toxic, 1 + (marked > np.median(marked[is_toxic])), 0)
-    weights, thresholds = _cumulative_link(np.log1p(counts), grade)
+    entries = np.array([(i, f, n) for i, r in enumerate(kept) for f, n in r.counts.items()], dtype=np.int64).reshape(-1, 3)
+    weights, thresholds = _cumulative_link(entries[:, 0], entries[:, 1], np.log1p(entries[:, 2]), len(chosen), grade)
     return SeverityModel(dict(zip(chosen, map(float, weights))), thresholds)
 
 
-def _cumulative_link(x: np.ndarray, grade: np.ndarray, steps: int = 600, penalty: float = 1e-4):
-    """Shared weights and two ordered thresholds by gradient ascent (Adam) on the likelihood.
+def _cumulative_link(row: np.ndarray, feature: np.ndarray, value: np.ndarray, k: int, grade: np.ndarray, steps: int = 600,
+                     penalty: float = 1e-4):
+    """Fits sparse rows, given as entries (row, feature, value) of k features.  Returns shared weights and two ordered thresholds by gradient ascent (Adam) on the likelihood.
 
     The thresholds are t1 = a and t2 = a + exp(b), so they stay in order.
     """
-    n, k = x.shape
+    n = len(grade)
     p = np.zeros(k + 2)
     p[k] = 1.0
     first, second = np.zeros_like(p), np.zeros_like(p)
     for step in range(1, steps + 1):
         gap = np.exp(p[k + 1])
-        score = x @ p[:k]
+        score = np.bincount(row, value * p[feature], n)
         above1, above2 = (1 / (1 + np.exp(-np.clip(score - t, -30, 30))) for t in (p[k], p[k] + gap))
         middle = np.maximum(above1 - above2, 1e-9)
         d1, d2 = above1 * (1 - above1), above2 * (1 - above2)
         # Derivatives of each row's log likelihood by (score - t1) and (score - t2).
         g1 = np.select([grade == 0, grade == 1], [-above1, d1 / middle], 0.0)
         g2 = np.select([grade == 1, grade == 2], [-d2 / middle, 1 - above2], 0.0)
-        gradient = np.concatenate([x.T @ (g1 + g2) / n - penalty * p[:k], [-(g1 + g2).mean(), -g2.mean() * gap]])
+        gradient = np.concatenate([np.bincount(feature, value * (g1 + g2)[row], k) / n - penalty * p[:k], [-(g1 + g2).mean(), -g2.mean() * gap]])
         first = 0.9 * first + 0.1 * gradient
         second = 0.999 * second + 0.001 * gradient**2
         p += 0.1 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
     return p[:k], (float(p[k]), float(p[k] + np.exp(p[k + 1])))
 
 
-def score_severity(df: DataFrame, model: SeverityModel, text_col: str = "text") -> DataFrame:
+def score_severity(df: DataFrame, model: SeverityModel, text_col: str = "text", prefix: str = "") -> DataFrame:
     """Add expected_severity (0 to 2), severity (most fitting grade) and is_toxic to every row.
 
-    A null or empty text is scored like one without any known word.
+    A null or empty text is scored like one without any known word.  Columns of
+    these names are replaced; `prefix` gives the new ones other names.
     """
     shared = df.sparkSession.sparkContext.broadcast(model)
 
@@ -152,6 +154,6 @@ def score_severity(df: DataFrame, model: SeverityModel, text_col: str = "text")
 
     p = F.col("_at_least")
     return (df.withColumn("_at_least", at_least(text_col))
-            .withColumn("expected_severity", p[0] + p[1])
-            .withColumn("severity", F.when(p[1] >= 0.5, 2).when(p[0] >= 0.5, 1).otherwise(0))
-            .withColumn("is_toxic", p[0] >= 0.5).drop("_at_least"))
+            .withColumn(prefix + "expected_severity", p[0] + p[1])
+            .withColumn(prefix + "severity", F.when(p[1] >= 0.5, 2).when(p[0] >= 0.5, 1).otherwise(0))
+            .withColumn(prefix + "is_toxic", p[0] >= 0.5).drop("_at_least"))

@@ -33,6 +33,24 @@ def test_held_out_accuracy_and_order(spark):
     assert sum(mild) < sum(severe)
 
 
+def test_every_telling_word_counts(spark):
+    """Hundreds of rare insults, made up for the test: each is learnt from a few texts."""
+    rng = random.Random(5)
+    rare = ["".join(rng.choice("bdfgklmnprstvz") + rng.choice("aeiou") for _ in range(4)) for _ in range(300)]
+    texts = [(" ".join(rng.choices(NEUTRAL, k=30) + [word]), 1) for word in rare for _ in range(5)]
+    texts += [(" ".join(rng.choices(NEUTRAL, k=30)), 0) for _ in range(3_000)]
+    rows = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "doc_id long, text string, toxic int")
+    model = toxicity.fit_severity(rows.drop("toxic"), rows.select("doc_id", "toxic"))
+    assert all(model.at_least(f"loran {word} misel")[0] > 0.5 for word in rare)
+    assert model.at_least("loran misel")[0] < 0.5
+
+
+def test_columns_of_the_input_can_be_kept(spark):
+    one = spark.createDataFrame([(1, "anything", "mine")], "doc_id long, text string, severity string")
+    row = toxicity.score_severity(one, toxicity.SeverityModel(), prefix="found_").first()
+    assert (row.severity, row.found_severity, row.found_is_toxic) == ("mine", 0, False)
+
+
 def test_nothing_to_learn(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, toxic int")
     model = toxicity.fit_severity(empty.drop("toxic"), empty.select("doc_id", "toxic"))
