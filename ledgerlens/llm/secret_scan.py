@@ -15,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.spans import match_spans, replace_spans
-from ledgerlens.llm.tables import written
+from ledgerlens.llm.spans import bound, match_spans, replace_spans
+from ledgerlens.llm.tables import hash_share, written
 from ledgerlens.llm.trees import random_forest
 
 # An equals sign ends a name, as in `API_KEY=...`, or pads a value; the name is no part of the candidate.
@@ -46,11 +46,6 @@ def _share(part: Column, value: Column) -> Column:
     return F.length(part) / F.greatest(F.length(value), F.lit(1))
 
 
-def _with(value: Column, use) -> Column:
-    """use(value) with the value computed once."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
 def candidates(text: Column) -> Column:
     """array<struct<start, end, features...>> of all candidates; positions count code points."""
 
@@ -60,14 +55,14 @@ def candidates(text: Column) -> Column:
         in_url, in_quotes = lead.startswith("://"), lead.rlike("[\"'`]$")
         value = F.when(in_url, F.regexp_replace(rest, "@$", "")).when(in_quotes, F.regexp_replace(rest, "[\"'`]$", "")).otherwise(
             F.regexp_replace(rest, "[,;.)\\]}>']+$", ""))
-        return _with(F.struct(value.alias("value"), (m["start"] + F.length(lead)).alias("start"), (lead != "").alias("assigned"),
-                              (in_url | lead.endswith("=")).alias("tight")), features)
+        return bound(F.struct(value.alias("value"), (m["start"] + F.length(lead)).alias("start"), (lead != "").alias("assigned"),
+                              (in_url | lead.endswith("=")).alias("tight"), F.right(F.concat(m["before"], lead), F.lit(_AROUND)).alias("before"),
+                              F.substring(F.concat(m["value"], m["after"]), F.length(lead) + F.length(value) + 1, F.lit(1)).alias("after")),
+                     features)
 
     def features(m: Column) -> Column:
-        value, start = m["value"], m["start"]
+        value, start, before, after = m["value"], m["start"], m["before"], m["after"]
         end = start + F.length(value)
-        before = F.substring(text, F.greatest(start - _AROUND, F.lit(0)) + 1, F.least(start, F.lit(_AROUND)))
-        after = F.substring(text, end + 1, F.lit(1))
         runs = F.regexp_replace(F.regexp_replace(F.regexp_replace(value, "[a-z]+", "a"), "[A-Z]+", "A"), "[0-9]+", "0")
         number = {
             "length": F.length(value).cast("double"), "transitions": _share(runs, value),
@@ -84,7 +79,7 @@ def candidates(text: Column) -> Column:
         return F.struct(start.alias("start"), end.alias("end"), value.rlike(KNOWN_FORMAT).alias("known"),
                         *[number[f].alias(f) for f in FEATURES])
 
-    return F.filter(F.transform(match_spans(text, PATTERN), describe), lambda c: c["end"] > c["start"])
+    return F.filter(F.transform(match_spans(text, PATTERN, _AROUND), describe), lambda c: c["end"] > c["start"])
 
 
 def example_texts(spark: SparkSession) -> DataFrame:
@@ -135,7 +130,7 @@ def scan_secrets(df: DataFrame, text_col: str = "text", out_col: str = "secrets"
         findings = labelled_by_assignment(own)
         examples = labelled_by_assignment(example_texts(df.sparkSession).select(F.explode(candidates(F.col("text"))).alias("c")).select("c.*"))
     share = min(1.0, max_training_rows / max(findings.count(), 1))
-    sample = findings.sample(share, seed=3).select(*FEATURES, "label")
+    sample = findings.where(hash_share(*FEATURES) < share).select(*FEATURES, "label")
     sample = written(sample if examples is None else sample.unionByName(examples.select(*FEATURES, "label")), "secret-findings")
     probability = random_forest(sample, FEATURES)
     scored = F.transform(found, lambda c: F.struct(

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.session import scratch_path
 
@@ -26,6 +27,11 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def hash_share(*cols: Column | str) -> Column:
+    """A number from 0 to below 1 by the values alone: samples chosen by it do not depend on partitions or retries."""
+    return F.pmod(F.xxhash64(*cols), F.lit(1_000_000)) / 1_000_000
+
+
 @contextmanager
 def small_batches(spark: SparkSession, size: str = "8m"):
     """Inside, Spark hands rows to Python in batches of at most `size`.
