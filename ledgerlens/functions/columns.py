@@ -82,12 +82,17 @@ def ratio(part: str | Column, whole: str | Column) -> Column:
     return F.try_divide(col(part).cast("double"), col(whole).cast("double"))
 
 
-def id_order(c: str | Column = "customer_id") -> list[Column]:
-    """Ascending order of identifiers: shorter text first, then by text.
+def id_keys(c: str | Column = "customer_id") -> list[Column]:
+    """What identifiers are ordered by: shorter text first, then by text.
 
     For digit strings this is numeric order.
     """
-    return [F.length(col(c)).asc(), col(c).asc()]
+    return [F.length(col(c)), col(c)]
+
+
+def id_order(c: str | Column = "customer_id") -> list[Column]:
+    """Ascending order of identifiers (see `id_keys`)."""
+    return [key.asc() for key in id_keys(c)]
 
 
 def money(c: str | Column, scale: int = 4) -> Column:

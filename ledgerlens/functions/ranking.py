@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.selection import percentiles
 from ledgerlens.session import checkpoint_root
 
 _PART = "_gr_part"
@@ -135,19 +136,6 @@ def ntile_of_rank(rank: Column, n: Column, k: int) -> Column:
     return F.when(rank <= big, first).otherwise(rest).cast("int")
 
 
-def rank_quintile(rank: Column, n: Column, k: int = 5) -> Column:
-    """Equal-frequency bucket of a rank: 1 + number of j in 1..k-1 with 1 + (n-1)j/k < rank.
-
-    This matches cutting ranks 1..n at the j/k quantiles with linear
-    interpolation, bins closed on the right.  Exact integer arithmetic.
-    """
-    terms = [F.when((n - 1) * j < (rank - 1) * k, 1).otherwise(0) for j in range(1, k)]
-    total = terms[0]
-    for t in terms[1:]:
-        total = total + t
-    return (total + 1).cast("int")
-
-
 def value_bucket(value: Column, edges: Sequence[Column]) -> Column:
     """1 + number of edges strictly below value (right-closed bins; ties stay together)."""
     total = F.lit(1)
@@ -162,31 +150,18 @@ def exact_percentiles(df: DataFrame, value_col: str, ps: Sequence[float],
 
     Spark's `percentile` aggregate holds every distinct value of a group in
     one task's memory.  Here repeated values are first counted (a partially
-    aggregated groupBy), the distinct values are ranked with a prefix sum of
-    their counts by `with_global_rank`, and the two order statistics around
-    position 1 + p(n-1) are read off.  Suitable for columns with as many
-    distinct values as rows, such as customer revenue.  Nulls on empty input.
+    aggregated groupBy), and the wanted values are found among them by
+    `selection.percentiles`.  Suitable for columns with as many distinct
+    values as rows, such as customer revenue.  Nulls on empty input.
     """
     names = list(names or [f"p{int(round(p * 100))}" for p in ps])
-    counts = (df.select(F.col(value_col).cast("double").alias("_v"))
-              .where(F.col("_v").isNotNull())
-              .groupBy("_v").agg(F.count(F.lit(1)).alias("_c")))
-    ranked = with_global_rank(counts, [F.col("_v").asc()], rank_col="_r",
-                              running_sums={"_cum": "_c"})
-    # Counted on the checkpointed ranking, so the subquery plan stays small.
-    n = ranked.agg(F.sum("_c")).scalar()
-
-    def value_at(position: Column) -> Column:
-        return F.max(F.when((F.col("_cum") - F.col("_c") < position) & (position <= F.col("_cum")),
-                            F.col("_v")))
-
-    aggs = []
-    for p, name in zip(ps, names):
-        h = (n - 1) * F.lit(float(p))
-        lo = value_at(F.floor(h) + 1)
-        hi = value_at(F.ceil(h) + 1)
-        aggs.append((lo + (hi - lo) * (h - F.floor(h))).alias(name))
-    return ranked.agg(*aggs)
+    checkpoint_root(df.sparkSession)
+    counts = (df.select(F.col(value_col).cast("double").alias("value"))
+              .where(F.col("value").isNotNull())
+              .groupBy("value").agg(F.count(F.lit(1)).alias("rows"))
+              .checkpoint(eager=True))
+    found = percentiles(counts, F.col("value"), ps, F.col("rows"))
+    return df.sparkSession.range(1).select(*[F.lit(v).cast("double").alias(name) for v, name in zip(found, names)])
 
 
 def histogram(df: DataFrame, value_col: str, bins: int, group_cols: Sequence[str] = ()) -> DataFrame:

@@ -7,9 +7,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import id_order, pct
+from ledgerlens.functions.columns import id_keys, id_order, pct
 from ledgerlens.functions.ranking import (exact_percentiles, ntile_of_rank, value_bucket,
                                           with_global_rank)
+from ledgerlens.functions.selection import add_buckets, tile_ends
 from ledgerlens.operators.churn import churn_threshold, customer_status, purchase_gaps, threshold_or_default
 from ledgerlens.operators.cleaning import CLEAN_LINES_CTES
 from ledgerlens.operators.rollups import CUSTOMER_CTES, customer_months, customer_rollup
@@ -111,11 +112,9 @@ def pareto_shares(curve: DataFrame, pcts: tuple[int, ...] = (10, 20)) -> DataFra
 
 def revenue_quartiles(cust: DataFrame) -> DataFrame:
     """Four equal-count tiles of customers by ascending revenue: customers, revenue, share."""
-    ranked = with_global_rank(cust.select("customer_id", "total_revenue"),
-                              [F.col("total_revenue").asc()] + id_order())
-    n = ranked.agg(F.count(F.lit(1))).scalar()
-    total = ranked.agg(F.sum("total_revenue")).scalar()
-    tiles = ranked.withColumn("tile", ntile_of_rank(F.col("rank"), n, 4))
+    tiles = add_buckets(cust.select("customer_id", "total_revenue"),
+                        {"tile": [F.col("total_revenue"), *id_keys()]}, tile_ends(4))
+    total = tiles.agg(F.sum("total_revenue")).scalar()
     labels = F.array(*[F.lit(s) for s in REVENUE_TILES])
     return (tiles.groupBy("tile")
             .agg(F.count(F.lit(1)).alias("customers"),

@@ -11,8 +11,8 @@ Two scorings are provided:
   and monetary scores from rank quintiles.
 
 Ties are always broken by customer_id ascending, shorter text first, so that
-scores do not depend on partitioning.  Ranks come from the distributed
-`with_global_rank`; no step runs a window over all customers in one task.
+scores do not depend on partitioning.  The customers are not sorted: only the
+keys at which one score ends are looked up (`functions.selection`).
 """
 
 from __future__ import annotations
@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.cleaning import CLEAN_LINES_CTES
 from ledgerlens.operators.rollups import CUSTOMER_CTES
 
-from ledgerlens.functions.columns import id_order, mean_money, pct
-from ledgerlens.functions.ranking import (ntile_of_rank, rank_quintile, value_bucket,
-                                          with_global_rank)
+from ledgerlens.functions.columns import id_keys, id_order, mean_money, pct
+from ledgerlens.functions.ranking import ntile_of_rank, value_bucket, with_global_rank
+from ledgerlens.functions.selection import add_buckets, quantile_ends, tile_ends
 from ledgerlens.operators.rollups import customer_rollup
 
 # The nine segment labels and their rules, first match wins.
@@ -69,29 +69,13 @@ def rfm_base_elapsed(cust: DataFrame) -> DataFrame:
 
 def rfm_scores_ntile(base: DataFrame) -> DataFrame:
     """Add r/f/m scores as NTILE(5) over three global orders of the customers."""
-    scored = base
-    n = None
-    specs = [("r_score", [F.col("recency").desc()]),
-             ("f_score", [F.col("frequency").asc()]),
-             ("m_score", [F.col("monetary").asc()])]
-    for name, order in specs:
-        ranked = with_global_rank(scored, order + id_order(), rank_col="_rank")
-        if n is None:
-            # Counted on the first checkpointed ranking: a small subquery plan.
-            n = ranked.agg(F.count(F.lit(1))).scalar()
-        scored = ranked.withColumn(name, ntile_of_rank(F.col("_rank"), n, 5)).drop("_rank")
-    return scored
+    return add_buckets(base, {"r_score": [-F.col("recency"), *id_keys()], "f_score": [F.col("frequency"), *id_keys()],
+                              "m_score": [F.col("monetary"), *id_keys()]}, tile_ends(5))
 
 
 def rfm_scores_quantile(base: DataFrame) -> DataFrame:
     """Recency score from value quintiles (5 = most recent), f and m from rank quintiles."""
-    scored = base
-    n = None
-    for name, col in (("f_score", "frequency"), ("m_score", "monetary")):
-        ranked = with_global_rank(scored, [F.col(col).asc()] + id_order(), rank_col="_rank")
-        if n is None:
-            n = ranked.agg(F.count(F.lit(1))).scalar()
-        scored = ranked.withColumn(name, rank_quintile(F.col("_rank"), n)).drop("_rank")
+    scored = add_buckets(base, {"f_score": [F.col("frequency"), *id_keys()], "m_score": [F.col("monetary"), *id_keys()]}, quantile_ends(5))
     # Recency is a whole number of days, so the exact `percentile` aggregate
     # holds at most one counter per day of history.
     edges_row = scored.agg(*[F.percentile(F.col("recency").cast("double"), q / 5).alias(f"e{q}")

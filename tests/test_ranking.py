@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.ranking import (exact_percentiles, histogram, ntile_of_rank, rank_quintile,
+from ledgerlens.functions.ranking import (exact_percentiles, histogram, ntile_of_rank,
                                           with_global_rank, with_previous)
 
 
@@ -24,15 +24,6 @@ def test_ntile_formula(spark, n):
     assert got == brute_ntile(n, 5)
 
 
-@pytest.mark.parametrize("n", [2, 3, 7, 10, 33, 101])
-def test_rank_quintile_matches_qcut(spark, n):
-    df = spark.range(1, n + 1).withColumnRenamed("id", "r")
-    got = [r[0] for r in df.select("r", rank_quintile(F.col("r"), F.lit(n)).alias("q")).orderBy("r")
-           .select("q").collect()]
-    want = list(pd.qcut(pd.Series(range(1, n + 1)), 5, labels=[1, 2, 3, 4, 5]).astype(int))
-    assert got == want
-
-
 def test_global_rank_and_prefix_sum_with_heavy_ties(spark):
     # made-up values: one value repeated by a third of the rows, as a hot key would be
     rng = np.random.default_rng(7)
