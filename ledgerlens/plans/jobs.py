@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import (affinity, arrivals, churn, cleaning, cohorts, cube, customers, kpis, leakage, list_prices,
-                                  predictions, profiling, retention, revenue, reversals, rfm, segment_sales,
+                                  offers, outliers, predictions, profiling, retention, revenue, reversals, rfm, segment_sales,
                                   waiting, warehouse)
 from ledgerlens.plans.snapshots import clean_lines_snapshot
 from ledgerlens.session import checkpoint_root, scratch_path
@@ -488,6 +488,16 @@ def product_affinity(spark, data_dir):
     return affinity.product_affinity(clean(spark, data_dir))
 
 
+def reengagement_offers(spark, data_dir, n: int = 5):
+    """Up to n products to offer to each customer silent for 90 to 365 days."""
+    tx = clean(spark, data_dir)
+    return offers.reengagement_offers(tx, shared(affinity.product_affinity(tx)), n)
+
+
+def product_outlier_caps(spark, data_dir):
+    return outliers.product_outlier_caps(raw(spark, data_dir))
+
+
 def revenue_by_segment_at_sale(spark, data_dir):
     tx = clean(spark, data_dir)
     return segment_sales.revenue_by_segment_at_sale(tx, shared(rfm.rfm_segment_history(tx)))
