@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.session import checkpoint_root
@@ -171,3 +171,28 @@ def percentiles(df: DataFrame, value: Column, ps: Sequence[float], weight: Colum
         return [None] * len(ps)
     ends = [key[0] for key in keys["value"]]
     return [low + (high - low) * ((n - 1) * p - int((n - 1) * p)) for p, low, high in zip(ps, ends[::2], ends[1::2])]
+
+
+def percentile_subqueries(df: DataFrame, values: Mapping[str, Column], p: float) -> list[Column]:
+    """The p-th percentile of each named column of numbers, as scalar subqueries; null for an empty table.
+
+    For plans that use a percentile of the rows they filter: nothing runs
+    before the plan does, and Spark shares the shuffle behind `df` between both.
+    Equal values are counted on all tasks first.  Only the distinct values are
+    then put in order, one column per task, on disk where memory is short.
+    """
+    named = F.array(*[F.struct(F.lit(name).alias("name"), value.cast("double").alias("value")) for name, value in values.items()])
+    column = Window.partitionBy("name")
+    counts = (df.select(F.inline(named)).groupBy("name", "value").agg(F.count(F.lit(1)).alias("n"))
+              .withColumn("up_to", F.sum("n").over(column.orderBy("value").rowsBetween(Window.unboundedPreceding, 0)))
+              .withColumn("place", (F.sum("n").over(column) - 1) * F.lit(p) + 1))
+
+    def percentile(name: str) -> Column:
+        def value_at(at: Column) -> Column:
+            return F.max(F.when((F.col("name") == name) & (F.col("up_to") - F.col("n") < at) & (at <= F.col("up_to")), F.col("value")))
+
+        low, high = value_at(F.floor("place")), value_at(F.ceil("place"))
+        share = F.max(F.when(F.col("name") == name, F.col("place") - F.floor("place")))
+        return counts.agg((low + (high - low) * share).alias("percentile")).scalar()
+
+    return [percentile(name) for name in values]

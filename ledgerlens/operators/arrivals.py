@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import calendar_days, month_label, pct
+from ledgerlens.functions.selection import percentile_subqueries
 from ledgerlens.operators import cleaning
 from ledgerlens.operators.cleaning import OUTLIER_PERCENTILE, first_failed_row_rule
 from ledgerlens.sources.tables import SOURCE_COLUMNS
@@ -34,8 +35,7 @@ def clean_lines_with_first_arrival(raw: DataFrame, p: float = OUTLIER_PERCENTILE
     valid = (rows.groupBy(*SOURCE_COLUMNS)
              .agg(F.min("ingested_at").alias("first_ingested_at"),
                   F.max("quantity").alias("_q"), F.max(F.col("price").cast("double")).alias("_p")))
-    cap_q = valid.agg(F.percentile(F.col("_q").cast("double"), p)).scalar()
-    cap_p = valid.agg(F.percentile(F.col("_p"), p)).scalar()
+    cap_q, cap_p = percentile_subqueries(valid, {"quantity": F.col("_q"), "price": F.col("_p")}, p)
     kept = valid.where((F.col("_q") <= cap_q) & (F.col("_p") <= cap_p)).drop("_q", "_p")
     return (kept.transform(cleaning.normalize_values)
             .transform(cleaning.add_revenue)

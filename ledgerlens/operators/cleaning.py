@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.functions.columns import day_name, elapsed_days, month_label, pct, strip_ws
+from ledgerlens.functions.selection import percentile_subqueries
 from ledgerlens.session import checkpoint_root
 from ledgerlens.sources.sinks import write_parquet
 from ledgerlens.sources.tables import SOURCE_COLUMNS
@@ -138,14 +139,9 @@ def keep_positive_price(df: DataFrame) -> DataFrame:
 def outlier_caps(df: DataFrame, p: float = OUTLIER_PERCENTILE) -> tuple[Column, Column]:
     """Scalar-subquery columns for the p-th percentiles of quantity and price.
 
-    Spark's exact `percentile` keeps one counter per distinct value; quantity
-    and price are whole units and whole cents, so their distinct values are
-    bounded by the price list and order sizes, not by the number of lines.
-    The two subqueries share one aggregate after optimisation.
+    The lines must have passed rules 5 and 6.
     """
-    cap_q = df.agg(F.percentile(F.col("quantity").cast("double"), p)).scalar()
-    cap_p = df.agg(F.percentile(F.col("price").cast("double"), p)).scalar()
-    return cap_q, cap_p
+    return tuple(percentile_subqueries(df, {"quantity": F.col("quantity"), "price": F.col("price")}, p))
 
 
 def drop_outliers(df: DataFrame, p: float = OUTLIER_PERCENTILE) -> DataFrame:
@@ -176,8 +172,7 @@ def apply_cleaning_rules(raw: DataFrame, p: float = OUTLIER_PERCENTILE) -> DataF
     `drop_outliers`, planned so that the de-duplication runs once.
     """
     valid = valid_distinct_lines(raw)
-    cap_q = valid.agg(F.percentile(F.col("_q").cast("double"), p)).scalar()
-    cap_p = valid.agg(F.percentile(F.col("_p"), p)).scalar()
+    cap_q, cap_p = percentile_subqueries(valid, {"quantity": F.col("_q"), "price": F.col("_p")}, p)
     return valid.where((F.col("_q") <= cap_q) & (F.col("_p") <= cap_p)).select(*SOURCE_COLUMNS)
 
 
@@ -279,8 +274,7 @@ def cleaning_log(raw: DataFrame, p: float = OUTLIER_PERCENTILE) -> DataFrame:
                    F.max(F.col("quantity").cast("double")).alias("_q"),
                    F.max(F.col("price").cast("double")).alias("_p")))
     valid = groups.where(F.col("_rule").isNull())
-    cap_q = valid.agg(F.percentile("_q", p)).scalar()
-    cap_p = valid.agg(F.percentile("_p", p)).scalar()
+    cap_q, cap_p = percentile_subqueries(valid, {"quantity": F.col("_q"), "price": F.col("_p")}, p)
     over_cap = F.col("_rule").isNull() & ~((F.col("_q") <= cap_q) & (F.col("_p") <= cap_p))
     counts = groups.agg(
         F.sum("_n").alias("raw_rows"),

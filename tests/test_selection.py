@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.selection import add_buckets, keys_at, percentiles, quantile_ends, tile_ends
+from ledgerlens.functions.selection import add_buckets, keys_at, percentile_subqueries, percentiles, quantile_ends, tile_ends
 
 
 @pytest.mark.parametrize("n", [2, 3, 7, 10, 33, 101])
@@ -46,3 +46,15 @@ def test_weights_count_as_repeated_rows(spark, at_once):
     assert n == len(repeated)
     assert found["v"] == [(int(repeated[p - 1]),) for p in places]
     assert np.allclose(percentiles(counts, F.col("v"), [0.1, 0.999], F.col("rows")), np.percentile(repeated, [10, 99.9]))
+
+
+@pytest.mark.parametrize("p", [0.0, 0.5, 0.999, 1.0])
+def test_percentile_subqueries_match_numpy(spark, p):
+    # made-up values: one column with heavy ties, one spread over eight decades
+    rng = np.random.default_rng(5)
+    pdf = pd.DataFrame({"q": np.where(rng.random(4000) < 0.4, 1, rng.integers(1, 90, 4000)), "v": 10 ** rng.uniform(-2, 6, 4000)})
+    df = spark.createDataFrame(pdf)
+    got = spark.range(1).select(*percentile_subqueries(df, {"q": F.col("q"), "v": F.col("v")}, p)).first()
+    assert np.allclose(list(got), [np.percentile(pdf["q"], 100 * p), np.percentile(pdf["v"], 100 * p)], rtol=1e-12)
+    none = percentile_subqueries(df.where("q < 0"), {"q": F.col("q")}, p)
+    assert spark.range(1).select(*none).first()[0] is None
