@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import (affinity, arrivals, churn, cleaning, cohorts, cube, customers, kpis, leakage, list_prices,
                                   offers, outliers, predictions, profiling, retention, revenue, reversals, rfm, segment_sales,
                                   waiting, warehouse)
-from ledgerlens.plans.snapshots import clean_lines_snapshot
+from ledgerlens.plans.snapshots import clean_lines_snapshot, note_source, source_fingerprint
 from ledgerlens.session import checkpoint_root, scratch_path
 from ledgerlens.sources.sinks import write_csv, write_parquet
 from ledgerlens.sources.tables import (read_country_list, read_csv, read_customer_accounts,
-                                       read_invoice_lines, read_product_catalog)
+                                       read_invoice_lines, read_product_catalog, table_path)
 
 
 def raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +77,9 @@ def clean_invoice_lines(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     path = _out(spark, out_dir, "clean_invoice_lines")
     checkpoint_root(spark)
+    source = source_fingerprint(spark, table_path(data_dir, "invoice_lines"))
     cleaning.write_clean_table(_full_clean_table(shared(cleaning.clean_lines(raw(spark, data_dir)))), path)
+    note_source(spark, path, source)
     return cleaning.read_clean_table(spark, path)
 
 
@@ -568,7 +570,6 @@ def upsert_customer_accounts(spark, data_dir, out_dir: str | None = None):
 
 def stream_clean_staging(spark, data_dir, out_dir: str | None = None):
     """Stream the raw lines into the staging table (until all present files are read); return it."""
-    from ledgerlens.sources.tables import table_path
     from ledgerlens.streaming.staging import read_staging, start_staging_stream
 
     base = _out(spark, out_dir, "staging_run")
@@ -581,7 +582,6 @@ def stream_clean_staging(spark, data_dir, out_dir: str | None = None):
 
 def stream_inactivity_alerts(spark, data_dir, out_dir: str | None = None):
     """Stream the raw lines, one file per batch, and keep the alerts about silent customers; returns the alerts that stand."""
-    from ledgerlens.sources.tables import table_path
     from ledgerlens.streaming.inactivity import read_alerts, start_alert_stream
 
     base = _out(spark, out_dir, "inactivity_alerts")
@@ -595,7 +595,6 @@ def incremental_clean_load(spark, data_dir, out_dir: str | None = None):
     Only extract files that no earlier run with this `out_dir` has read are read, one after the other.
     """
     from ledgerlens.plans.incremental import read_refreshed_table, start_refresh
-    from ledgerlens.sources.tables import table_path
 
     base = _out(spark, out_dir, "incremental_run")
     start_refresh(spark, table_path(data_dir, "invoice_lines") + "*", base, max_files_per_trigger=1).awaitTermination()

@@ -4,8 +4,12 @@ import os
 import shutil
 import tempfile
 
+import pytest
+
+from fixtures import micro_raw
 from ledgerlens.operators import cleaning
-from ledgerlens.plans.snapshots import clean_lines_snapshot, source_fingerprint
+from ledgerlens.plans import jobs
+from ledgerlens.plans.snapshots import CLEAN_TABLE_SETTING, clean_lines_snapshot, source_fingerprint
 from ledgerlens.sources.tables import read_invoice_lines
 
 
@@ -47,3 +51,17 @@ def test_new_file_changes_fingerprint_and_table(spark, data_root):
     fresh = cleaning.clean_lines(read_invoice_lines(spark, work))
     assert _rows(second) == _rows(fresh)
     assert n_before < second.count()
+
+
+def test_configured_table_of_another_extract_is_refused(spark, tmp_path):
+    extract = f"{tmp_path}/invoice_lines.parquet"
+    micro_raw(spark).write.parquet(extract)
+    jobs.clean_invoice_lines(spark, str(tmp_path), f"{tmp_path}/out")
+    spark.conf.set(CLEAN_TABLE_SETTING, f"{tmp_path}/out/clean_invoice_lines")
+    try:
+        assert clean_lines_snapshot(spark, str(tmp_path)).count() == 11
+        micro_raw(spark).write.mode("append").parquet(extract)
+        with pytest.raises(ValueError, match="not made from the present invoice lines"):
+            clean_lines_snapshot(spark, str(tmp_path))
+    finally:
+        spark.conf.unset(CLEAN_TABLE_SETTING)
