@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.functions.columns import day_name, elapsed_days, month_label, pct, strip_ws
+from ledgerlens.functions.copies import split_copies
 from ledgerlens.functions.selection import percentile_subqueries
 from ledgerlens.session import checkpoint_root
 from ledgerlens.sources.sinks import write_parquet
@@ -155,14 +156,18 @@ def valid_distinct_lines(raw: DataFrame) -> DataFrame:
 
     Rules 2-6 look only at a row's own values, so filtering before or after
     the de-duplication keeps the same rows; the filters run first, on the
-    scan side.  The de-duplication also carries quantity and price out as
-    aggregate columns (`_q`, `_p`): a filter on those cannot be pushed below
-    it, which keeps this subtree identical in the outlier caps and in the
-    kept rows, so Spark computes its shuffle once and reuses it.
+    scan side.  Only lines that may have a copy are grouped; the others stay in
+    the order of the extract, where the lines of an invoice are neighbours.
+    Quantity and price also leave as columns of their own (`_q`, `_p`): a
+    filter on those cannot be pushed below the grouping, which keeps this
+    subtree identical in the outlier caps and in the kept rows, so Spark
+    computes its shuffle once and reuses it.
     """
     rows = raw.select(*SOURCE_COLUMNS).where(first_failed_row_rule().isNull())
-    return (rows.groupBy(*SOURCE_COLUMNS)
-            .agg(F.max("quantity").alias("_q"), F.max(F.col("price").cast("double")).alias("_p")))
+    single, repeated = split_copies(rows, SOURCE_COLUMNS)
+    quantity, price = F.col("quantity"), F.col("price").cast("double")
+    return (single.select(*SOURCE_COLUMNS, quantity.alias("_q"), price.alias("_p"))
+            .union(repeated.groupBy(*SOURCE_COLUMNS).agg(F.max(quantity).alias("_q"), F.max(price).alias("_p"))))
 
 
 def apply_cleaning_rules(raw: DataFrame, p: float = OUTLIER_PERCENTILE) -> DataFrame:
