@@ -266,18 +266,19 @@ def read_clean_table(spark: SparkSession, path: str) -> DataFrame:
 def cleaning_log(raw: DataFrame, p: float = OUTLIER_PERCENTILE) -> DataFrame:
     """Rows before and after each of the seven rules, applied in order to all raw rows.
 
-    One grouping of the raw rows on the eight source columns yields each
-    distinct row with its number of copies, the first row-level rule it fails
-    and its quantity and price as aggregate columns.  The outlier caps filter
-    on those aggregate columns, which keeps the filter above the grouping, so
-    the caps and the counts share one scan and one shuffle.  The seven step
-    rows are then formed from a single row of counts.
+    Each distinct row gets its number of copies, the first row-level rule it
+    fails and its quantity and price as columns of their own; only rows that
+    may have a copy are grouped for it.  The outlier caps filter on those
+    columns, which keeps the filter above the grouping, so the caps and the
+    counts share its shuffle.  The seven step rows are then formed from a
+    single row of counts.
     """
-    groups = (raw.groupBy(*SOURCE_COLUMNS)
-              .agg(F.count(F.lit(1)).alias("_n"),
-                   F.max(first_failed_row_rule()).alias("_rule"),
-                   F.max(F.col("quantity").cast("double")).alias("_q"),
-                   F.max(F.col("price").cast("double")).alias("_p")))
+    single, repeated = split_copies(raw.select(*SOURCE_COLUMNS), SOURCE_COLUMNS)
+    rule, quantity, price = first_failed_row_rule(), F.col("quantity").cast("double"), F.col("price").cast("double")
+    groups = (single.select(F.lit(1).cast("long").alias("_n"), rule.alias("_rule"), quantity.alias("_q"), price.alias("_p"))
+              .union(repeated.groupBy(*SOURCE_COLUMNS)
+                     .agg(F.count(F.lit(1)).alias("_n"), F.max(rule).alias("_rule"), F.max(quantity).alias("_q"), F.max(price).alias("_p"))
+                     .select("_n", "_rule", "_q", "_p")))
     valid = groups.where(F.col("_rule").isNull())
     cap_q, cap_p = percentile_subqueries(valid, {"quantity": F.col("_q"), "price": F.col("_p")}, p)
     over_cap = F.col("_rule").isNull() & ~((F.col("_q") <= cap_q) & (F.col("_p") <= cap_p))
