@@ -28,7 +28,6 @@ from pyspark.sql import types as T
 from ledgerlens.functions.columns import day_name, elapsed_days, month_label, pct, strip_ws
 from ledgerlens.functions.copies import split_copies
 from ledgerlens.functions.selection import percentile_subqueries
-from ledgerlens.session import checkpoint_root
 from ledgerlens.sources.sinks import write_parquet
 from ledgerlens.sources.tables import SOURCE_COLUMNS
 
@@ -307,17 +306,17 @@ def quarantine_invalid_lines(raw: DataFrame, p: float = OUTLIER_PERCENTILE) -> D
     """Every raw row with `failed_rule`: the first rule (1-7) that removes it, or null.
 
     Of the rows equal in the eight source columns, rule 1 keeps one with the
-    earliest ingested_at.  Rows equal in every column are interchangeable, so
-    they are counted once, tagged as a group and repeated again at the end;
-    the raw rows are read a single time.  The copies of a line repeated very
-    often are dealt out in blocks before they are repeated.
+    earliest ingested_at.  Only rows that may have a copy are compared.  Rows
+    equal in every column are interchangeable, so they are counted once, tagged
+    as a group and repeated again at the end.  The copies of a line repeated
+    very often are dealt out in blocks before they are repeated.
     """
-    checkpoint_root(raw.sparkSession)
+    single, repeated = split_copies(raw, SOURCE_COLUMNS)
     arrivals = Window.partitionBy(*SOURCE_COLUMNS).orderBy("ingested_at")
-    groups = (raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
+    groups = (repeated.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
               .withColumn("_first", F.row_number().over(arrivals) == 1)
               .checkpoint(eager=True))
-    firsts = groups.where("_first")
+    firsts = single.union(groups.where("_first").select(*raw.columns))
     caps = outlier_caps(firsts.where(first_failed_row_rule().isNull()), p)
     block = 10_000
     copies = (groups.withColumn("_n", F.col("_n") - F.col("_first").cast("int")).where("_n > 0")
