@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import calendar_days, month_label, pct
+from ledgerlens.functions.copies import split_copies
 from ledgerlens.functions.selection import percentile_subqueries
 from ledgerlens.operators import cleaning
 from ledgerlens.operators.cleaning import OUTLIER_PERCENTILE, first_failed_row_rule
@@ -29,12 +30,14 @@ def clean_lines_with_first_arrival(raw: DataFrame, p: float = OUTLIER_PERCENTILE
     revenue are exactly the clean lines.
     """
     rows = raw.select(*SOURCE_COLUMNS, "ingested_at").where(first_failed_row_rule().isNull())
-    # As in `cleaning.valid_distinct_lines`: quantity and price also leave the
-    # de-duplication as aggregate columns, so the cap filter stays above it and
-    # the caps and the kept rows share one shuffle.
-    valid = (rows.groupBy(*SOURCE_COLUMNS)
-             .agg(F.min("ingested_at").alias("first_ingested_at"),
-                  F.max("quantity").alias("_q"), F.max(F.col("price").cast("double")).alias("_p")))
+    # As in `cleaning.valid_distinct_lines`: only lines that may have a copy are
+    # grouped, and quantity and price also leave as columns of their own, so the
+    # caps and the kept rows share one shuffle.
+    single, repeated = split_copies(rows, SOURCE_COLUMNS)
+    quantity, price = F.col("quantity"), F.col("price").cast("double")
+    valid = (single.withColumnRenamed("ingested_at", "first_ingested_at").withColumns({"_q": quantity, "_p": price})
+             .union(repeated.groupBy(*SOURCE_COLUMNS)
+                    .agg(F.min("ingested_at").alias("first_ingested_at"), F.max(quantity).alias("_q"), F.max(price).alias("_p"))))
     cap_q, cap_p = percentile_subqueries(valid, {"quantity": F.col("_q"), "price": F.col("_p")}, p)
     kept = valid.where((F.col("_q") <= cap_q) & (F.col("_p") <= cap_p)).drop("_q", "_p")
     return (kept.transform(cleaning.normalize_values)
