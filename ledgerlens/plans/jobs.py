@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import (affinity, arrivals, churn, cleaning, cohorts, cube, customers, kpis, leakage, list_prices,
                                   offers, outliers, predictions, profiling, retention, revenue, reversals, rfm, segment_sales,
                                   waiting, warehouse)
-from ledgerlens.plans.snapshots import clean_lines_snapshot, note_source, source_fingerprint
+from ledgerlens.plans.snapshots import clean_lines_snapshot, note_source, read_clean_lines, source_fingerprint
 from ledgerlens.session import checkpoint_root, scratch_path
 from ledgerlens.sources.sinks import write_csv, write_parquet
 from ledgerlens.sources.tables import (read_country_list, read_csv, read_customer_accounts,
@@ -78,7 +78,8 @@ def clean_invoice_lines(spark: SparkSession, data_dir: str, out_dir: str | None
     path = _out(spark, out_dir, "clean_invoice_lines")
     checkpoint_root(spark)
     source = source_fingerprint(spark, table_path(data_dir, "invoice_lines"))
-    cleaning.write_clean_table(_full_clean_table(shared(cleaning.clean_lines(raw(spark, data_dir)))), path)
+    lines = write_parquet(cleaning.clean_lines(raw(spark, data_dir)), scratch_path(spark, "clean_lines"))
+    cleaning.write_clean_table(_full_clean_table(read_clean_lines(spark, lines)), path)
     note_source(spark, path, source)
     return cleaning.read_clean_table(spark, path)
 
