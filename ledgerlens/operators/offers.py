@@ -29,10 +29,12 @@ def _weakness() -> list[Column]:
 def reengagement_offers(tx: DataFrame, pairs: DataFrame, n: int = 5, silent_days: tuple[int, int] = (90, 365)) -> DataFrame:
     """Per at-risk customer the n best products they never bought, each with the purchase that suggests it.
 
-    `pairs` are products bought together (`affinity.product_affinity`).  A
-    customer meets each pair once per product bought, and candidates are
-    reduced to one row per customer and product before they are ranked, so
-    a customer's list is never longer than the list of frequent products.
+    `pairs` are products bought together (`affinity.product_affinity`), a list
+    that does not grow with the lines.  Each product gets its suggestions best
+    first.  With m products bought, everything behind the first n + m places of
+    such a list has n better offers before it, so it is left out.  The rest is
+    reduced by comparing numbers, beside the customer's purchases: only the
+    purchases are shuffled, never the candidates.
     """
     silence = calendar_days(F.max("invoice_date"), reference_time(tx))
     at_risk = tx.groupBy("customer_id").agg(silence.alias("days")).where(F.col("days").between(*silent_days)).select("customer_id")
@@ -41,14 +43,24 @@ def reengagement_offers(tx: DataFrame, pairs: DataFrame, n: int = 5, silent_days
     strong = pairs.where("lift > 1").select("stock_code_a", "stock_code_b", "lift", F.struct(*_weakness()).alias("weakness"))
     either_way = [strong.select(F.col(f"stock_code_{a}").alias("because_of"), F.col(f"stock_code_{b}").alias("stock_code"), "lift", "weakness")
                   for a, b in ("ab", "ba")]
-    suggestions = either_way[0].union(either_way[1]).where(_IS_PRODUCT)
+    suggestions = (either_way[0].union(either_way[1]).where(_IS_PRODUCT)
+                   .withColumn("number", F.row_number().over(Window.orderBy("weakness", "because_of", "stock_code")))
+                   .withColumn("place", F.dense_rank().over(Window.orderBy("weakness"))))
+    lists = suggestions.groupBy("because_of").agg(F.sort_array(F.collect_list(F.struct("number", "stock_code"))).alias("list"))
 
-    best = (bought.withColumnRenamed("stock_code", "because_of").join(suggestions, "because_of")
-            .groupBy("customer_id", "stock_code").agg(F.min(F.struct("weakness", "because_of", "lift")).alias("best"))
-            .join(bought, ["customer_id", "stock_code"], "left_anti"))
-    order = Window.partitionBy("customer_id").orderBy("best.weakness", "stock_code")
+    # A number of partitions keeps small purchases with many candidates from being put into one task.
+    tasks = int(tx.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    held = (bought.withColumnRenamed("stock_code", "because_of").repartition(tasks, "customer_id")
+            .withColumn("held", F.count(F.lit(1)).over(Window.partitionBy("customer_id")).cast("int")))
+    # A product bought already meets its own number 0, which no suggestion has.
+    own = F.array(F.struct(F.lit(0).alias("number"), F.col("because_of").alias("stock_code")))
+    best = (held.join(F.broadcast(lists), "because_of")
+            .select("customer_id", F.inline(F.concat(own, F.slice("list", 1, F.col("held") + n))))
+            .groupBy("customer_id", "stock_code").agg(F.min("number").alias("number")).where("number > 0")
+            .join(F.broadcast(suggestions.select("number", "place", "because_of", "lift")), "number"))
+    order = Window.partitionBy("customer_id").orderBy("place", "stock_code")
     return (best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
-            .select("customer_id", "rank", "stock_code", "best.because_of", "best.lift"))
+            .select("customer_id", "rank", "stock_code", "because_of", "lift"))
 
 
 REENGAGEMENT_OFFERS_SQL = f"""
