@@ -97,29 +97,29 @@ def _thresholds(held_out: DataFrame, precision: float) -> Column:
     """Per kind the least probability from which on held-out matches have the wanted precision; above 1 if none."""
     steps = [i / 20 for i in range(10, 20)]
     grid = held_out.groupBy("kind").agg(*[
-        F.avg(F.when(F.col("p") >= t, F.col("label"))).alias(f"t{i}") for i, t in enumerate(steps)]).collect()
+        F.try_divide(F.sum(F.when(F.col("p") >= t, F.col("label") * F.col("weight"))), F.sum(F.when(F.col("p") >= t, F.col("weight"))))
+        .alias(f"t{i}") for i, t in enumerate(steps)]).collect()
     least = {r.kind: next((t for i, t in enumerate(steps) if (r[f"t{i}"] or 0) >= precision), 2.0) for r in grid}
     return F.array(*[F.lit(float(least.get(k, 2.0))) for k in range(len(KINDS))])
 
 
-def find_personal_data(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_training_rows: int = 20_000,
-                       precision: float = 0.95) -> DataFrame:
+def find_personal_data(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", precision: float = 0.95) -> DataFrame:
     """Per row: the id, `base` spans (strict, checked) and `added` spans (accepted proposals).
 
     Spans hold kind (position in KINDS), start and end in code points, sorted by
     kind and start.  An added span overlaps no base span and no other added one
-    that is likelier.  A null or empty text has no spans.  The trees learn from
-    at most about `max_training_rows` strict matches; the rest calibrate nothing
-    but are all judged alike.
+    that is likelier.  A null or empty text has no spans.  Every
+    strict match counts: seven in ten train the trees, the others set the
+    thresholds.  Matches with equal features are counted first and weigh as
+    many, so the table to learn from stays small.
     """
     found = written(df.select(id_col, candidates(df, text_col).alias("found")), "personal-data")
     decided = found.select(id_col, F.explode(F.filter("found", lambda m: m["strict"])).alias("m")).select(id_col, "m.*")
-    share = min(1.0, max_training_rows / max(decided.count(), 1))
-    place = [id_col, "kind", "start"]
-    sample = written(decided.where(hash_share(*place) < share).select(
-        *FEATURES, F.col("passes").cast("double").alias("label"), (hash_share(F.lit("fit"), *place) < 0.7).alias("fit")), "personal-data-sample")
-    probability = boosted_trees(sample.where("fit"), FEATURES)
-    least = _thresholds(sample.where("not fit").withColumn("p", probability(F.col)), precision)
+    in_fit = hash_share(F.lit("fit"), id_col, "kind", "start") < 0.7
+    matches = written(decided.groupBy(*FEATURES, F.col("passes").cast("double").alias("label"), in_fit.alias("fit"))
+                      .agg(F.count(F.lit(1)).cast("double").alias("weight")), "personal-data-matches")
+    probability = boosted_trees(matches.where("fit"), FEATURES, "weight")
+    least = _thresholds(matches.where("not fit").withColumn("p", probability(F.col)), precision)
 
     plain = F.expr("transform(filter(found, m -> m.passes), m -> struct(m.kind as kind, m.start as start, m.end as end))")
     judged = F.transform(F.filter("found", lambda m: ~m["strict"]), lambda m: F.struct(

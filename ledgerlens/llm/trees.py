@@ -1,4 +1,4 @@
-"""Tree ensembles trained on a bounded sample and applied as plain column expressions.
+"""Tree ensembles trained on rows with a label and applied as plain column expressions.
 
 A fitted ensemble is a function: given a way to find a feature by name (F.col, or
 the fields of a struct inside a higher-order function), it returns the probability.
@@ -36,19 +36,20 @@ def _only_label(sample: DataFrame) -> float | None:
     return (least or 0.0) if least == most else None
 
 
-def _prepared(sample: DataFrame, features: list[str]) -> DataFrame:
-    return VectorAssembler(inputCols=features, outputCol="features").transform(sample).select("label", "features")
+def _prepared(sample: DataFrame, features: list[str], *others: str) -> DataFrame:
+    return VectorAssembler(inputCols=features, outputCol="features").transform(sample).select("label", "features", *others)
 
 
-def boosted_trees(sample: DataFrame, features: list[str], rounds: int = 12, depth: int = 4, seed: int = 7) -> Probability:
+def boosted_trees(sample: DataFrame, features: list[str], weight: str, rounds: int = 12, depth: int = 4, seed: int = 7) -> Probability:
     """Gradient-boosted trees fitted on `sample` (label 0.0 or 1.0), giving P(label = 1).
 
-    If all rows have the same label, that label is the result; without rows it is 0.
+    A row counts as often as the column `weight` says.  If all rows have the same
+    label, that label is the result; without rows it is 0.
     """
     only = _only_label(sample)
     if only is not None:
         return lambda value: F.lit(float(only))
-    model = GBTClassifier(maxIter=rounds, maxDepth=depth, seed=seed).fit(_prepared(sample, features))
+    model = GBTClassifier(maxIter=rounds, maxDepth=depth, seed=seed, weightCol=weight).fit(_prepared(sample, features, weight))
     roots = list(zip(model.treeWeights, _roots(model)))
 
     def probability(value: Callable[[str], Column]) -> Column:

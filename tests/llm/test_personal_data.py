@@ -4,6 +4,8 @@ import hashlib
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from ledgerlens.llm import personal_data as pd
 
 PLAIN = {
@@ -49,3 +51,17 @@ def test_strict_spans(spark):
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert pd.span_report(pd.find_personal_data(df)).count() == 0
+
+
+def test_every_strict_match_counts(spark, monkeypatch):
+    seen = []
+
+    def counted(rows, features, weight):
+        seen.append(rows.agg(F.sum(weight)).first()[0])
+        return lambda value: F.lit(1.0)
+
+    monkeypatch.setattr(pd, "boosted_trees", counted)
+    # Made-up addresses: 40,000 strict matches, of which seven in ten train the trees.
+    texts = spark.range(40).select(F.col("id").alias("doc_id"), F.repeat(F.lit("1.1.2.3, "), 1_000).alias("text"))
+    pd.find_personal_data(texts)
+    assert 27_000 < seen[0] < 29_000
