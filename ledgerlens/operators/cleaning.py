@@ -244,10 +244,14 @@ def clean_lines(raw: DataFrame, p: float = OUTLIER_PERCENTILE) -> DataFrame:
             .transform(add_calendar_features))
 
 
+def full_clean_table(lines: DataFrame) -> DataFrame:
+    """The 16-column clean table: the clean lines plus order_total and days_since_purchase."""
+    return lines.transform(add_order_total).transform(add_days_since_purchase).select(*CLEAN_COLUMNS)
+
+
 def clean_invoice_lines(raw: DataFrame, p: float = OUTLIER_PERCENTILE) -> DataFrame:
     """The full clean table: 16 columns in published order."""
-    tx = clean_lines(raw, p)
-    return tx.transform(add_order_total).transform(add_days_since_purchase).select(*CLEAN_COLUMNS)
+    return full_clean_table(clean_lines(raw, p))
 
 
 def write_clean_table(clean: DataFrame, path: str) -> str:

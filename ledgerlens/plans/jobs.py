@@ -64,12 +64,6 @@ def _publish(spark: SparkSession, df: DataFrame, path: str, partition_by=()) ->
 
 # ---------------------------------------------------------------- cleaning and profiling
 
-def _full_clean_table(lines: DataFrame) -> DataFrame:
-    """The 16-column clean table: the clean lines plus order_total and days_since_purchase."""
-    return (lines.transform(cleaning.add_order_total)
-            .transform(cleaning.add_days_since_purchase).select(*cleaning.CLEAN_COLUMNS))
-
-
 def clean_invoice_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean the raw lines and write the clean table, partitioned by order_month.
 
@@ -79,7 +73,7 @@ def clean_invoice_lines(spark: SparkSession, data_dir: str, out_dir: str | None
     checkpoint_root(spark)
     source = source_fingerprint(spark, table_path(data_dir, "invoice_lines"))
     lines = write_parquet(cleaning.clean_lines(raw(spark, data_dir)), scratch_path(spark, "clean_lines"))
-    cleaning.write_clean_table(_full_clean_table(read_clean_lines(spark, lines)), path)
+    cleaning.write_clean_table(cleaning.full_clean_table(read_clean_lines(spark, lines)), path)
     note_source(spark, path, source)
     return cleaning.read_clean_table(spark, path)
 
@@ -87,7 +81,7 @@ def clean_invoice_lines(spark: SparkSession, data_dir: str, out_dir: str | None
 def export_clean_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the clean table as headed CSV files, replacing the last export, and load it from them."""
     path = _out(spark, out_dir, "clean_invoice_lines_csv")
-    table = _full_clean_table(clean(spark, data_dir))
+    table = cleaning.full_clean_table(clean(spark, data_dir))
     write_csv(table.toDF(*cleaning.CLEAN_CSV_HEADER), path)
     return read_csv(spark, path, cleaning.CLEAN_SCHEMA)
 
@@ -144,7 +138,7 @@ def positive_stats(spark, data_dir):
 
 
 def schema_report(spark, data_dir):
-    return profiling.schema_report(_full_clean_table(clean(spark, data_dir)))
+    return profiling.schema_report(cleaning.full_clean_table(clean(spark, data_dir)))
 
 
 def late_arrival_report(spark, data_dir):
