@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+LINES_PER_CSV_FILE = 1_000_000
+
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                   mode: str = "overwrite") -> str:
@@ -19,13 +21,14 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (),
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
-    """Write a headed CSV folder (one file per task; no coalesce to a single writer).
+    """Write a headed CSV folder (no coalesce to a single writer).
 
     Quotes in a field are doubled, white space and line breaks kept; times keep
-    their microseconds.
+    their microseconds.  Fields may hold line breaks, so a reader cannot start
+    inside a file; a file therefore holds at most LINES_PER_CSV_FILE rows.
     """
     text = df.select(*[F.col(f"`{name}`").cast("string").alias(name) if kind.startswith("timestamp") else F.col(f"`{name}`")
                        for name, kind in df.dtypes])
-    (text.write.mode(mode).option("header", True).option("escape", '"').option("quoteAll", True)
+    (text.write.mode(mode).option("header", True).option("maxRecordsPerFile", LINES_PER_CSV_FILE).option("escape", '"').option("quoteAll", True)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     return path
