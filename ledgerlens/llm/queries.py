@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import (byte_bpe, html_text, personal_data as personal, ranked_search, secret_scan, shingle_join, source_mixture as mixture, syncmers,
-                            token_estimate, topk_search, toxicity, warc_bundles)
+                            token_counts, topk_search, toxicity, warc_bundles)
 from ledgerlens.llm.tables import read_table
 
 
@@ -71,7 +71,8 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     codec = byte_bpe.Codec(byte_bpe.read_ranks(byte_bpe.rank_file()))
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", "source", "n_chars")
     sized = documents.withColumn("domain", size_class())
-    mixed = mixture.mix_sources(sized, ["domain", "lang", "source"], token_estimate.estimated_tokens(sized, codec))
+    levels = ["domain", "lang", "source"]
+    mixed = mixture.mix_sources(sized, levels, token_counts.count_tokens(sized, codec, [*levels, "doc_id"]))
     return mixed.where("copies > 0").drop("text")
 
 

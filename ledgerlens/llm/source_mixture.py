@@ -49,19 +49,22 @@ def budgets(leaves: DataFrame, levels: list[str], total: float, epochs: float,
     return tree
 
 
-def mix_sources(df: DataFrame, levels: list[str], tokens: Column, id_col: str = "doc_id", share: float = 1.0, epochs: float = 4.0,
+def mix_sources(df: DataFrame, levels: list[str], tokens: Column | DataFrame, id_col: str = "doc_id", share: float = 1.0, epochs: float = 4.0,
                 weights: list[dict[str, float]] | None = None, seed: int = 17) -> DataFrame:
     """Add `copies`, how often each row is used in the mixture (0: not at all).
 
-    `tokens` gives a row's size (null or negative: 0), `share` the mixture's size
-    as a share of all tokens.  Null level values form a group of their own.  Rows
+    `tokens` gives a row's size (null or negative: 0), either as a column or as a
+    table of the levels, the id and `tokens`.  `share` is the mixture's size as a
+    share of all tokens.  Null level values form a group of their own.  Rows
     with equal ids stand or fall together.  A prefix never exceeds its budget,
     so a leaf may miss it by less than one document per epoch.
     """
     names = [f"_level{i}" for i in range(len(levels))]
-    rows = (df.withColumns({n: F.coalesce(F.col(c).cast("string"), F.lit("\x00")) for n, c in zip(names, levels)})
-            .withColumn("_tokens", F.greatest(F.coalesce(tokens, F.lit(0)), F.lit(0)).cast("long")))
-    small = written(rows.select(*names, F.col(id_col).alias("_id"), F.col("_tokens").alias("tokens")), "mixture-sizes")
+    named = {n: F.coalesce(F.col(c).cast("string"), F.lit("\x00")) for n, c in zip(names, levels)}
+    rows = df.withColumns(named)
+    sized, size = (tokens.withColumns(named), F.col("tokens")) if isinstance(tokens, DataFrame) else (rows, tokens)
+    size = F.greatest(F.coalesce(size, F.lit(0)), F.lit(0)).cast("long")
+    small = written(sized.select(*names, F.col(id_col).alias("_id"), size.alias("tokens")), "mixture-sizes")
     leaves = small.groupBy(*names).agg(F.sum("tokens").alias("tokens"))
     total = (leaves.agg(F.sum("tokens")).first()[0] or 0) * share
     plan = (budgets(leaves, names, total, epochs, weights)
