@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import byte_bpe, secret_scan, shingle_join, source_mixture, token_estimate, toxicity
+from ledgerlens.llm import byte_bpe, secret_scan, shingle_join, source_mixture, token_counts, toxicity
 from ledgerlens.llm.queries import size_class
 from ledgerlens.llm.tables import read_table, written
 
@@ -40,8 +40,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Four fifths of all tokens, taken evenly from text types, languages and sources; no document twice."""
     codec = byte_bpe.Codec(byte_bpe.read_ranks(byte_bpe.rank_file()))
     sized = docs.withColumn("domain", size_class())
-    tokens = token_estimate.estimated_tokens(sized, codec)
-    mixed = source_mixture.mix_sources(sized, ["domain", "lang", "source"], tokens, share=0.8, epochs=1)
+    levels = ["domain", "lang", "source"]
+    tokens = token_counts.count_tokens(sized, codec, [*levels, "doc_id"])
+    mixed = source_mixture.mix_sources(sized, levels, tokens, share=0.8, epochs=1)
     return mixed.where("copies > 0").select(docs.columns)
 
 
