@@ -79,10 +79,13 @@ def clean_invoice_lines(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def export_clean_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish the clean table as headed CSV files, replacing the last export, and load it from them."""
+    """Publish the clean table as headed CSV files, replacing the last export, and load it from them.
+
+    The files are gzipped: as plain text, the table is many times the size of the extract.
+    """
     path = _out(spark, out_dir, "clean_invoice_lines_csv")
     table = cleaning.full_clean_table(clean(spark, data_dir))
-    write_csv(table.toDF(*cleaning.CLEAN_CSV_HEADER), path)
+    write_csv(table.toDF(*cleaning.CLEAN_CSV_HEADER), path, compression="gzip")
     return read_csv(spark, path, cleaning.CLEAN_SCHEMA)
 
 

@@ -20,8 +20,8 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     return path
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
-    """Write a headed CSV folder (no coalesce to a single writer).
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite", compression: str = "none") -> str:
+    """Write a headed CSV folder (no coalesce to a single writer), as plain text or compressed, for instance by gzip.
 
     Quotes in a field are doubled, white space and line breaks kept; times keep
     their microseconds.  Fields may hold line breaks, so a reader cannot start
@@ -30,5 +30,5 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     text = df.select(*[F.col(f"`{name}`").cast("string").alias(name) if kind.startswith("timestamp") else F.col(f"`{name}`")
                        for name, kind in df.dtypes])
     (text.write.mode(mode).option("header", True).option("maxRecordsPerFile", LINES_PER_CSV_FILE).option("escape", '"').option("quoteAll", True)
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+     .option("compression", compression).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     return path

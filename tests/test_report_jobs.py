@@ -69,6 +69,11 @@ def test_exports_hold_what_the_reports_return(spark, data_dir):
     assert exported.exceptAll(table).isEmpty() and table.exceptAll(exported).isEmpty()
 
 
+def test_csv_export_is_compressed(spark, data_dir):
+    files = jobs.export_clean_csv(spark, data_dir).inputFiles()
+    assert files and all(name.endswith(".csv.gz") for name in files)
+
+
 def test_product_caps_against_global_caps(spark, tmp_path):
     # Made-up sales: 900 of a cheap product at 1.00 and one at 40.00; 100 of an expensive one at 50.00 and one at 60.00.
     prices = [("pin", "1.00")] * 900 + [("pin", "40.00")] + [("sofa", "50.00")] * 100 + [("sofa", "60.00")]
