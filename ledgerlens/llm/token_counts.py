@@ -70,7 +70,8 @@ def _with_further_tokens(words: DataFrame, codec: Codec) -> DataFrame:
         left = F.aggregate("merges", symbols, lambda done, m: F.replace(done, F.substring(m, 2, 2), F.substring(m, 1, 1)))
         return df.select(*words.columns, (F.length(F.coalesce(left, symbols)) - 1).alias("further"))
 
-    short = words.where(F.octet_length("word") <= _BLOCK)
+    # Dealt out by word first, so that the merges found for a word are collected where they are found.
+    short = words.where(F.octet_length("word") <= _BLOCK).repartition("word")
     long = words.where(F.octet_length("word") > _BLOCK).withColumn("key", F.sha2("word", 256))
     blocks = (long.select("key", symbols.alias("all"), F.explode(F.sequence(F.lit(1), F.octet_length("word"), F.lit(_BLOCK))).alias("from"))
               .select("key", F.substring("all", F.col("from"), F.lit(_BLOCK + longest - 1)).alias("symbols")))
@@ -86,13 +87,16 @@ def count_tokens(df: DataFrame, codec: Codec, by: list[str], text_col: str = "te
     spark, text = df.sparkSession, F.coalesce(F.col(text_col), F.lit(""))
     pattern = F.lit(codec.pattern.replace(r"\s", r"\p{IsWhite_Space}").replace(r"\S", r"\P{IsWhite_Space}"))
     whole = F.broadcast(spark.createDataFrame(_whole_words(codec.ranks), "word string"))
-    split = written(df.select(*by, F.explode(F.regexp_extract_all(text, pattern, F.lit(0))).alias("word"))
-                    .join(whole, "word", "left_anti").select(*by, "word"), "split-words")
-    words = written(split.groupBy("word").agg(F.count(F.lit(1)).alias("n")), "distinct-words")
+    # Texts are split once: after its words, each has a row without a word that holds their number.
+    texts = df.select(*by, F.regexp_extract_all(text, pattern, F.lit(0)).alias("_words"))
+    split = written(texts.select(*by, F.size("_words").alias("_found"), F.explode(F.array_append("_words", F.lit(None).cast("string"))).alias("word"))
+                    .join(whole, "word", "left_anti")
+                    .select(*by, "word", F.when(F.col("word").isNull(), F.col("_found")).alias("found")), "split-words")
+    others = split.where("word is not null")
+    words = written(others.groupBy("word").agg(F.count(F.lit(1)).alias("n")), "distinct-words")
     words = written(_with_further_tokens(words, codec), "word-tokens")
 
     frequent = F.broadcast(words.orderBy(F.desc("n"), "word").limit(_FREQUENT).select("word", "further"))
-    looked_up = split.join(frequent, "word").select(*by, F.col("further").cast("long"))
-    joined = split.join(frequent, "word", "left_anti").join(words, "word").select(*by, F.col("further").cast("long"))
-    return (df.select(*by, F.regexp_count(text, pattern).cast("long").alias("tokens")).union(looked_up).union(joined)
-            .groupBy(*by).agg(F.sum("tokens").alias("tokens")))
+    looked_up = split.join(frequent, "word", "left").select(*by, F.coalesce("found", "further", F.lit(0)).cast("long").alias("tokens"))
+    joined = others.join(frequent, "word", "left_anti").join(words, "word").select(*by, F.col("further").cast("long"))
+    return looked_up.union(joined).groupBy(*by).agg(F.sum("tokens").alias("tokens"))
